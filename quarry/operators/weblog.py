@@ -34,13 +34,13 @@ RECORD_COLUMNS = [
 ]
 
 
-def parse_log(lines: DataFrame, keep_line: bool = False) -> DataFrame:
+def parse_log(lines: DataFrame, keep_line: bool = False, keep: list[str] | None = None) -> DataFrame:
     """One parsed record per input row (no de-duplication).
 
     Adds the fields of ``parse_log_fields`` plus ``n_tokens`` and ``valid``;
-    ``keep_line`` also keeps the raw ``line``.
+    ``keep_line`` also keeps the raw ``line`` and ``keep`` other input columns.
     """
-    extra = ["line"] if keep_line else []
+    extra = (["line"] if keep_line else []) + list(keep or [])
     return lines.select("line_id", *extra, *parse_log_fields("line"))
 
 

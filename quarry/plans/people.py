@@ -133,3 +133,32 @@ SQL_EXPORT_TEXT_SQL = """
 SELECT '[' || CAST(person_id AS VARCHAR) || ',' || coalesce(fname, 'null') || ',' || coalesce(CAST(age AS VARCHAR), 'null') || ']' AS line
 FROM people WHERE city = 'Kelden'
 """
+
+
+SAVE_STEPS = [("create", "A", "errorifexists"), ("create_again", "A", "errorifexists"), ("replace", "B", "overwrite"), ("append", "A", "append")]
+
+
+def sink_save_modes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all people (A) and people under 30 (B) to one target under the
+    three save modes in turn; one row per step with its outcome and the
+    target's row count afterwards."""
+    from quarry.sources.sinks import save_with_mode
+
+    out = output_dir(spark, "sink_save_modes", out_dir)
+    people = _people(spark, tables_dir)
+    frames = {"A": people, "B": people.where(F.col("age") < 30)}
+    target = f"{out}/target"
+    rows = []
+    for step, frame, mode in SAVE_STEPS:
+        outcome = save_with_mode(frames[frame], target, mode)
+        rows.append((step, outcome, spark.read.parquet(target).count()))
+    return spark.createDataFrame(rows, "step STRING, outcome STRING, rows BIGINT")
+
+
+SINK_SAVE_MODES_SQL = """
+WITH a AS (SELECT count(*) AS n FROM people), b AS (SELECT count(*) AS n FROM people WHERE age < 30)
+SELECT 'create' AS step, 'ok' AS outcome, a.n AS rows FROM a
+UNION ALL SELECT 'create_again', 'error', a.n FROM a
+UNION ALL SELECT 'replace', 'ok', b.n FROM b
+UNION ALL SELECT 'append', 'ok', a.n + b.n FROM a, b
+"""

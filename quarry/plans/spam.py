@@ -75,7 +75,7 @@ def spam_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _SPLIT = "CASE WHEN length(text) > 0 AND rtrim(text, ' ') = '' THEN []::VARCHAR[] ELSE string_split(rtrim(text, ' '), ' ') END"
 
-_MODEL_SQL = f"""
+MESSAGE_MODEL_SQL = f"""
 WITH lab AS (SELECT msg_id, text, label = 'ham' AS is_ham FROM messages WHERE label IS NOT NULL),
 counts AS (
   SELECT word, count(*) FILTER (WHERE is_ham) AS ham_count, count(*) FILTER (WHERE NOT is_ham) AS spam_count
@@ -91,13 +91,13 @@ SELECT count(*) FILTER (WHERE label = 'ham') AS ham_messages,
 FROM messages WHERE label IS NOT NULL
 """
 
-WORD_CLASS_COUNTS_SQL = _MODEL_SQL + "SELECT word, ham_count, spam_count FROM counts"
+WORD_CLASS_COUNTS_SQL = MESSAGE_MODEL_SQL + "SELECT word, ham_count, spam_count FROM counts"
 
-SPAM_TRAIN_SQL = _MODEL_SQL + "SELECT * FROM model"
+SPAM_TRAIN_SQL = MESSAGE_MODEL_SQL + "SELECT * FROM model"
 
 SPAM_MODEL_STORE_SQL = SPAM_TRAIN_SQL
 
-TOKEN_MODEL_LOOKUP_SQL = _MODEL_SQL + f""",
+TOKEN_MODEL_LOOKUP_SQL = MESSAGE_MODEL_SQL + f""",
 t AS (SELECT msg_id, {_SPLIT} AS tk FROM messages),
 e AS (
   SELECT msg_id, CAST(i - 1 AS INTEGER) AS pos, tk[i] AS word FROM t, range(1, len(tk) + 1) r(i)
@@ -106,7 +106,7 @@ SELECT e.msg_id, e.pos, e.word, m.ham_weight, m.spam_weight FROM e LEFT JOIN mod
 """
 
 
-def _classify_sql(model_cte: str, scored: str) -> str:
+def classify_sql(model_cte: str, scored: str) -> str:
     return model_cte + f""",
 mt AS (SELECT msg_id, unnest({_SPLIT}) AS word FROM {scored}),
 agg AS (
@@ -121,12 +121,12 @@ v AS (
 """
 
 
-SPAM_CLASSIFY_SQL = _classify_sql(_MODEL_SQL, "messages") + """
+SPAM_CLASSIFY_SQL = classify_sql(MESSAGE_MODEL_SQL, "messages") + """
 SELECT *, (NOT spam_zero) AND (ham_zero OR log_spam > log_ham + 1e-9) AS is_spam FROM v
 """
 
-SPAM_EVALUATE_SQL = _classify_sql(
-    _MODEL_SQL.replace("WHERE label IS NOT NULL", "WHERE label IS NOT NULL AND msg_id % 10 <> 0"),
+SPAM_EVALUATE_SQL = classify_sql(
+    MESSAGE_MODEL_SQL.replace("WHERE label IS NOT NULL", "WHERE label IS NOT NULL AND msg_id % 10 <> 0"),
     "(SELECT * FROM messages WHERE label IS NOT NULL AND msg_id % 10 = 0)",
 ) + """
 SELECT CASE WHEN m.label = 'ham' THEN 'ham' ELSE 'spam' END AS actual,
