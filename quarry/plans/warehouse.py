@@ -4,8 +4,8 @@ scanned, listed and described through Spark SQL.
 Tables are comma-delimited text (``USING csv``) in a database whose files
 live under the job's shared folder.  Values with commas, quotes or
 surrounding spaces survive a round trip: fields are quoted when needed, a
-quote is escaped by doubling it, white space is never trimmed, an unquoted
-empty field is NULL and ``""`` is the empty string.
+quote is escaped by doubling it, white space is never trimmed, NULL is
+written as ``\\N`` and the empty string as ``""``.
 """
 
 from __future__ import annotations
@@ -28,12 +28,15 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\\N",
 }
 
 
 def _options_sql() -> str:
-    return ", ".join(f"{k} '{v}'" if v != "'" else f'{k} "{v}"' for k, v in CSV_OPTIONS.items())
+    def literal(v: str) -> str:
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    return ", ".join(f"{k} {literal(v)}" for k, v in CSV_OPTIONS.items())
 
 
 def create_database(spark: SparkSession, location: str, name: str | None = None) -> str:
