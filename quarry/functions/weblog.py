@@ -22,16 +22,16 @@ MIN_TOKENS = 12
 LOG_TIME_PATTERN = "d/MMM/yyyy:HH:mm:ss"
 
 
-def parse_log_fields(line: Column | str) -> list[Column]:
-    """Columns of a parsed log line, NULL when it has fewer than 12 tokens.
+def log_fields_from_tokens(tokens: Column | str, status: Column | str | None = None) -> list[Column]:
+    """Columns of a parsed log line from its single-space ``tokens``.
 
     Returns ``remote_addr, remote_user, time_local, request, status,
-    body_bytes_sent, http_referer, http_user_agent, n_tokens, valid``.
-    ``valid`` holds when there are at least 12 tokens and the status is an
-    integer below 400.
+    body_bytes_sent, http_referer, http_user_agent, n_tokens, valid``; all
+    fields are NULL when there are fewer than 12 tokens.  ``valid`` holds
+    when there are at least 12 tokens and the status is an integer below 400.
+    Pass ``status`` when it is already a column, so it is parsed once.
     """
-    line = F.col(line) if isinstance(line, str) else line
-    tokens = split_on_space(line)
+    tokens = F.col(tokens) if isinstance(tokens, str) else tokens
     n = F.size(tokens)
     full = n >= MIN_TOKENS
 
@@ -41,7 +41,10 @@ def parse_log_fields(line: Column | str) -> list[Column]:
     def field(c: Column) -> Column:
         return F.when(full, c)
 
-    status = field(parse_int(tok(8), "int"))
+    if status is None:
+        status = field(parse_int(tok(8), "int"))
+    elif isinstance(status, str):
+        status = F.col(status)
     agent = F.when(n == MIN_TOKENS, tok(11)).otherwise(F.concat_ws(" ", tok(11), tok(12)))
     return [
         field(tok(0)).alias("remote_addr"),
@@ -57,6 +60,18 @@ def parse_log_fields(line: Column | str) -> list[Column]:
     ]
 
 
+def log_status(tokens: Column | str) -> Column:
+    """HTTP status (token 8) as int, NULL unless a full line holds an integer."""
+    tokens = F.col(tokens) if isinstance(tokens, str) else tokens
+    return F.when(F.size(tokens) >= MIN_TOKENS, parse_int(F.get(tokens, 8), "int"))
+
+
+def parse_log_fields(line: Column | str) -> list[Column]:
+    """Columns of a parsed log line (see ``log_fields_from_tokens``)."""
+    line = F.col(line) if isinstance(line, str) else line
+    return log_fields_from_tokens(split_on_space(line))
+
+
 def log_timestamp(time_local: Column | str) -> Column:
     """Parse the log time as wall-clock time; impossible dates give NULL."""
     c = F.col(time_local) if isinstance(time_local, str) else time_local

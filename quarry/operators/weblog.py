@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.text import split_on_space
 from quarry.functions.weblog import (
     MIN_TOKENS,
+    log_fields_from_tokens,
     log_hour,
     log_stamp,
-    parse_log_fields,
+    log_status,
     referrer_domain,
 )
 from quarry.operators.common import broadcast_if_small, top_k, top_k_per_group
@@ -41,18 +43,33 @@ def parse_log(lines: DataFrame, keep_line: bool = False, keep: list[str] | None
     ``keep_line`` also keeps the raw ``line`` and ``keep`` other input columns.
     """
     extra = (["line"] if keep_line else []) + list(keep or [])
-    return lines.select("line_id", *extra, *parse_log_fields("line"))
+    # The tokens come out of a one-element generator: filters on the parsed
+    # fields cannot be pushed beneath it, so each line is split exactly once
+    # instead of once per field referenced by a filter.
+    tokens = lines.select("line_id", *extra, F.explode(F.array(split_on_space("line"))).alias("_tokens"))
+    status = tokens.select("*", log_status("_tokens").alias("_status"))
+    return status.select("line_id", *extra, *log_fields_from_tokens("_tokens", "_status"))
+
+
+def one_per_line_id(df: DataFrame) -> DataFrame:
+    """Drop re-delivered copies.
+
+    Rows with equal ``line_id`` are exact copies, so after projection they
+    are equal rows: a hash ``distinct`` on the few projected columns removes
+    them (partially, per task, before the shuffle).
+    """
+    return df.distinct()
 
 
 def parse_distinct(lines: DataFrame) -> DataFrame:
     """One parsed record per distinct ``line_id`` with its validity flag."""
-    return parse_log(lines).select(*RECORD_COLUMNS, "valid").dropDuplicates(["line_id"])
+    return one_per_line_id(parse_log(lines).select(*RECORD_COLUMNS, "valid"))
 
 
-def allowlist_pages(allowlist: DataFrame) -> DataFrame:
+def allowlist_pages(allowlist: DataFrame, distinct: bool = False) -> DataFrame:
     """The allow-list as a ``request`` column, broadcast after a size check."""
-    pages = allowlist.select(F.col("page").alias("request")).distinct()
-    return broadcast_if_small(pages)
+    pages = allowlist.select(F.col("page").alias("request"))
+    return broadcast_if_small(pages.distinct() if distinct else pages)
 
 
 def valid_hits(
@@ -69,13 +86,13 @@ def valid_hits(
     hits = parse_log(lines).where("valid")
     if allowlist is not None:
         hits = hits.join(allowlist_pages(allowlist), "request", "left_semi")
-    return hits.select("line_id", *cols).dropDuplicates(["line_id"])
+    return one_per_line_id(hits.select("line_id", *cols))
 
 
 def with_tokens_at_least(lines: DataFrame, columns: list[str]) -> DataFrame:
     """Parsed columns for distinct lines with at least 12 tokens."""
     parsed = parse_log(lines).where(F.col("n_tokens") >= MIN_TOKENS)
-    return parsed.select("line_id", *columns).dropDuplicates(["line_id"])
+    return one_per_line_id(parsed.select("line_id", *columns))
 
 
 def time_buckets(lines: DataFrame) -> DataFrame:
@@ -171,7 +188,7 @@ def report_hits(lines: DataFrame, allowlist: DataFrame) -> DataFrame:
     This is the single parse behind the combined KPI report: ``listed`` marks
     allow-listed requests (broadcast left join after a size check).
     """
-    pages = allowlist_pages(allowlist).withColumn("listed", F.lit(True))
+    pages = allowlist_pages(allowlist, distinct=True).withColumn("listed", F.lit(True))
     hits = parse_log(lines).where("valid").join(pages, "request", "left")
     return hits.select(
         "line_id",
@@ -181,7 +198,7 @@ def report_hits(lines: DataFrame, allowlist: DataFrame) -> DataFrame:
         log_hour("time_local").alias("hour"),
         F.col("http_user_agent").alias("agent"),
         referrer_domain("http_referer").alias("domain"),
-    ).dropDuplicates(["line_id"])
+    ).distinct()
 
 
 def report_from_hits(hits: DataFrame) -> dict[str, DataFrame]:

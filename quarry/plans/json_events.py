@@ -16,7 +16,8 @@ CUSTOMER_EVENTS_STATEMENT = f"SELECT line_id, ts, type, amount FROM {EVENTS_VIEW
 
 
 def _distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "json_lines").select("line_id", "line").dropDuplicates(["line_id"])
+    # Re-delivered rows are exact copies: a hash distinct removes them.
+    return read_table(spark, tables_dir, "json_lines").select("line_id", "line").distinct()
 
 
 def scan_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

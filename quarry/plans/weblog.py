@@ -37,7 +37,7 @@ def weblog_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Parse every distinct log line; write the parsed table and quarantine
     invalid lines (``line_id``, raw ``line``) in their own folder."""
     out = output_dir(spark, "weblog_parse", out_dir)
-    lines = _lines(spark, tables_dir).dropDuplicates(["line_id"])
+    lines = W.one_per_line_id(_lines(spark, tables_dir))
     parsed = W.parse_log(lines, keep_line=True).select(
         *W.RECORD_COLUMNS, "valid", F.when(~F.col("valid"), F.col("line")).alias("raw_line")
     )
