@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import weblog as W
 from quarry.plans._io import output_dir
-from quarry.sources.sinks import materialize, write_kv_text, write_lines
+from quarry.sources.sinks import materialize, write_kv_text
 from quarry.tables import read_table
 
 
@@ -41,11 +41,14 @@ def weblog_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     parsed = W.parse_log(lines, keep_line=True).select(
         *W.RECORD_COLUMNS, "valid", F.when(~F.col("valid"), F.col("line")).alias("raw_line")
     )
-    table = materialize(parsed, f"{out}/parsed_staging")
+    # The parsed table keeps the raw text of invalid lines only; the
+    # quarantine folder is cut from that written copy, so the log is parsed
+    # once.
+    table = materialize(parsed, f"{out}/parsed")
     table.where(~F.col("valid")).select("line_id", F.col("raw_line").alias("line")).write.mode(
         "overwrite"
     ).parquet(f"{out}/quarantine")
-    return materialize(table.select(*W.RECORD_COLUMNS, "valid"), f"{out}/parsed")
+    return table.select(*W.RECORD_COLUMNS, "valid")
 
 
 def filter_valid_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,9 +132,8 @@ def weblog_kpi_report(spark: SparkSession, tables_dir: str, out_dir: str | None
     hits = materialize(W.report_hits(_lines(spark, tables_dir), _allowlist(spark, tables_dir)), f"{out}/hits")
     parts = []
     for kpi, frame in W.report_from_hits(hits).items():
-        table = materialize(frame, f"{out}/tables/{kpi}")
-        write_kv_text(table, "name", "value", f"{out}/{kpi}")
-        parts.append(table.select(F.lit(kpi).alias("kpi"), "name", "value"))
+        write_kv_text(frame, "name", "value", f"{out}/{kpi}")
+        parts.append(frame.select(F.lit(kpi).alias("kpi"), "name", "value"))
     return reduce(DataFrame.unionByName, parts)
 
 

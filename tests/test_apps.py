@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
 
 from quarry.operators import cells as C
 from quarry.operators import recommend as R
