@@ -39,3 +39,61 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     """
     head = df.orderBy(*order).limit(k)
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
+# Left rows per join key handled by one task before the key is split.
+HOT_KEY_ROWS = 200_000
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    hot_rows: int | None = None,
+    spread_by: list[str] | None = None,
+) -> DataFrame:
+    """Equi-join that splits keys with more than ``hot_rows`` left rows.
+
+    Left rows of a hot key are spread over ``ceil(rows / hot_rows)`` slices
+    by a hash of ``spread_by`` (default: all left columns); the right rows of
+    that key are copied once per slice, so the key's output is produced by
+    that many tasks instead of one.  Other keys join unchanged (slice 0).
+    The hot-key table holds at most ``rows / hot_rows`` entries and is
+    broadcast only after a size check.  ``how`` may be ``inner`` or
+    ``left``: every left row lands in exactly one slice.  ``hot_rows``
+    defaults to ``HOT_KEY_ROWS``.
+    """
+    if hot_rows is None:
+        hot_rows = HOT_KEY_ROWS
+    counts = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > hot_rows).select(
+        *keys, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("long").alias("_slices")
+    )
+    hot = broadcast_if_small(hot)
+    spread = F.xxhash64(*(spread_by or left.columns))
+    salted_left = left.join(hot, keys, "left").withColumn(
+        "_salt", F.when(F.col("_slices").isNull(), F.lit(0).cast("long")).otherwise(F.pmod(spread, F.col("_slices")))
+    ).drop("_slices")
+    salted_right = right.join(hot, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(F.col("_slices"), F.lit(1).cast("long")) - 1))
+    ).drop("_slices")
+    return salted_left.join(salted_right, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    left: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    max_broadcast_rows: int | None = None,
+) -> DataFrame:
+    """Join ``left`` to a lookup ``table``: broadcast when the table has at
+    most ``max_broadcast_rows`` rows (default ``BROADCAST_MAX_ROWS``),
+    otherwise a salted shuffle join that splits frequent keys of ``left``."""
+    if max_broadcast_rows is None:
+        max_broadcast_rows = BROADCAST_MAX_ROWS
+    n = table.limit(max_broadcast_rows + 1).count()
+    if n <= max_broadcast_rows:
+        return left.join(F.broadcast(table), keys, how)
+    return salted_join(left, table, keys, how)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_on_space
-from quarry.operators.common import broadcast_if_small
+from quarry.operators.common import lookup_join
 
 # Margin under which two log products count as equal (ties are ham).
 TIE_MARGIN = 1e-9
@@ -63,8 +63,10 @@ def train(training: DataFrame) -> DataFrame:
     return weights_from_counts(word_class_counts(training))
 
 
-def _model_side(model: DataFrame) -> DataFrame:
-    return broadcast_if_small(model.select("word", "ham_weight", "spam_weight"))
+def _with_weights(tokens: DataFrame, model: DataFrame) -> DataFrame:
+    """Left-join tokens to the model's weights; a small model is broadcast,
+    a large one joined with frequent words split across tasks."""
+    return lookup_join(tokens, model.select("word", "ham_weight", "spam_weight"), ["word"], "left")
 
 
 def token_lookup(messages: DataFrame, model: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def token_lookup(messages: DataFrame, model: DataFrame) -> DataFrame:
     unknown words keep NULL weights and a message without tokens keeps one
     row with NULL position and word."""
     tokens = messages.select("msg_id", F.posexplode_outer(split_on_space("text")).alias("pos", "word"))
-    joined = tokens.join(_model_side(model), "word", "left")
+    joined = _with_weights(tokens, model)
     return joined.select("msg_id", F.col("pos").cast("int"), "word", "ham_weight", "spam_weight")
 
 
@@ -84,7 +86,7 @@ def classify(messages: DataFrame, model: DataFrame) -> DataFrame:
     without known words, reaches the per-message aggregate.
     """
     tokens = messages.select("msg_id", F.explode_outer(split_on_space("text")).alias("word"))
-    joined = tokens.join(_model_side(model), "word", "left")
+    joined = _with_weights(tokens, model)
     hw, sw = F.col("ham_weight"), F.col("spam_weight")
     per_msg = joined.groupBy("msg_id").agg(
         F.count(hw).alias("known_tokens"),

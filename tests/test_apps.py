@@ -178,3 +178,38 @@ def test_upsert_replaces_only_put_cells(spark):
         ("song1", "details", "rank", "7"),
         ("song9", "details", "rank", "2"),
     ]
+
+
+def test_salted_join_equals_plain_join(spark):
+    from quarry.operators.common import salted_join
+
+    left = spark.createDataFrame([(k % 3, i) for i, k in enumerate([0] * 40 + [1] * 5 + [2, 7])], "k long, v long")
+    right = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (5, "d")], "k long, w string")
+    for how in ("inner", "left"):
+        plain = sorted(tuple(r) for r in left.join(right, ["k"], how).collect())
+        salted = sorted(tuple(r) for r in salted_join(left, right, ["k"], how, hot_rows=4).collect())
+        assert plain == salted, how
+
+
+def test_salted_recommender_paths_match(spark):
+    rows = R.rated(_ratings(spark, [(1, 101, 4.0)]))
+    matrix = R.cooccurrence(rows)
+    full = sorted(tuple(r) for r in R.scores(rows, matrix).collect())
+    assert sorted(tuple(r) for r in R.scores(rows, matrix, hot_rows=1).collect()) == full
+    partial = sorted(tuple(r) for r in R.partial_scores(rows, matrix).collect())
+    assert sorted(tuple(r) for r in R.partial_scores(rows, matrix, hot_rows=2).collect()) == partial
+    users = spark.createDataFrame([(1,), (4,)], "user_id long")
+    some = {(r.user_id, r.item_id): r.score for r in R.scores_for_users(rows, users, hot_rows=1).collect()}
+    assert some == {(u, i): s for u, i, s in full if u in (1, 4)}
+
+
+def test_large_model_path_matches_broadcast(spark, monkeypatch):
+    from quarry.operators import common
+
+    msgs = spark.createDataFrame([(1, "now now Free"), (2, "hello"), (3, "  "), (4, "zzz")], "msg_id long, text string")
+    model = _model(spark)
+    small = sorted(tuple(r) for r in S.classify(msgs, model).collect())
+    monkeypatch.setattr(common, "BROADCAST_MAX_ROWS", 1)
+    monkeypatch.setattr(common, "HOT_KEY_ROWS", 1)
+    large = sorted(tuple(r) for r in S.classify(msgs, model).collect())
+    assert small == large
