@@ -27,7 +27,7 @@ def number_globally(
     run's own.
     """
     spark = df.sparkSession
-    df.orderBy(*order).write.mode("overwrite").parquet(staging_path)
+    df.orderBy(*order).write.mode("errorifexists").parquet(staging_path)
     staged = spark.read.parquet(staging_path).select(
         "*",
         F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("long").alias("_file_no"),

@@ -32,7 +32,7 @@ def scan_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
         ),
         f"{out}/parsed_staging",
     )
-    table.where("corrupt").select("line_id", F.col("raw_line").alias("line")).write.mode("overwrite").parquet(
+    table.where("corrupt").select("line_id", F.col("raw_line").alias("line")).write.mode("errorifexists").parquet(
         f"{out}/corrupt"
     )
     return table.select(*events.columns)

@@ -51,7 +51,7 @@ def global_row_number(spark: SparkSession, tables_dir: str, out_dir: str | None
     table = materialize(numbered.select("position", "value"), f"{out}/table")
     table.orderBy("position").select(
         F.concat_ws("\t", F.col("position").cast("string"), F.col("value").cast("string")).alias("value")
-    ).write.mode("overwrite").text(f"{out}/text")
+    ).write.mode("errorifexists").text(f"{out}/text")
     return table
 
 

@@ -86,7 +86,7 @@ def append_rows(df: DataFrame, table: str) -> None:
 def write_delimited_file(df: DataFrame, path: str) -> None:
     """Write rows as comma-delimited text that survives commas, quotes and
     spaces inside values."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def load_overwrite(spark: SparkSession, table: str, path: str) -> None:
@@ -191,8 +191,8 @@ def warehouse_users_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out = output_dir(spark, "warehouse_users_job", out_dir)
     db = create_database(spark, f"{out}/warehouse", name=f"quarry_users_{uuid.uuid4().hex[:12]}")
     table = _loaded_members(spark, tables_dir, out, db)
-    list_tables(spark, db).write.mode("overwrite").parquet(f"{out}/tables")
-    describe_columns(spark, table).write.mode("overwrite").parquet(f"{out}/columns")
+    list_tables(spark, db).write.mode("errorifexists").parquet(f"{out}/tables")
+    describe_columns(spark, table).write.mode("errorifexists").parquet(f"{out}/columns")
     return spark.sql(f"SELECT * FROM {table}")
 
 

@@ -1,4 +1,9 @@
-"""Writers: key/value text, compressed text, partitioned outputs, save modes."""
+"""Writers: key/value text, compressed text, partitioned outputs, save modes.
+
+Job outputs go to folders of their own, so the writers here refuse an
+existing target instead of replacing it; only ``save_with_mode`` replaces or
+appends, and only when asked to.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +17,7 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     This cuts the lineage: later reads and recomputations start from the
     shared folder, not from the raw input.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -29,7 +34,7 @@ def write_kv_text(
     df: DataFrame, key: Column | str, value: Column | str, path: str, compression: str | None = None
 ) -> None:
     """Write one ``key<TAB>value`` line per row as text files under ``path``."""
-    writer = df.select(kv_line(key, value)).write.mode("overwrite")
+    writer = df.select(kv_line(key, value)).write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
@@ -38,7 +43,7 @@ def write_kv_text(
 def write_lines(df: DataFrame, line: Column | str, path: str, compression: str | None = None) -> None:
     """Write one text line per row under ``path``."""
     c = F.col(line) if isinstance(line, str) else line
-    writer = df.select(c.alias("value")).write.mode("overwrite")
+    writer = df.select(c.alias("value")).write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)
     writer.text(path)
@@ -58,7 +63,7 @@ def write_partitioned_sorted(df: DataFrame, bucket: str, order: list[str], path:
     """
     (
         df.orderBy(bucket, *order)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy(bucket)
         .format(fmt)
         .save(path)
