@@ -83,3 +83,10 @@ def save_with_mode(df: DataFrame, path: str, mode: str, fmt: str = "parquet") ->
         return "ok"
     except AnalysisException:
         return "error"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))

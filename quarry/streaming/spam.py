@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import spam as S
 from quarry.plans.spam import load_model, save_model
-from quarry.sources.sinks import materialize
+from quarry.sources.sinks import materialize, path_exists
 from quarry.streaming.common import batch_writer, run_available, table_stream, use_rocksdb_state
 
 
@@ -44,7 +44,10 @@ def run_feedback_retrain(
     base_counts = f"{work}/base_counts"
     feedback_counts = f"{work}/feedback_counts"
     model_path = f"{work}/model"
-    materialize(S.word_class_counts(S.labelled(training)), base_counts)
+    # The base corpus is counted once, by the first run; a resumed run reuses
+    # those counts.
+    if not path_exists(spark, f"{base_counts}/_SUCCESS"):
+        materialize(S.word_class_counts(S.labelled(training)), base_counts)
     write_counts = batch_writer(feedback_counts)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
