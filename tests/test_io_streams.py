@@ -101,3 +101,17 @@ def test_running_word_count_across_restart(spark, scratch):
     assert got == {"a": 3, "b": 1, "c": 1, "": 1}
     lines = sorted(r.value for r in spark.read.text(src, recursiveFileLookup=True).collect())
     assert lines == ["a  c", "a b a"]
+
+
+def test_interval_triggered_word_counts(spark, scratch):
+    from quarry.streaming.common import line_stream
+
+    src, ck, out = f"{scratch}/src", f"{scratch}/ck", f"{scratch}/counts"
+    _write(f"{src}/d/1.txt", b"x x y\n", mtime=1_700_000_000)
+    query = TS.start_batch_word_counts(line_stream(spark, src), ck, out, interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(tuple(r) for r in TS.read_batch_word_counts(spark, out).collect())
+    assert got == [("/d/1.txt", "x", 2), ("/d/1.txt", "y", 1)]
