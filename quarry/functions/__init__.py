@@ -11,6 +11,7 @@ from quarry.functions.text import (
 )
 from quarry.functions.weblog import (
     log_hour,
+    log_instant,
     log_stamp,
     log_timestamp,
     parse_log_fields,
@@ -24,6 +25,7 @@ __all__ = [
     "date_label",
     "date_parts",
     "log_hour",
+    "log_instant",
     "log_stamp",
     "log_timestamp",
     "lookup",

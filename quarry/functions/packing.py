@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 
 def date_parts(ts: Column | str) -> Column:
-    """``[year, month, day]`` of a timestamp as ``array<int>``."""
+    """``[year, month, day]`` of a timestamp's UTC date as ``array<int>``.
+
+    The date comes from the epoch day, so the session time zone plays no
+    part.
+    """
     t = F.col(ts) if isinstance(ts, str) else ts
-    return F.array(F.year(t), F.month(t), F.dayofmonth(t))
+    day = F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
+    return F.array(F.year(day), F.month(day), F.dayofmonth(day))
 
 
 def date_label(parts: Column | str) -> Column:

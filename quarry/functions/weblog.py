@@ -17,9 +17,13 @@ from quarry.functions.text import parse_int, split_on_space
 # Minimum number of tokens for a line to carry all fields.
 MIN_TOKENS = 12
 
-# Wall-clock log time: one- or two-digit day, English month abbreviation,
-# four-digit year, 24-hour clock.  The zone offset is a separate token.
-LOG_TIME_PATTERN = "d/MMM/yyyy:HH:mm:ss"
+# Wall-clock log time ``d/MMM/yyyy:HH:mm:ss``: one- or two-digit day,
+# English month abbreviation (any case), four-digit year, 24-hour clock.  The
+# zone offset is a separate token and is not applied.
+LOG_TIME_SHAPE = r"^[0-9]{1,2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+# English month abbreviations in calendar order (upper case).
+MONTHS = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
 
 
 def log_fields_from_tokens(tokens: Column | str, status: Column | str | None = None) -> list[Column]:
@@ -72,20 +76,46 @@ def parse_log_fields(line: Column | str) -> list[Column]:
     return log_fields_from_tokens(split_on_space(line))
 
 
-def log_timestamp(time_local: Column | str) -> Column:
-    """Parse the log time as wall-clock time; impossible dates give NULL."""
+def _time_parts(time_local: Column | str) -> tuple[Column, list[Column]]:
+    """``(ok, [year, month, day, hour, minute, second])`` of a log time.
+
+    ``ok`` holds for a well-formed, real calendar date and clock time; the
+    parts are read from the text itself, so no time zone is involved.
+    """
     c = F.col(time_local) if isinstance(time_local, str) else time_local
-    return F.try_to_timestamp(c, F.lit(LOG_TIME_PATTERN))
+    shaped = c.rlike(LOG_TIME_SHAPE)
+    p = F.split(c, "[/:]")
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.upper(F.get(p, 1))).cast("int")
+    year, day = F.get(p, 2).cast("int"), F.get(p, 0).cast("int")
+    hour, minute, second = (F.get(p, i).cast("int") for i in (3, 4, 5))
+    real = F.try_make_timestamp_ntz(year, month, day, hour, minute, second).isNotNull() & (second < 60)
+    ok = F.coalesce(shaped & (month > 0) & real, F.lit(False))
+    return ok, [year, month, day, hour, minute, second]
+
+
+def log_timestamp(time_local: Column | str) -> Column:
+    """The log time as a zone-free ``timestamp_ntz``; impossible dates and
+    malformed text give NULL."""
+    ok, parts = _time_parts(time_local)
+    return F.when(ok, F.try_make_timestamp_ntz(*parts))
+
+
+def log_instant(time_local: Column | str) -> Column:
+    """The log's wall-clock time read as UTC, as a ``timestamp`` instant."""
+    ok, parts = _time_parts(time_local)
+    return F.when(ok, F.try_make_timestamp(*parts, F.lit("UTC")))
 
 
 def log_hour(time_local: Column | str) -> Column:
     """Hour label ``yyyyMMddHH`` of the log time, or NULL."""
-    return F.date_format(log_timestamp(time_local), "yyyyMMddHH")
+    ok, (y, mo, d, h, _, _) = _time_parts(time_local)
+    return F.when(ok, F.format_string("%04d%02d%02d%02d", y, mo, d, h))
 
 
 def log_stamp(time_local: Column | str) -> Column:
     """Log time reformatted as ``yyyy.MM.dd:HH:mm:ss``, or NULL."""
-    return F.date_format(log_timestamp(time_local), "yyyy.MM.dd:HH:mm:ss")
+    ok, (y, mo, d, h, mi, sec) = _time_parts(time_local)
+    return F.when(ok, F.format_string("%04d.%02d.%02d:%02d:%02d:%02d", y, mo, d, h, mi, sec))
 
 
 def referrer_domain(referer: Column | str) -> Column:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.weblog import log_timestamp
+from quarry.functions.weblog import log_hour, log_instant
 from quarry.operators import weblog as W
 from quarry.streaming.common import batch_writer, latest_per_key, run_available, table_stream, use_rocksdb_state
 
@@ -54,12 +54,14 @@ def run_hourly_late_stream(
     timed = (
         W.parse_log(lines)
         .where("valid")
-        .select("line_id", log_timestamp("time_local").alias("event_time"))
+        .select("line_id", log_instant("time_local").alias("event_time"), log_hour("time_local").alias("hour"))
         .where(F.col("event_time").isNotNull())
     )
     deduped = timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["line_id"])
-    hourly = deduped.groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("views"))
-    rows = hourly.select(F.date_format("window.start", "yyyyMMddHH").alias("hour"), "views")
+    # The hour label is a function of the window, carried as a second key so
+    # that no time-zone formatting is needed.
+    hourly = deduped.groupBy(F.window("event_time", "1 hour"), "hour").agg(F.count(F.lit(1)).alias("views"))
+    rows = hourly.select("hour", "views")
     run_available(rows.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
 
 

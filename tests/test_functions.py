@@ -7,6 +7,7 @@ from quarry.functions import (
     byte_find,
     byte_length,
     date_label,
+    date_parts,
     log_hour,
     log_stamp,
     lookup,
@@ -113,3 +114,24 @@ def test_render_and_map_packing(spark):
 def test_date_label(spark):
     df = spark.createDataFrame([([2017, 7, 1],)], "d array<int>")
     assert df.select(date_label("d")).first()[0] == "year=2017,month=7,date=1"
+
+
+def test_log_time_ignores_session_time_zone(spark):
+    rows = [("9/Mar/2025:02:30:00",), ("30/Mar/2025:02:15:09",), ("29/Feb/2024:23:59:59",), ("29/Feb/2025:00:00:00",), ("1/Jan/2025:00:00:60",), ("01/jan/2025:24:00:00",)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/New_York", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame(rows, "t string").select(log_hour("t"), log_stamp("t"))
+            assert [tuple(r) for r in df.collect()] == [
+                ("2025030902", "2025.03.09:02:30:00"),
+                ("2025033002", "2025.03.30:02:15:09"),
+                ("2024022923", "2024.02.29:23:59:59"),
+                (None, None),
+                (None, None),
+                (None, None),
+            ]
+            d = spark.sql("SELECT TIMESTAMP '2025-09-03 23:30:00 UTC' AS ts").select(date_parts("ts"))
+            assert d.first()[0] == [2025, 9, 3]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
