@@ -86,8 +86,8 @@ def _time_parts(time_local: Column | str) -> tuple[Column, list[Column]]:
     shaped = c.rlike(LOG_TIME_SHAPE)
     p = F.split(c, "[/:]")
     month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.upper(F.get(p, 1))).cast("int")
-    year, day = F.get(p, 2).cast("int"), F.get(p, 0).cast("int")
-    hour, minute, second = (F.get(p, i).cast("int") for i in (3, 4, 5))
+    year, day = F.get(p, 2).try_cast("int"), F.get(p, 0).try_cast("int")
+    hour, minute, second = (F.get(p, i).try_cast("int") for i in (3, 4, 5))
     real = F.try_make_timestamp_ntz(year, month, day, hour, minute, second).isNotNull() & (second < 60)
     ok = F.coalesce(shaped & (month > 0) & real, F.lit(False))
     return ok, [year, month, day, hour, minute, second]
