@@ -10,6 +10,7 @@ from quarry.functions.text import (
     tokenize_whitespace,
 )
 from quarry.functions.weblog import (
+    log_day,
     log_hour,
     log_instant,
     log_stamp,
@@ -24,6 +25,7 @@ __all__ = [
     "byte_length",
     "date_label",
     "date_parts",
+    "log_day",
     "log_hour",
     "log_instant",
     "log_stamp",

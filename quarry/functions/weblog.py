@@ -112,6 +112,12 @@ def log_hour(time_local: Column | str) -> Column:
     return F.when(ok, F.format_string("%04d%02d%02d%02d", y, mo, d, h))
 
 
+def log_day(time_local: Column | str) -> Column:
+    """Day label ``yyyyMMdd`` of the log time, or NULL."""
+    ok, (y, mo, d, _, _, _) = _time_parts(time_local)
+    return F.when(ok, F.format_string("%04d%02d%02d", y, mo, d))
+
+
 def log_stamp(time_local: Column | str) -> Column:
     """Log time reformatted as ``yyyy.MM.dd:HH:mm:ss``, or NULL."""
     ok, (y, mo, d, h, mi, sec) = _time_parts(time_local)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import split_on_space
 from quarry.functions.weblog import (
     MIN_TOKENS,
+    log_day,
     log_fields_from_tokens,
     log_hour,
     log_stamp,
@@ -143,6 +144,20 @@ def unique_ips_approx(lines: DataFrame, allowlist: DataFrame) -> DataFrame:
     return sketches.select("request", F.hll_sketch_estimate("sketch").cast("double").alias("unique_ips_est"))
 
 
+def daily_unique_ips(lines: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """``day, request, unique_ips, hits``: distinct client addresses and
+    valid hits per logged day and allow-listed page.  Hits whose time does
+    not parse are left out; copies of a line count once."""
+    hits = valid_hits(lines, ["remote_addr", "request", "time_local"], allowlist).select(
+        log_day("time_local").alias("day"), "request", "remote_addr"
+    )
+    return (
+        hits.where(F.col("day").isNotNull())
+        .groupBy("day", "request")
+        .agg(F.count_distinct("remote_addr").alias("unique_ips"), F.count(F.lit(1)).alias("hits"))
+    )
+
+
 def hourly_views(lines: DataFrame) -> DataFrame:
     """Valid hits per logged wall-clock hour ``yyyyMMddHH``."""
     hits = valid_hits(lines, ["time_local"]).select(log_hour("time_local").alias("hour"))

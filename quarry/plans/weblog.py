@@ -80,6 +80,11 @@ def weblog_unique_ips_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.unique_ips_approx(_lines(spark, tables_dir), _allowlist(spark, tables_dir))
 
 
+def weblog_daily_unique_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct client addresses and hits per logged day and allow-listed page."""
+    return W.daily_unique_ips(_lines(spark, tables_dir), _allowlist(spark, tables_dir))
+
+
 def weblog_hourly_views(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid hits per logged hour, written as ``hour<TAB>views``."""
     out = output_dir(spark, "weblog_hourly_views", out_dir)
@@ -165,6 +170,7 @@ r AS (
                    ELSE replace(replace(replace(http_referer, '"', ''), 'http://', ''), 'https://', '') END
     END AS domain,
     strftime(try_strptime(time_local, '%d/%b/%Y:%H:%M:%S'), '%Y%m%d%H') AS hour,
+    strftime(try_strptime(time_local, '%d/%b/%Y:%H:%M:%S'), '%Y%m%d') AS day,
     strftime(try_strptime(time_local, '%d/%b/%Y:%H:%M:%S'), '%Y.%m.%d:%H:%M:%S') AS stamp
   FROM p)
 """
@@ -244,3 +250,8 @@ SELECT 'browsers', http_user_agent, count(*) FROM r WHERE valid GROUP BY http_us
 UNION ALL
 SELECT 'referrer_domains', domain, count(*) FROM r WHERE valid GROUP BY domain
 """
+
+WEBLOG_DAILY_UNIQUE_IPS_SQL = LOG_RECORDS_SQL + """
+SELECT day, request, count(DISTINCT remote_addr) AS unique_ips, count(*) AS hits FROM r
+WHERE valid AND day IS NOT NULL AND request IN (SELECT page FROM page_allowlist) GROUP BY day, request
+"""
