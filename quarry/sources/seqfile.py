@@ -3,7 +3,7 @@
 Writing runs in the tasks: each partition encodes its rows as one
 uncompressed SequenceFile (version 6) with a sync marker every ~100 KB, so the
 files stay splittable, and writes it through Arrow's file-system layer (local,
-HDFS or object stores).  Reading uses Hadoop's own SequenceFile reader.
+HDFS or object stores).  Files under ``_temporary`` are hidden from readers.  Reading uses Hadoop's own SequenceFile reader.
 """
 
 from __future__ import annotations
@@ -94,15 +94,21 @@ def write_sequence_file(df: DataFrame, key: str, value: str, path: str) -> int:
 
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
+        attempt = ctx.attemptNumber() if ctx else 0
         rows = []
         for pdf in batches:
             rows.extend(zip(pdf["k"].tolist(), pdf["v"].tolist()))
-        target = f"{path.rstrip('/')}/part-{part:05d}.seq"
-        filesystem, fs_path = fs.FileSystem.from_uri(_uri(target))
-        parent = fs_path.rsplit("/", 1)[0]
-        filesystem.create_dir(parent, recursive=True)
-        with filesystem.open_output_stream(fs_path) as out:
+        base = path.rstrip("/")
+        target = f"{base}/part-{part:05d}.seq"
+        filesystem, fs_target = fs.FileSystem.from_uri(_uri(target))
+        _, fs_temp = fs.FileSystem.from_uri(_uri(f"{base}/_temporary/part-{part:05d}-{attempt}.seq"))
+        filesystem.create_dir(fs_temp.rsplit("/", 1)[0], recursive=True)
+        # Each attempt writes its own hidden file and moves it into place only
+        # when complete, so a retried or duplicate attempt never leaves a
+        # partial file under the final name.
+        with filesystem.open_output_stream(fs_temp) as out:
             out.write(encode_records(rows, target))
+        filesystem.move(fs_temp, fs_target)
         yield pd.DataFrame({"file": [target], "records": [len(rows)]})
 
     pairs = df.select(F.col(key).cast("string").alias("k"), F.col(value).cast("long").alias("v"))
