@@ -76,52 +76,85 @@ def parse_log_fields(line: Column | str) -> list[Column]:
     return log_fields_from_tokens(split_on_space(line))
 
 
-def _time_parts(time_local: Column | str) -> tuple[Column, list[Column]]:
-    """``(ok, [year, month, day, hour, minute, second])`` of a log time.
-
-    ``ok`` holds for a well-formed, real calendar date and clock time; the
-    parts are read from the text itself, so no time zone is involved.
+def _time_fields(time_local: Column | str) -> tuple[Column, dict[str, Column]]:
+    """``(ok, fields)`` of a log time; ``fields`` holds the text of ``year``,
+    ``month`` (two digits), ``day`` (two digits), ``hour``, ``minute`` and
+    ``second``, and their integer values under ``*_n``.
+
+    ``ok`` holds for a well-formed, real calendar date and clock time.  The
+    fields are cut from the text at fixed offsets after the day, so no time
+    zone and no per-row formatter is involved.
     """
     c = F.col(time_local) if isinstance(time_local, str) else time_local
     shaped = c.rlike(LOG_TIME_SHAPE)
-    p = F.split(c, "[/:]")
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.upper(F.get(p, 1))).cast("int")
-    year, day = F.get(p, 2).try_cast("int"), F.get(p, 0).try_cast("int")
-    hour, minute, second = (F.get(p, i).try_cast("int") for i in (3, 4, 5))
-    real = F.try_make_timestamp_ntz(year, month, day, hour, minute, second).isNotNull() & (second < 60)
-    ok = F.coalesce(shaped & (month > 0) & real, F.lit(False))
-    return ok, [year, month, day, hour, minute, second]
+    day_text = F.substring_index(c, "/", 1)
+    off = F.length(day_text)
+
+    def cut(start: int, length: int) -> Column:
+        return c.substr(off + F.lit(start), F.lit(length))
+
+    month_n = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.upper(cut(2, 3))).cast("int")
+    fields = {
+        "year": cut(6, 4),
+        "month": F.lpad(month_n.cast("string"), 2, "0"),
+        "day": F.lpad(day_text, 2, "0"),
+        "hour": cut(11, 2),
+        "minute": cut(14, 2),
+        "second": cut(17, 2),
+    }
+    numbers = {
+        "year_n": fields["year"].try_cast("int"),
+        "month_n": month_n,
+        "day_n": day_text.try_cast("int"),
+        "hour_n": fields["hour"].try_cast("int"),
+        "minute_n": fields["minute"].try_cast("int"),
+        "second_n": fields["second"].try_cast("int"),
+    }
+    parts = [numbers[k] for k in ("year_n", "month_n", "day_n", "hour_n", "minute_n", "second_n")]
+    real = F.try_make_timestamp_ntz(*parts).isNotNull() & (numbers["second_n"] < 60)
+    ok = F.coalesce(shaped & (month_n > 0) & real, F.lit(False))
+    return ok, {**fields, **numbers}
+
+
+def _parts(f: dict[str, Column]) -> list[Column]:
+    return [f[k] for k in ("year_n", "month_n", "day_n", "hour_n", "minute_n", "second_n")]
 
 
 def log_timestamp(time_local: Column | str) -> Column:
     """The log time as a zone-free ``timestamp_ntz``; impossible dates and
     malformed text give NULL."""
-    ok, parts = _time_parts(time_local)
-    return F.when(ok, F.try_make_timestamp_ntz(*parts))
+    ok, f = _time_fields(time_local)
+    return F.when(ok, F.try_make_timestamp_ntz(*_parts(f)))
 
 
 def log_instant(time_local: Column | str) -> Column:
     """The log's wall-clock time read as UTC, as a ``timestamp`` instant."""
-    ok, parts = _time_parts(time_local)
-    return F.when(ok, F.try_make_timestamp(*parts, F.lit("UTC")))
+    ok, f = _time_fields(time_local)
+    return F.when(ok, F.try_make_timestamp(*_parts(f), F.lit("UTC")))
 
 
 def log_hour(time_local: Column | str) -> Column:
     """Hour label ``yyyyMMddHH`` of the log time, or NULL."""
-    ok, (y, mo, d, h, _, _) = _time_parts(time_local)
-    return F.when(ok, F.format_string("%04d%02d%02d%02d", y, mo, d, h))
+    ok, f = _time_fields(time_local)
+    return F.when(ok, F.concat(f["year"], f["month"], f["day"], f["hour"]))
 
 
 def log_day(time_local: Column | str) -> Column:
     """Day label ``yyyyMMdd`` of the log time, or NULL."""
-    ok, (y, mo, d, _, _, _) = _time_parts(time_local)
-    return F.when(ok, F.format_string("%04d%02d%02d", y, mo, d))
+    ok, f = _time_fields(time_local)
+    return F.when(ok, F.concat(f["year"], f["month"], f["day"]))
 
 
 def log_stamp(time_local: Column | str) -> Column:
     """Log time reformatted as ``yyyy.MM.dd:HH:mm:ss``, or NULL."""
-    ok, (y, mo, d, h, mi, sec) = _time_parts(time_local)
-    return F.when(ok, F.format_string("%04d.%02d.%02d:%02d:%02d:%02d", y, mo, d, h, mi, sec))
+    ok, f = _time_fields(time_local)
+    return F.when(
+        ok,
+        F.concat(
+            f["year"], F.lit("."), f["month"], F.lit("."), f["day"], F.lit(":"),
+            f["hour"], F.lit(":"), f["minute"], F.lit(":"), f["second"],
+        ),
+    )
 
 
 def referrer_domain(referer: Column | str) -> Column:

@@ -9,7 +9,7 @@ spread ``line_id`` rather than on the skewed page or client keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_on_space
@@ -62,6 +62,17 @@ def one_per_line_id(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def derive(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add computed columns through a one-row generator.
+
+    Filters on these columns cannot be pushed beneath the generator, so a
+    large expression (such as the log-time parse) is evaluated once per row,
+    after the de-duplication, instead of being inlined into every filter.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def parse_distinct(lines: DataFrame) -> DataFrame:
     """One parsed record per distinct ``line_id`` with its validity flag."""
     return one_per_line_id(parse_log(lines).select(*RECORD_COLUMNS, "valid"))
@@ -99,9 +110,7 @@ def with_tokens_at_least(lines: DataFrame, columns: list[str]) -> DataFrame:
 def time_buckets(lines: DataFrame) -> DataFrame:
     """``line_id, time_local, hour, stamp`` for every distinct full line."""
     base = with_tokens_at_least(lines, ["time_local"])
-    return base.select(
-        "line_id", "time_local", log_hour("time_local").alias("hour"), log_stamp("time_local").alias("stamp")
-    )
+    return derive(base, {"hour": log_hour("time_local"), "stamp": log_stamp("time_local")})
 
 
 def referrer_domains_per_line(lines: DataFrame) -> DataFrame:
@@ -148,9 +157,7 @@ def daily_unique_ips(lines: DataFrame, allowlist: DataFrame) -> DataFrame:
     """``day, request, unique_ips, hits``: distinct client addresses and
     valid hits per logged day and allow-listed page.  Hits whose time does
     not parse are left out; copies of a line count once."""
-    hits = valid_hits(lines, ["remote_addr", "request", "time_local"], allowlist).select(
-        log_day("time_local").alias("day"), "request", "remote_addr"
-    )
+    hits = derive(valid_hits(lines, ["remote_addr", "request", "time_local"], allowlist), {"day": log_day("time_local")})
     return (
         hits.where(F.col("day").isNotNull())
         .groupBy("day", "request")
@@ -160,7 +167,7 @@ def daily_unique_ips(lines: DataFrame, allowlist: DataFrame) -> DataFrame:
 
 def hourly_views(lines: DataFrame) -> DataFrame:
     """Valid hits per logged wall-clock hour ``yyyyMMddHH``."""
-    hits = valid_hits(lines, ["time_local"]).select(log_hour("time_local").alias("hour"))
+    hits = derive(valid_hits(lines, ["time_local"]), {"hour": log_hour("time_local")})
     return hits.where(F.col("hour").isNotNull()).groupBy("hour").agg(F.count(F.lit(1)).alias("views"))
 
 
@@ -178,9 +185,7 @@ def referrer_domain_hits(lines: DataFrame) -> DataFrame:
 
 def top_pages_per_hour(lines: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` most requested paths per logged hour among valid hits."""
-    hits = valid_hits(lines, ["time_local", "request"]).select(
-        log_hour("time_local").alias("hour"), "request"
-    )
+    hits = derive(valid_hits(lines, ["time_local", "request"]), {"hour": log_hour("time_local")})
     counts = hits.where(F.col("hour").isNotNull()).groupBy("hour", "request").agg(F.count(F.lit(1)).alias("views"))
     ranked = top_k_per_group(counts, ["hour"], [F.desc("views"), F.asc("request")], k)
     return ranked.select("hour", F.col("rank").cast("int"), "request", "views")
@@ -205,15 +210,17 @@ def report_hits(lines: DataFrame, allowlist: DataFrame) -> DataFrame:
     """
     pages = allowlist_pages(allowlist, distinct=True).withColumn("listed", F.lit(True))
     hits = parse_log(lines).where("valid").join(pages, "request", "left")
-    return hits.select(
+    distinct_hits = hits.select(
         "line_id",
         "remote_addr",
         "request",
         F.coalesce("listed", F.lit(False)).alias("listed"),
-        log_hour("time_local").alias("hour"),
+        "time_local",
         F.col("http_user_agent").alias("agent"),
-        referrer_domain("http_referer").alias("domain"),
+        "http_referer",
     ).distinct()
+    keyed = derive(distinct_hits, {"hour": log_hour("time_local"), "domain": referrer_domain("http_referer")})
+    return keyed.select("line_id", "remote_addr", "request", "listed", "hour", "agent", "domain")
 
 
 def report_from_hits(hits: DataFrame) -> dict[str, DataFrame]:
