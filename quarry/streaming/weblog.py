@@ -47,8 +47,11 @@ def run_hourly_late_stream(
     spark: SparkSession, lines_root: str, checkpoint: str, output: str, lateness: str = "2 hours"
 ) -> None:
     """Valid hits per logged hour; an hour is closed and written once the
-    event-time watermark passes its end plus ``lateness``, and rows arriving
-    after that are dropped."""
+    event-time watermark (latest logged time seen minus ``lateness``) passes
+    its end.  A row is dropped as too late when its time is older than the
+    watermark of the previous micro-batch (Spark judges lateness one batch
+    behind when stateful steps are chained); hours still open when the input
+    ends are not written."""
     use_rocksdb_state(spark)
     lines = table_stream(spark, lines_root)
     timed = (

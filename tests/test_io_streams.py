@@ -115,3 +115,45 @@ def test_interval_triggered_word_counts(spark, scratch):
         query.stop()
     got = sorted(tuple(r) for r in TS.read_batch_word_counts(spark, out).collect())
     assert got == [("/d/1.txt", "x", 2), ("/d/1.txt", "y", 1)]
+
+
+def _log_line(addr: str, when: str, path: str = "/a", status: int = 200) -> str:
+    return f'{addr} - - [{when} +0000] "GET {path} HTTP/1.1" {status} 10 "-" "agent"'
+
+
+def _write_log_batch(path: str, rows, mtime: int) -> None:
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    table = pa.table(
+        {
+            "line_id": pa.array([r[0] for r in rows], pa.int64()),
+            "line": pa.array([r[1] for r in rows], pa.string()),
+            "ingested_at": pa.array([dt.datetime(2025, 9, 1, 20, 0) for _ in rows], pa.timestamp("us", tz="UTC")),
+        }
+    )
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    pq.write_table(table, path)
+    os.utime(path, (mtime, mtime))
+
+
+def test_hourly_stream_closes_hours_and_drops_too_late_rows(spark, scratch):
+    from quarry.streaming import weblog as WS
+
+    src, ck, out = f"{scratch}/src", f"{scratch}/ck", f"{scratch}/hourly"
+    day = "01/Sep/2025"
+    # Batch 1: the watermark starts at zero; nothing is late.
+    _write_log_batch(f"{src}/b1.parquet", [(1, _log_line("a", f"{day}:10:05:00")), (2, _log_line("b", f"{day}:10:20:00")), (3, _log_line("c", f"{day}:11:10:00"))], 1_700_000_000)
+    # Batch 2: watermark 11:10 - 2h = 09:10, so 10:50 still counts; line 5 is delivered twice.
+    _write_log_batch(f"{src}/b2.parquet", [(4, _log_line("d", f"{day}:13:30:00")), (5, _log_line("e", f"{day}:10:50:00")), (5, _log_line("e", f"{day}:10:50:00")), (6, _log_line("f", f"{day}:10:55:00", status=404))], 1_700_000_100)
+    # Batch 3: the watermark moves to 13:30 - 2h = 11:30, but late rows are
+    # judged against the previous batch's watermark (09:10), so 10:40 counts.
+    _write_log_batch(f"{src}/b3.parquet", [(7, _log_line("g", f"{day}:10:40:00")), (8, _log_line("h", f"{day}:14:05:00"))], 1_700_000_200)
+    # Batch 4: judged against 11:30, so 10:45 is too late and dropped.
+    _write_log_batch(f"{src}/b4.parquet", [(9, _log_line("i", f"{day}:10:45:00")), (10, _log_line("j", f"{day}:12:30:00"))], 1_700_000_300)
+    WS.run_hourly_late_stream(spark, src, ck, out, lateness="2 hours")
+    got = sorted(tuple(r) for r in WS.read_hourly(spark, out).collect())
+    # Final watermark 14:05 - 2h = 12:05 closes hours 10 and 11; 12 to 14 stay open.
+    assert got == [("2025090110", 4), ("2025090111", 1)]
