@@ -97,3 +97,18 @@ def lookup_join(
     if n <= max_broadcast_rows:
         return left.join(F.broadcast(table), keys, how)
     return salted_join(left, table, keys, how)
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Repartition ``df`` over the cluster's cores when it has fewer
+    partitions than that (a small table stored as a few files).
+
+    Used on the side of a join whose rows multiply: if the other side is
+    broadcast, the output is produced where this side's partitions are, so
+    a two-file table would otherwise make a two-task join.  A table with
+    enough partitions is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
