@@ -157,3 +157,13 @@ def test_hourly_stream_closes_hours_and_drops_too_late_rows(spark, scratch):
     got = sorted(tuple(r) for r in WS.read_hourly(spark, out).collect())
     # Final watermark 14:05 - 2h = 12:05 closes hours 10 and 11; 12 to 14 stay open.
     assert got == [("2025090110", 4), ("2025090111", 1)]
+
+
+def test_paths_with_special_characters(spark, scratch):
+    root = f"{scratch}/odd names"
+    _write(f"{root}/a b/f+1 %.txt", b"x\n")
+    _write(f"{root}/a b/é.txt", b"y\n")
+    got = sorted(tuple(r) for r in read_text_tree(spark, root).collect())
+    assert got == [("/a b/f+1 %.txt", "x"), ("/a b/é.txt", "y")]
+    assert sorted(r.path for r in read_whole_files(spark, root).collect()) == ["/a b/f+1 %.txt", "/a b/é.txt"]
+    assert sorted(r.path for r in file_inventory(spark, root).collect()) == ["/a b/f+1 %.txt", "/a b/é.txt"]
