@@ -3,24 +3,35 @@ messages as they arrive against a fixed stored model."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import spam as S
 from quarry.plans.spam import load_model, save_model
-from quarry.sources.sinks import materialize, path_exists
+from quarry.sources.sinks import list_dirs, path_exists
 from quarry.streaming.common import batch_writer, run_available, table_stream, use_rocksdb_state
 
 
-def retrain(spark: SparkSession, base_counts: str, feedback_counts: str) -> DataFrame:
-    """The model over the base corpus plus every stored feedback batch."""
-    parts = [spark.read.parquet(base_counts).select("word", "ham_count", "spam_count")]
-    parts.append(spark.read.parquet(feedback_counts).select("word", "ham_count", "spam_count"))
-    summed = reduce(DataFrame.unionByName, parts).groupBy("word").agg(
-        F.sum("ham_count").alias("ham_count"), F.sum("spam_count").alias("spam_count")
+def model_versions(spark: SparkSession, models: str) -> list[int]:
+    """Batch ids of the stored model snapshots, ascending (-1 is the base)."""
+    ids = []
+    for name in list_dirs(spark, models):
+        if name.startswith("batch_id=") and path_exists(spark, f"{models}/{name}/_SUCCESS"):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def current_model_path(spark: SparkSession, models: str) -> str:
+    """Location of the newest complete model snapshot."""
+    return f"{models}/batch_id={model_versions(spark, models)[-1]}"
+
+
+def add_counts(model: DataFrame, counts: DataFrame) -> DataFrame:
+    """A model whose word counts are ``model``'s plus ``counts``."""
+    both = model.select("word", "ham_count", "spam_count").unionByName(
+        counts.select("word", "ham_count", "spam_count")
     )
+    summed = both.groupBy("word").agg(F.sum("ham_count").alias("ham_count"), F.sum("spam_count").alias("spam_count"))
     return S.weights_from_counts(summed)
 
 
@@ -35,24 +46,27 @@ def run_feedback_retrain(
     """Fold labelled feedback arriving under ``feedback_root`` into the model.
 
     Each distinct ``fb_id`` counts once: copies are dropped with keyed state
-    bounded by an event-time window on ``submitted_at``.  Each batch stores
-    its word counts under ``batch_id=<n>`` (a replay replaces them) and then
-    saves the model retrained on the base corpus plus all stored batches.
-    Returns the model location.
+    bounded by an event-time window on ``submitted_at``.  The base model
+    (trained on ``training``) is snapshot ``-1``; batch ``n`` stores its word
+    counts under ``feedback_counts/batch_id=n`` and the model snapshot
+    ``models/batch_id=n`` = the newest snapshot before ``n`` plus those
+    counts.  A replayed batch rewrites its own snapshot from the same
+    predecessor, so nothing is counted twice, and each batch reads one model
+    rather than every earlier batch.  Returns the newest model's location.
     """
     use_rocksdb_state(spark)
-    base_counts = f"{work}/base_counts"
-    feedback_counts = f"{work}/feedback_counts"
-    model_path = f"{work}/model"
-    # The base corpus is counted once, by the first run; a resumed run reuses
-    # those counts.
-    if not path_exists(spark, f"{base_counts}/_SUCCESS"):
-        materialize(S.word_class_counts(S.labelled(training)), base_counts)
-    write_counts = batch_writer(feedback_counts)
+    models = f"{work}/models"
+    write_counts = batch_writer(f"{work}/feedback_counts")
+    if not model_versions(spark, models):
+        save_model(S.train(S.labelled(training)), f"{models}/batch_id=-1")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_counts(S.word_class_counts(S.labelled(batch.select("label", "text"))), batch_id)
-        save_model(retrain(spark, base_counts, feedback_counts), model_path)
+        counts = S.word_class_counts(S.labelled(batch.select("label", "text")))
+        write_counts(counts, batch_id)
+        before = [v for v in model_versions(spark, models) if v < batch_id]
+        previous = load_model(spark, f"{models}/batch_id={before[-1]}")
+        stored = spark.read.parquet(f"{work}/feedback_counts/batch_id={batch_id}")
+        save_model(add_counts(previous, stored), f"{models}/batch_id={batch_id}")
 
     feedback = (
         table_stream(spark, feedback_root)
@@ -60,7 +74,7 @@ def run_feedback_retrain(
         .dropDuplicatesWithinWatermark(["fb_id"])
     )
     run_available(feedback.writeStream.foreachBatch(per_batch), checkpoint)
-    return model_path
+    return current_model_path(spark, models)
 
 
 def run_classify_stream(

@@ -167,3 +167,42 @@ def test_paths_with_special_characters(spark, scratch):
     assert got == [("/a b/f+1 %.txt", "x"), ("/a b/é.txt", "y")]
     assert sorted(r.path for r in read_whole_files(spark, root).collect()) == ["/a b/f+1 %.txt", "/a b/é.txt"]
     assert sorted(r.path for r in file_inventory(spark, root).collect()) == ["/a b/f+1 %.txt", "/a b/é.txt"]
+
+
+def _write_feedback(path: str, rows, mtime: int) -> None:
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    table = pa.table(
+        {
+            "fb_id": pa.array([r[0] for r in rows], pa.int64()),
+            "label": pa.array([r[1] for r in rows], pa.string()),
+            "text": pa.array([r[2] for r in rows], pa.string()),
+            "submitted_at": pa.array([dt.datetime(2025, 9, 2, r[3]) for r in rows], pa.timestamp("us", tz="UTC")),
+        }
+    )
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    pq.write_table(table, path)
+    os.utime(path, (mtime, mtime))
+
+
+def test_feedback_retraining_counts_each_feedback_once(spark, scratch):
+    from quarry.operators import spam as S
+    from quarry.streaming import spam as SS
+
+    # Made-up messages and feedback for the test.
+    training = spark.createDataFrame([(1, "ham", "hello now"), (2, "spam", "Free now")], "msg_id long, label string, text string")
+    src, ck, work = f"{scratch}/src", f"{scratch}/ck", f"{scratch}/work"
+    _write_feedback(f"{src}/f1.parquet", [(10, "spam", "Free Free", 1), (11, "ham", "hello", 2)], 1_700_000_000)
+    SS.run_feedback_retrain(spark, training, src, ck, work)
+    # The second release repeats feedback 11 and adds one more.
+    _write_feedback(f"{src}/f2.parquet", [(11, "ham", "hello", 2), (12, "Ham", "now", 3)], 1_700_000_100)
+    current = SS.run_feedback_retrain(spark, training, src, ck, work)
+    got = {r.word: (r.ham_count, r.spam_count) for r in spark.read.parquet(current).collect()}
+    everything = training.unionByName(
+        spark.createDataFrame([(10, "spam", "Free Free"), (11, "ham", "hello"), (12, "Ham", "now")], "msg_id long, label string, text string")
+    )
+    want = {r.word: (r.ham_count, r.spam_count) for r in S.train(S.labelled(everything)).collect()}
+    assert got == want == {"hello": (2, 0), "now": (1, 2), "Free": (0, 3)}
