@@ -73,11 +73,6 @@ def derive(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return df.select("*", F.inline(F.array(packed)))
 
 
-def parse_distinct(lines: DataFrame) -> DataFrame:
-    """One parsed record per distinct ``line_id`` with its validity flag."""
-    return one_per_line_id(parse_log(lines).select(*RECORD_COLUMNS, "valid"))
-
-
 def allowlist_pages(allowlist: DataFrame, distinct: bool = False) -> DataFrame:
     """The allow-list as a ``request`` column, broadcast after a size check."""
     pages = allowlist.select(F.col("page").alias("request"))
