@@ -40,7 +40,8 @@ RECORD_COLUMNS = [
 def parse_log(lines: DataFrame, keep_line: bool = False, keep: list[str] | None = None) -> DataFrame:
     """One parsed record per input row (no de-duplication).
 
-    Adds the fields of ``parse_log_fields`` plus ``n_tokens`` and ``valid``;
+    Adds the fields of ``log_fields_from_tokens`` (with ``n_tokens`` and
+    ``valid``);
     ``keep_line`` also keeps the raw ``line`` and ``keep`` other input columns.
     """
     extra = (["line"] if keep_line else []) + list(keep or [])
@@ -190,6 +191,8 @@ def top_clients(lines: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` client addresses with the most valid hits and their share."""
     hits = valid_hits(lines, ["remote_addr"])
     per_addr = hits.groupBy("remote_addr").agg(F.count(F.lit(1)).alias("hits"))
+    # The total is a scalar subquery over the same de-duplicated hits; Spark
+    # reuses that shuffle, so the log is parsed once.
     total = hits.agg(F.count(F.lit(1)))
     head = top_k(per_addr, [F.desc("hits"), F.asc("remote_addr")], k)
     return head.select(
@@ -205,15 +208,17 @@ def report_hits(lines: DataFrame, allowlist: DataFrame) -> DataFrame:
     """
     pages = allowlist_pages(allowlist, distinct=True).withColumn("listed", F.lit(True))
     hits = parse_log(lines).where("valid").join(pages, "request", "left")
-    distinct_hits = hits.select(
-        "line_id",
-        "remote_addr",
-        "request",
-        F.coalesce("listed", F.lit(False)).alias("listed"),
-        "time_local",
-        F.col("http_user_agent").alias("agent"),
-        "http_referer",
-    ).distinct()
+    distinct_hits = one_per_line_id(
+        hits.select(
+            "line_id",
+            "remote_addr",
+            "request",
+            F.coalesce("listed", F.lit(False)).alias("listed"),
+            "time_local",
+            F.col("http_user_agent").alias("agent"),
+            "http_referer",
+        )
+    )
     keyed = derive(distinct_hits, {"hour": log_hour("time_local"), "domain": referrer_domain("http_referer")})
     return keyed.select("line_id", "remote_addr", "request", "listed", "hour", "agent", "domain")
 
