@@ -39,7 +39,10 @@ def pack_person(people: DataFrame) -> DataFrame:
     """``person_id, attrs, lname_value, missing_value``."""
     attrs = pack_map({"fname": "fname", "lname": "lname", "city": "city"})
     return people.select("person_id", attrs.alias("attrs")).select(
-        "person_id", "attrs", lookup("attrs", "lname").alias("lname_value"), lookup("attrs", "nickname").alias("missing_value")
+        "person_id",
+        "attrs",
+        lookup("attrs", "lname").alias("lname_value"),
+        lookup("attrs", "nickname").alias("missing_value"),
     )
 
 

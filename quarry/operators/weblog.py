@@ -153,7 +153,8 @@ def daily_unique_ips(lines: DataFrame, allowlist: DataFrame) -> DataFrame:
     """``day, request, unique_ips, hits``: distinct client addresses and
     valid hits per logged day and allow-listed page.  Hits whose time does
     not parse are left out; copies of a line count once."""
-    hits = derive(valid_hits(lines, ["remote_addr", "request", "time_local"], allowlist), {"day": log_day("time_local")})
+    listed = valid_hits(lines, ["remote_addr", "request", "time_local"], allowlist)
+    hits = derive(listed, {"day": log_day("time_local")})
     return (
         hits.where(F.col("day").isNotNull())
         .groupBy("day", "request")

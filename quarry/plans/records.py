@@ -77,7 +77,8 @@ def sink_partitioned(spark: SparkSession, tables_dir: str, out_dir: str | None =
     id, then read back with the bucket taken from the output folder."""
     out = output_dir(spark, "sink_partitioned", out_dir)
     rects = R.rectangles_with_area(read_table(spark, tables_dir, "rectangles"))
-    write_partitioned_sorted(rects.select("rect_id", "length", "width", "area", "bucket"), "bucket", ["area", "rect_id"], f"{out}/buckets")
+    rows = rects.select("rect_id", "length", "width", "area", "bucket")
+    write_partitioned_sorted(rows, "bucket", ["area", "rect_id"], f"{out}/buckets")
     back = spark.read.parquet(f"{out}/buckets")
     return back.select("rect_id", "length", "width", "area", F.col("bucket").cast("int"))
 

@@ -3,7 +3,8 @@
 Writing runs in the tasks: each partition encodes its rows as one
 uncompressed SequenceFile (version 6) with a sync marker every ~100 KB, so the
 files stay splittable, and writes it through Arrow's file-system layer (local,
-HDFS or object stores).  Files under ``_temporary`` are hidden from readers.  Reading uses Hadoop's own SequenceFile reader.
+HDFS or object stores).  Files under ``_temporary`` are hidden from readers.
+Reading uses Hadoop's own SequenceFile reader.
 """
 
 from __future__ import annotations
