@@ -49,10 +49,13 @@ def spam_model_store(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return load_model(spark, f"{out}/model")
 
 
-def token_model_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every token of every message with its model weights."""
+def token_model_lookup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every token of every message with its model weights (the model is
+    stored first, so training runs once)."""
+    out = output_dir(spark, "token_model_lookup", out_dir)
     messages = _messages(spark, tables_dir)
-    return S.token_lookup(messages, S.train(S.labelled(messages)))
+    save_model(S.train(S.labelled(messages)), f"{out}/model")
+    return S.token_lookup(messages, load_model(spark, f"{out}/model"))
 
 
 def spam_classify(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,13 +67,15 @@ def spam_classify(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return materialize(verdicts, f"{out}/verdicts")
 
 
-def spam_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Confusion table on held-out messages (``msg_id % 10 = 0``)."""
+def spam_evaluate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Confusion table on held-out messages (``msg_id % 10 = 0``), with the
+    model trained on the other labelled messages."""
+    out = output_dir(spark, "spam_evaluate", out_dir)
     training = S.labelled(_messages(spark, tables_dir))
     held_out = F.col("msg_id") % 10 == 0
-    model = S.train(training.where(~held_out))
+    save_model(S.train(training.where(~held_out)), f"{out}/model")
     test = training.where(held_out)
-    return S.confusion(S.classify(test, model), test)
+    return S.confusion(S.classify(test, load_model(spark, f"{out}/model")), test)
 
 
 _SPLIT = "CASE WHEN length(text) > 0 AND rtrim(text, ' ') = '' THEN []::VARCHAR[] ELSE string_split(rtrim(text, ' '), ' ') END"
