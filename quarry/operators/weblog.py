@@ -224,18 +224,30 @@ def report_hits(lines: DataFrame, allowlist: DataFrame) -> DataFrame:
     return keyed.select("line_id", "remote_addr", "request", "listed", "hour", "agent", "domain")
 
 
-def report_from_hits(hits: DataFrame) -> dict[str, DataFrame]:
-    """The five KPIs as ``name, value`` frames from ``report_hits`` rows."""
-    listed = hits.where("listed")
-    one = F.count(F.lit(1))
-    return {
-        "page_views": listed.groupBy(F.col("request").alias("name")).agg(one.alias("value")),
-        "unique_ips": listed.groupBy(F.col("request").alias("name")).agg(
-            F.count_distinct("remote_addr").alias("value")
-        ),
-        "hourly_views": hits.where(F.col("hour").isNotNull())
-        .groupBy(F.col("hour").alias("name"))
-        .agg(one.alias("value")),
-        "browsers": hits.groupBy(F.col("agent").alias("name")).agg(one.alias("value")),
-        "referrer_domains": hits.groupBy(F.col("domain").alias("name")).agg(one.alias("value")),
-    }
+def report_from_hits(hits: DataFrame) -> DataFrame:
+    """The five KPIs in long form ``kpi, name, value`` from ``report_hits``.
+
+    The four counting KPIs come from one aggregation: each hit is expanded
+    into one ``(kpi, name)`` entry per KPI it belongs to and counted
+    (partially per task).  Distinct addresses per listed page are counted
+    separately; both read the same de-duplicated hits.
+    """
+
+    def entry(kpi: str, name: Column) -> Column:
+        return F.struct(F.lit(kpi).alias("kpi"), name.alias("name"))
+
+    entries = F.array(
+        F.when(F.col("listed"), entry("page_views", F.col("request"))),
+        F.when(F.col("hour").isNotNull(), entry("hourly_views", F.col("hour"))),
+        entry("browsers", F.col("agent")),
+        entry("referrer_domains", F.col("domain")),
+    )
+    expanded = hits.select(F.explode(entries).alias("e")).where(F.col("e").isNotNull())
+    counted = expanded.groupBy("e.kpi", "e.name").agg(F.count(F.lit(1)).alias("value"))
+    uniques = (
+        hits.where("listed")
+        .groupBy(F.col("request").alias("name"))
+        .agg(F.count_distinct("remote_addr").alias("value"))
+        .select(F.lit("unique_ips").alias("kpi"), "name", "value")
+    )
+    return counted.unionByName(uniques)

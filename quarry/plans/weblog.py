@@ -8,14 +8,12 @@ render the text output from that copy, so the log is read and parsed once.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import weblog as W
 from quarry.plans._io import output_dir
-from quarry.sources.sinks import materialize, write_kv_text
+from quarry.sources.sinks import kv_line, materialize, write_kv_text
 from quarry.tables import read_table
 
 
@@ -129,17 +127,17 @@ KPI_NAMES = ["page_views", "unique_ips", "hourly_views", "browsers", "referrer_d
 def weblog_kpi_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """All five KPIs from one parse of the log, each written to its folder.
 
-    The parsed, de-duplicated valid hits are written once; the five
-    aggregations read that copy.  Returns the KPIs in long form
-    ``kpi, name, value``.
+    The de-duplicated valid hits, with every KPI key, are written once, so
+    the raw log is read and parsed a single time; the KPIs are computed from
+    that copy into one small long-form table ``kpi, name, value``, and one
+    partitioned write produces a ``kpi=<name>`` folder of ``name<TAB>value``
+    lines per KPI.
     """
     out = output_dir(spark, "weblog_kpi_report", out_dir)
     hits = materialize(W.report_hits(_lines(spark, tables_dir), _allowlist(spark, tables_dir)), f"{out}/hits")
-    parts = []
-    for kpi, frame in W.report_from_hits(hits).items():
-        write_kv_text(frame, "name", "value", f"{out}/{kpi}")
-        parts.append(frame.select(F.lit(kpi).alias("kpi"), "name", "value"))
-    return reduce(DataFrame.unionByName, parts)
+    report = materialize(W.report_from_hits(hits), f"{out}/report")
+    report.select(kv_line("name", "value"), "kpi").write.mode("errorifexists").partitionBy("kpi").text(f"{out}/kpis")
+    return report
 
 
 # Reference SQL (DuckDB) for the parsed log: tokens cut at single spaces with
