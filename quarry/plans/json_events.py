@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans._io import output_dir
 from quarry.plans.people import run_sql_over
-from quarry.sources.json_events import parse_events
+from quarry.sources.json_events import EVENT_COLUMNS, parse_events
 from quarry.sources.sinks import materialize
 from quarry.tables import read_table
 
@@ -24,18 +24,15 @@ def scan_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     """Parse each distinct event line; corrupt lines go with their raw text
     to a side output.  Returns the parsed events with the corrupt flag."""
     out = output_dir(spark, "scan_json", out_dir)
-    lines = _distinct_lines(spark, tables_dir)
-    events = parse_events(lines.select("line_id", "line"))
+    parsed = parse_events(_distinct_lines(spark, tables_dir), keep=["line"])
     table = materialize(
-        lines.select("line_id", "line").join(events, "line_id").select(
-            *events.columns, F.when(F.col("corrupt"), F.col("line")).alias("raw_line")
-        ),
-        f"{out}/parsed_staging",
+        parsed.select(*EVENT_COLUMNS, F.when(F.col("corrupt"), F.col("line")).alias("raw_line")),
+        f"{out}/parsed",
     )
     table.where("corrupt").select("line_id", F.col("raw_line").alias("line")).write.mode("errorifexists").parquet(
         f"{out}/corrupt"
     )
-    return table.select(*events.columns)
+    return table.select(*EVENT_COLUMNS)
 
 
 def json_event_lookup(spark: SparkSession, tables_dir: str, cid: int = 48213377059) -> DataFrame:

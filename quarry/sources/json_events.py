@@ -22,15 +22,17 @@ EVENT_SCHEMA = (
 EVENT_COLUMNS = ["line_id", "cid", "ts", "type", "amount", "tags", "city", "corrupt"]
 
 
-def parse_events(lines: DataFrame, line: str = "line") -> DataFrame:
-    """``line_id, cid, ts, type, amount, tags, city, corrupt`` per line.
+def parse_events(lines: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
+    """``line_id, cid, ts, type, amount, tags, city, corrupt`` per line, plus
+    the input columns named in ``keep``.
 
     ``cid`` is a JSON number or a string of digits read as ``bigint``;
     ``ts`` an ISO-8601 UTC time.  A line that is not a JSON object has every
     field NULL and ``corrupt`` true.
     """
+    kept = list(keep or [])
     j = F.from_json(line, EVENT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    parsed = lines.select("line_id", j.alias("j"))
+    parsed = lines.select("line_id", *kept, j.alias("j"))
     corrupt = F.col(f"j.{CORRUPT_COLUMN}").isNotNull()
 
     def ok(c):
@@ -45,4 +47,5 @@ def parse_events(lines: DataFrame, line: str = "line") -> DataFrame:
         ok(F.col("j.tags")).alias("tags"),
         ok(F.col("j.geo.city")).alias("city"),
         corrupt.alias("corrupt"),
+        *kept,
     )
