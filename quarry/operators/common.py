@@ -106,7 +106,8 @@ def spread_small(df: DataFrame) -> DataFrame:
     Used on the side of a join whose rows multiply: if the other side is
     broadcast, the output is produced where this side's partitions are, so
     a two-file table would otherwise make a two-task join.  A table with
-    enough partitions is left as it is.
+    enough partitions is left as it is.  Meant for stored tables: counting
+    the partitions of an unstored adaptive plan runs that plan.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
