@@ -50,3 +50,14 @@ def test_cell_scan_pushes_column_filter(spark):
 
     plan = _plan(cells.scan_cells(spark, os.path.join(data_root(), "sf0.001")))
     assert "PushedFilters" in plan and "EqualTo(qualifier,name)" in plan
+
+
+def test_per_group_top_k_limits_before_the_shuffle(spark):
+    plan = _plan(weblog.weblog_top_pages_per_hour(spark, os.path.join(data_root(), "sf0.001")))
+    assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_log_is_split_once_per_line(spark):
+    plan = _plan(weblog.filter_valid_requests(spark, os.path.join(data_root(), "sf0.001")))
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("split(rtrim(line") == 1
