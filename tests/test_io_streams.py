@@ -206,3 +206,22 @@ def test_feedback_retraining_counts_each_feedback_once(spark, scratch):
     )
     want = {r.word: (r.ham_count, r.spam_count) for r in S.train(S.labelled(everything)).collect()}
     assert got == want == {"hello": (2, 0), "now": (1, 2), "Free": (0, 3)}
+
+
+def test_teenagers_from_name_age_file(spark, scratch):
+    from quarry.plans.people import teenagers_from_file
+
+    # The sample people plus odd lines: a name with a comma, padded and
+    # signed ages, a missing age and an age beyond 32 bits.
+    lines = ["tom,11", "john,22", "lisa,33", "jack,44", "a,b,16", "pad, 17 ", "plus,+18", "none,", "big,2147483648", " sp ,15"]
+    _write(f"{scratch}/people.txt", ("\n".join(lines) + "\n").encode())
+    got = sorted(r.name for r in teenagers_from_file(spark, f"{scratch}/people.txt").collect())
+    assert got == [" sp ", "pad", "plus", "tom"]
+
+
+def test_greeting_function(spark):
+    from quarry.operators.records_sql import register_greeting
+
+    name = register_greeting(spark)
+    rows = spark.sql(f"SELECT {name}('tom') AS a, {name}(CAST(NULL AS STRING)) AS b, {name}(' x,y ') AS c").first()
+    assert (rows.a, rows.b, rows.c) == ("Hello tom", "Hello null", "Hello  x,y ")
