@@ -28,20 +28,25 @@ def number_globally(
     """
     spark = df.sparkSession
     df.orderBy(*order).write.mode("errorifexists").parquet(staging_path)
+    # A file is named part-<task>-<uuid>-c<seq>: the task number orders the
+    # ranges, and the sequence orders the files of one task when a file-size
+    # limit makes a task write several.
+    name = F.col("_metadata.file_name")
     staged = spark.read.parquet(staging_path).select(
         "*",
-        F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("long").alias("_file_no"),
+        F.regexp_extract(name, r"^part-(\d+)", 1).cast("long").alias("_part"),
+        F.regexp_extract(name, r"-c(\d+)", 1).try_cast("long").alias("_seq"),
         F.col("_metadata.row_index").alias("_row_index"),
     )
-    counts = staged.groupBy("_file_no").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = staged.groupBy("_part", "_seq").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per written file: the running sum is over a table whose size is
-    # bounded by the number of sort partitions, never by the data.
-    w = Window.orderBy("_file_no").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_file_no", F.coalesce(F.sum("_rows").over(w), F.lit(0)).alias("_offset"))
-    numbered = staged.join(broadcast_if_small(offsets), "_file_no")
+    # bounded by the number of files, never by the data.
+    w = Window.orderBy("_part", "_seq").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", "_seq", F.coalesce(F.sum("_rows").over(w), F.lit(0)).alias("_offset"))
+    numbered = staged.join(broadcast_if_small(offsets), ["_part", "_seq"])
     return numbered.withColumn(
         position_col, (F.col("_offset") + F.col("_row_index") + 1).cast("long")
-    ).drop("_file_no", "_row_index", "_offset")
+    ).drop("_part", "_seq", "_row_index", "_offset")
 
 
 def quantiles(df: DataFrame, column: str, probabilities: list[float], accuracy: int = 10_000) -> DataFrame:

@@ -84,3 +84,15 @@ def test_rectangles_one_per_area(spark):
     assert (1, 12, 2, 6) in got and (1, 12, 3, 4) not in got
     assert (0, 4, 2, 2) in got and (1, 4, 1, 4) in got
     assert (1, 0, 0, 5) in got and len(got) == 10
+
+
+def test_global_numbering_with_several_files_per_task(spark, scratch):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "7")
+    try:
+        df = spark.range(0, 300).select((F.col("id") % 17).cast("int").alias("value"), "id").repartition(3)
+        numbered = number_globally(df, [F.asc("value"), F.asc("id")], f"{scratch}/sorted")
+        rows = numbered.orderBy("position").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert [r.position for r in rows] == list(range(1, 301))
+    assert [r.value for r in rows] == sorted(r.value for r in rows)
