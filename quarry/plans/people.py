@@ -135,7 +135,13 @@ FROM people WHERE city = 'Kelden'
 """
 
 
-SAVE_STEPS = [("create", "A", "errorifexists"), ("create_again", "A", "errorifexists"), ("replace", "B", "overwrite"), ("append", "A", "append")]
+# The save-mode steps in order: (step, data set, save mode).
+SAVE_STEPS = [
+    ("create", "A", "errorifexists"),
+    ("create_again", "A", "errorifexists"),
+    ("replace", "B", "overwrite"),
+    ("append", "A", "append"),
+]
 
 
 def sink_save_modes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

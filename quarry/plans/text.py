@@ -53,7 +53,7 @@ def words_by_frequency(spark: SparkSession, tables_dir: str, out_dir: str | None
     numbered = number_globally(counts, [F.desc("n"), F.asc("word")], f"{out}/sorted")
     table = materialize(numbered.select("position", "n", "word"), f"{out}/table")
     table.orderBy("position").select(F.concat_ws("\t", F.col("n").cast("string"), "word").alias("value")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).text(f"{out}/text")
     return table
 

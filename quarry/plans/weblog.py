@@ -44,7 +44,7 @@ def weblog_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     # once.
     table = materialize(parsed, f"{out}/parsed")
     table.where(~F.col("valid")).select("line_id", F.col("raw_line").alias("line")).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(f"{out}/quarantine")
     return table.select(*W.RECORD_COLUMNS, "valid")
 
