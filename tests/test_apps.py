@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
 
 from quarry.operators import cells as C
 from quarry.operators import recommend as R
@@ -213,3 +214,15 @@ def test_large_model_path_matches_broadcast(spark, monkeypatch):
     monkeypatch.setattr(common, "HOT_KEY_ROWS", 1)
     large = sorted(tuple(r) for r in S.classify(msgs, model).collect())
     assert small == large
+
+
+def test_salted_join_spreads_a_hot_key_over_tasks(spark):
+    from quarry.operators.common import salted_join
+
+    # One key holds most of the left rows.
+    left = spark.range(0, 4000).select(F.when(F.col("id") < 3000, 0).otherwise(F.col("id")).alias("k"), "id")
+    right = spark.createDataFrame([(0, "a"), (0, "b"), (5, "c")], "k long, w string")
+    joined = salted_join(left, right, ["k"], hot_rows=300)
+    tasks = joined.where("k = 0").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert joined.where("k = 0").count() == 6000
+    assert tasks > 1
