@@ -18,6 +18,7 @@ def run_page_views_stream(
     checkpoint: str,
     changelog: str,
     dedup_window: str = "1 day",
+    state_partitions: int | None = None,
 ) -> None:
     """Running valid hits per allow-listed page over arriving log files.
 
@@ -36,7 +37,8 @@ def run_page_views_stream(
     )
     deduped = hits.withWatermark("ingested_at", dedup_window).dropDuplicatesWithinWatermark(["line_id"])
     totals = deduped.groupBy("request").agg(F.count(F.lit(1)).alias("views"))
-    run_available(totals.writeStream.outputMode("update").foreachBatch(batch_writer(changelog)), checkpoint)
+    writer = totals.writeStream.outputMode("update").foreachBatch(batch_writer(changelog))
+    run_available(writer, checkpoint, spark, state_partitions)
 
 
 def read_page_views(spark: SparkSession, changelog: str) -> DataFrame:
