@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,12 +60,12 @@ def whole_text(docs: DataFrame, column: str = "text") -> DataFrame:
 
 def sliced(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds at most ``limit`` bytes of
-    ``column`` (a single longer value stands alone)."""
+    ``column``, of text, bytes or 64-bit lists (a longer value stands alone)."""
     for batch in batches:
-        at = batch.schema.get_field_index(column)
+        values = batch.column(batch.schema.get_field_index(column))
+        sizes = pc.multiply(pc.list_value_length(values), 8) if pa.types.is_list(values.type) else pc.binary_length(values)
         start, held = 0, 0
-        for row, value in enumerate(batch.column(at)):
-            size = value.as_buffer().size if value.is_valid else 0
+        for row, size in enumerate(pc.fill_null(sizes, 0).to_pylist()):
             if held and held + size > limit:
                 yield batch.slice(start, row - start)
                 start, held = row, 0
