@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm import hashing
-from quarry.llm.common import Workspace, sliced, whole_text
+from quarry.llm.common import Workspace, sliced
 
 # Two 64-bit hashes name a text; with its document id they name a row.
 TEXT = ["text_a", "text_b"]
@@ -28,9 +28,12 @@ def byte_values(text: bytes) -> np.ndarray:
     return hashing.BYTE_VALUES[np.frombuffer(text, np.uint8)]
 
 
-def keyed_text(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the text's bytes (null becomes empty) and its name."""
-    return whole_text(docs).select("doc_id", "text", F.xxhash64("text").alias("text_a"), F.xxhash64(F.lit(1), "text").alias("text_b"))
+def keyed_text(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the text's bytes (null becomes empty), its name, and the
+    columns of ``carry`` in a struct ``row``."""
+    row = [F.struct(*carry).alias("row")] if carry else []
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), *row)
+    return texts.withColumns({"text_a": F.xxhash64("text"), "text_b": F.xxhash64(F.lit(1), "text")})
 
 
 def list_column(rows: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
@@ -64,7 +67,7 @@ def whole_copies(marked: DataFrame) -> DataFrame:
     return marked.groupBy(*TEXT).agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("rows"))
 
 
-def shared_anchors(marked: DataFrame, texts: DataFrame, common: int) -> DataFrame:
+def shared_anchors(marked: DataFrame, texts: DataFrame, common: int, store: Workspace) -> DataFrame:
     """The anchors of each distinct text that are found in other places too.
 
     Returns ``doc_id, text_a, text_b, shared, common`` for the first document
@@ -73,7 +76,9 @@ def shared_anchors(marked: DataFrame, texts: DataFrame, common: int) -> DataFram
     """
     places = marked.select(*ROW, F.explode("anchors").alias("anchor"))
     counts = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    found = places.join(counts.select("anchor", (F.col("n") > common).alias("often")).hint("shuffle_hash"), "anchor")
+    # A stored side lets Spark split the partition of a frequent anchor.
+    counts = store.store(counts.select("anchor", (F.col("n") > common).alias("often")), "counts")
+    found = places.join(counts.hint("shuffle_hash"), "anchor")
     lists = found.groupBy(*ROW).agg(
         F.collect_set("anchor").alias("shared"), F.collect_set(F.when(F.col("often"), F.col("anchor"))).alias("common")
     )
@@ -86,7 +91,7 @@ def prepare(docs: DataFrame, store: Workspace, values: Callable[[bytes], np.ndar
     document of each, with ``shared`` and ``common`` anchors)."""
     marked = store.store(mark_anchors(keyed_text(docs), values, width, gram, twice), "anchors")
     texts = store.store(whole_copies(marked), "texts")
-    shared = store.store(shared_anchors(marked, texts, common), "shared")
+    shared = store.store(shared_anchors(marked, texts, common, store), "shared")
     rows = store.store(marked.select(*ROW), "rows")
     store.discard("anchors")
     return rows, texts, keyed_text(docs).join(shared.hint("shuffle_hash"), ROW)

@@ -82,6 +82,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WIDTH, gram: int = GR
         F.coalesce("times", F.lit(1)).alias("times"), F.explode(F.arrays_zip("keys", "marks")).alias("w")
     )
     repeated = weighted.groupBy("w.keys", "w.marks").agg(F.sum("times").alias("n")).where("n > 1").drop("n")
+    repeated = store.store(repeated, "repeated")
     starts = windows.join(repeated.hint("shuffle_hash"), ["keys", "marks"]).groupBy(*ROW).agg(F.collect_set("starts").alias("starts"))
     copies = rows.join(several, TEXT).select(*ROW, F.lit(True).alias("copied")).distinct()
     verdicts = store.store(copies.join(starts, ROW, "full"), "verdicts")
