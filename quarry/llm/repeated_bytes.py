@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.llm import hashing
 from quarry.llm.common import Workspace, read_table, sliced
@@ -142,17 +143,21 @@ def _cut(width: int):
                 kept.append(data[~gone].tobytes())
             columns = [batch.column("doc_id"), pa.array([len(t.as_py()) for t in batch.column("text")], pa.int64())]
             columns += [pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+            carried = ["row"] if "row" in batch.schema.names else []
+            yield pa.RecordBatch.from_arrays([*columns, *map(batch.column, carried)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", *carried])
 
     return run
 
 
-def remove_earlier_strings(docs: DataFrame, width: int = WIDTH, gram: int = GRAM, common: int = COMMON) -> DataFrame:
+def remove_earlier_strings(
+    docs: DataFrame, width: int = WIDTH, gram: int = GRAM, common: int = COMMON, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Remove every byte in a ``width``-byte string that also starts in a
     document with a smaller id.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept``, one row per input
-    row; ``kept`` holds the bytes that are left.  The first document that holds
+    row; ``kept`` holds the bytes that are left, and with ``carry`` a struct
+    ``row`` holds those columns of the input.  The first document that holds
     a string keeps it.  Null, empty and short texts lose nothing; rows with
     equal ids never take from each other.
     """
@@ -166,12 +171,13 @@ def remove_earlier_strings(docs: DataFrame, width: int = WIDTH, gram: int = GRAM
     by_anchor = distinct.where("NOT often").select(*SEGMENT, "content", "first_id").repartition("anchor").sortWithinPartitions("anchor")
     runs = by_anchor.mapInArrow(_sorted_shards(width), "anchor long, segment long, froms array<int>, tos array<int>")
     windows = distinct.where("often").mapInArrow(_common_windows(width), "anchor long, segment long, first_id long, at int, key long")
-    earliest = windows.groupBy("anchor", "key").agg(F.min("first_id").alias("owner"))
+    earliest = store.store(windows.groupBy("anchor", "key").agg(F.min("first_id").alias("owner")), "earliest")
     singles = windows.join(earliest, ["anchor", "key"]).where("owner < first_id").groupBy(*SEGMENT).agg(F.collect_list("at").alias("froms"))
     found = store.store(runs.unionByName(singles.withColumn("tos", F.col("froms"))), "found")
 
     # Later documents lose a known segment whole, the first one what was found.
     owned = distinct.select(*SEGMENT, "first_id", (F.octet_length("content") - width).alias("last")).join(found, SEGMENT, "left")
+    owned = store.store(owned, "owned")
     held = places.select(*ROW, *SEGMENT, "start").join(owned.hint("shuffle_hash"), SEGMENT)
     later = F.col("doc_id") > F.col("first_id")
     lost = held.where(later | F.col("froms").isNotNull()).select(
@@ -185,9 +191,11 @@ def remove_earlier_strings(docs: DataFrame, width: int = WIDTH, gram: int = GRAM
     verdicts = store.store(copies.join(spans, ROW, "full"), "verdicts")
     for name in ("segments", "distinct", "found"):
         store.discard(name)
-    judged = keyed_text(docs).join(verdicts.hint("shuffle_hash"), ROW, "left")
-    columns = judged.select("doc_id", "text", F.coalesce("copied", F.lit(False)).alias("copied"), "froms", "tos")
-    return columns.mapInArrow(_cut(width), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    judged = keyed_text(docs, carry).join(verdicts.hint("shuffle_hash"), ROW, "left")
+    carried = ["row"] if carry else []
+    columns = judged.select("doc_id", "text", F.coalesce("copied", F.lit(False)).alias("copied"), "froms", "tos", *carried)
+    kind = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return columns.mapInArrow(_cut(width), StructType([*kind, *(columns.schema[c] for c in carried)]))
 
 
 def documents_without_earlier_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
