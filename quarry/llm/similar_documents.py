@@ -1,8 +1,8 @@
 """Documents whose sets of word n-grams overlap almost fully.
 
-Candidates come from tiles, one for each band of set sizes.  In a tile the
-hash space is cut into one part more than two similar sets of that size can
-differ in, so they agree on a whole part; each part's content is a key.  Pairs
+Candidates come from tiles, one for each band of sizes of a pair's smaller set.
+In a tile the hash space is cut into more parts than two similar sets of that
+size can differ in, so they agree on a whole part; each part's content is a key.  Pairs
 that share a key are compared by hashed bitmaps, whose differing bits bound the
 overlap from above, and then by intersecting the sorted sets.
 
@@ -13,7 +13,9 @@ bounded size, only if its documents are still in separate components.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +58,18 @@ def _similar(common: int, a: int, b: int, percent: int) -> bool:
     return 100 * common >= percent * (a + b - common)
 
 
+@lru_cache(maxsize=None)
+def _parts(tile: int, percent: int) -> tuple[int, int]:
+    """Most places in which similar sets differ if the smaller belongs to the
+    tile's band, and a number of parts so much larger that hardly any set has
+    as many empty ones as the surplus."""
+    differences = _BAND_ENDS[tile] * (100 - percent) // percent
+    smallest, parts = _BAND_ENDS[tile - 1] + 1, differences + 2
+    while parts < 2 * differences and parts * math.exp(-smallest / parts) > 0.6 * (parts - differences):
+        parts += 1 + parts // 100
+    return differences, parts
+
+
 def tile_keys(members: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set, at least one of which every similar set has too.
 
@@ -69,13 +83,11 @@ def tile_keys(members: np.ndarray, percent: int) -> np.ndarray:
     size, values = len(members), members.view(np.uint64)
     band = int(np.searchsorted(_BAND_ENDS, size))
     keys = []
-    for tile in (band, band + 1):
-        if tile > band and size * 100 // percent <= _BAND_ENDS[band]:
-            break
-        differences = _BAND_ENDS[tile] * (100 - percent) // percent
+    smallest_partner = -(-size * percent // 100)
+    for tile in range(int(np.searchsorted(_BAND_ENDS, smallest_partner)), band + 1):
+        differences, parts = _parts(tile, percent)
         if not differences:
             continue  # only equal sets are similar, and those are joined before
-        parts = differences + 2 + differences // 16
         for seed in range(SEEDS):
             spread = hashing.mixed(values + np.uint64(seed + 1))
             part = ((spread >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
@@ -222,6 +234,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     several = store.store(places.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "several")
     found = places.join(several.hint("shuffle_hash"), "key").join(first.withColumnRenamed("first_id", "doc_id"), [*SET, "doc_id"])
     shared = store.store(found.select("doc_id", "key").distinct(), "shared")
+    rows = store.store(measured.select("doc_id", "size", *SET), "rows")
+    store.discard("measured")
     crowds = store.store(shared.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "crowds")
     crowded = store.store(shared.join(crowds.hint("shuffle_hash"), "key"), "crowded")
 
@@ -253,9 +267,9 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     whole = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), store, "whole")
 
     named = first.join(whole, F.col("first_id") == F.col("node"), "left").select(*SET, F.coalesce("component", "first_id").alias("component_id"))
-    rows = measured.select("doc_id", "size", *SET).join(store.store(named, "named"), SET, "left")
+    grouped = rows.join(store.store(named, "named"), SET, "left")
     own = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return rows.select("doc_id", F.col("size").alias("n_shingles"), own.alias("component_id"))
+    return grouped.select("doc_id", F.col("size").alias("n_shingles"), own.alias("component_id"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
