@@ -6,15 +6,15 @@ size can differ in, so they agree on a whole part; each part's content is a key.
 that share a key are compared by hashed bitmaps, whose differing bits bound the
 overlap from above, and then by intersecting the sorted sets.
 
-Large groups are never paired off.  All documents with a key are first compared
-with its most connected document only.  A key is looked at again, in blocks of
+Large groups are never paired off.  Every key is led by its most connected
+document, and a document is first compared with one of its leaders only.  A key is looked at again, in blocks of
 bounded size, only if its documents are still in separate components.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,7 +34,7 @@ PERCENT = 90
 SEEDS = 4
 
 # 64-bit cells of a bitmap signature.
-BITMAP = 16
+BITMAP = 64
 
 # Documents in a block of a tile comparison.
 BLOCK = 128
@@ -140,7 +140,8 @@ def _sets(words: int):
         for batch in sliced(batches, "text"):
             sets = [shingle_set(text.as_py(), words) for text in batch.column("text")]
             bits = [signed(bitmap(s)) for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), list_column(bits, pa.int64()), list_column(sets, pa.int64())], ["doc_id", "bits", "members"])
+            columns = [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), list_column(bits, pa.int64()), list_column(sets, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "bits", "members"])
 
     return run
 
@@ -149,69 +150,100 @@ def _numpy(column: pa.Array) -> list[np.ndarray]:
     return [row.values.to_numpy(zero_copy_only=False) for row in column]
 
 
+def _may_be_similar(percent: int) -> F.Column:
+    """``overlap_bound`` as a column, for a document and its leader."""
+
+    def only(one: str, other: str) -> F.Column:
+        cells = F.zip_with(one, other, lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
+        return F.aggregate(cells, F.lit(0).cast("long"), lambda total, n: total + n)
+
+    bound = F.least(F.col("size") - only("bits", "leader_bits"), F.col("leader_size") - only("leader_bits", "bits"))
+    return 100 * bound >= percent * (F.col("size") + F.col("leader_size") - bound)
+
+
 def _links_to_leader(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "members", 1 << 20):
-            sets, others = _numpy(batch.column("members")), _numpy(batch.column("leader_members"))
-            sizes, other_sizes = np.array([*map(len, sets)]), np.array([*map(len, others)])
-            bits, other_bits = (np.array(_numpy(batch.column(c))).view(np.uint64) for c in ("bits", "leader_bits"))
-            bound = overlap_bound(bits, sizes, other_bits, other_sizes)
-            linked = [
-                _similar(most, len(a), len(b), percent) and _similar(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b), percent)
-                for most, a, b in zip(bound.tolist(), sets, others)
-            ]
+            pairs = zip(_numpy(batch.column("members")), _numpy(batch.column("leader_members")))
+            linked = [_similar(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b), percent) for a, b in pairs]
             out = batch.filter(pa.array(linked, pa.bool_()))
             yield pa.RecordBatch.from_arrays([out.column("doc_id"), out.column("leader")], ["a", "b"])
 
     return run
 
 
-def _compare_blocks(rows: pa.Table, percent: int) -> list[tuple[int, int]]:
-    """Links between the two blocks of a tile (or inside its single block) that
-    join components which were separate so far."""
-    ids, component = rows["doc_id"].to_pylist(), rows["component"].to_numpy().copy()
-    sets = _numpy(rows["members"].combine_chunks())
-    size, block = np.array([*map(len, sets)]), rows["block"].to_numpy()
-    bits = np.array(_numpy(rows["bits"].combine_chunks())).view(np.uint64)
+def _near(rows: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row of a tile the later rows that its bitmap does not rule out:
+    those of the other block, or of the tile's only one."""
+    size, block = rows["size"].to_numpy(), rows["block"].to_numpy()
     crossing = rows["low"][0].as_py() != rows["high"][0].as_py()
-    links = []
-    for i in range(len(ids) - 1):
+    bits = np.array(_numpy(rows["bits"].combine_chunks())).view(np.uint64)
+    for i in range(len(size) - 1):
         later = slice(i + 1, None)
         bound = overlap_bound(bits[i], size[i], bits[later], size[later])
         near = 100 * bound >= percent * (size[i] + size[later] - bound)
         if crossing:
             near &= block[later] != block[i]
-        for j in (np.flatnonzero(near) + i + 1).tolist():
+        yield i, np.flatnonzero(near) + i + 1
+
+
+def _keep_near(rows: pa.Table, percent: int) -> pa.Table:
+    """Rows of a tile with a possible partner in another component."""
+    component, kept = rows["component"].to_numpy(), np.zeros(rows.num_rows, bool)
+    for i, later in _near(rows, percent):
+        later = later[component[later] != component[i]]
+        kept[later] = True
+        kept[i] |= len(later) > 0
+    return rows.filter(pa.array(kept)).drop_columns(["bits", "size"])
+
+
+def _link_near(rows: pa.Table, percent: int) -> pa.Table:
+    """Links of a tile that join components which were separate so far."""
+    ids, component = rows["doc_id"].to_pylist(), rows["component"].to_numpy().copy()
+    sets, links = _numpy(rows["members"].combine_chunks()), []
+    for i, later in _near(rows, percent):
+        for j in later.tolist():
             if component[i] != component[j] and _similar(len(np.intersect1d(sets[i], sets[j], assume_unique=True)), len(sets[i]), len(sets[j]), percent):
                 links.append((ids[i], ids[j]))
                 component[component == component[j]] = component[i]
-    return links
+    return pa.table([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
 
+TILE = ["key", "low", "high"]
 
-def _links_in_tiles(percent: int):
-    """Rows come sorted by tile; a tile has two blocks at most."""
+
+def _by_tile(compare: Callable[[pa.Table, int], pa.Table], size_column: str, percent: int):
+    """Apply ``compare`` to every tile; rows come sorted by tile, and a tile has
+    two blocks at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
-        for batch in sliced(batches, "members", 1 << 20):
+        for batch in sliced(batches, size_column, 1 << 20):
             rows = pa.Table.from_batches([batch])
-            tile = rows.select(["key", "low", "high"]).to_pandas().to_numpy()
+            tile = np.stack([batch.column(c).to_numpy() for c in TILE], axis=1)
             cuts = [0, *(np.flatnonzero((tile[1:] != tile[:-1]).any(axis=1)) + 1).tolist(), len(tile)]
             for begin, end in zip(cuts, cuts[1:]):
                 part = rows.slice(begin, end - begin)
-                if held and any(held[0][c][0] != part[c][0] for c in ("key", "low", "high")):
-                    yield _link_batch(_compare_blocks(pa.concat_tables(held), percent))
+                if held and any(held[0][c][0] != part[c][0] for c in TILE):
+                    yield from compare(pa.concat_tables(held), percent).to_batches()
                     held = []
                 held.append(part)
         if held:
-            yield _link_batch(_compare_blocks(pa.concat_tables(held), percent))
+            yield from compare(pa.concat_tables(held), percent).to_batches()
 
     return run
 
 
-def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
-    a, b = zip(*links) if links else ((), ())
-    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+def _sorted_by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*TILE).sortWithinPartitions(*TILE)
+
+
+def _distinct_tiles(tiles: DataFrame) -> DataFrame:
+    """One tile of those that would compare the same documents."""
+    who = F.xxhash64("doc_id", F.col("block") == F.col("low"))
+    content = [F.bit_xor(who).alias("x"), F.sum(who.cast("decimal(20,0)")).alias("s"), F.count(F.lit(1)).alias("c")]
+    one = tiles.groupBy(*TILE).agg(*content).groupBy("x", "s", "c").agg(F.min(F.struct(*TILE)).alias("tile"))
+    return tiles.join(one.select("tile.*"), TILE)
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -243,10 +275,17 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     company = store.store(crowded.groupBy("doc_id").agg(F.sum("n").alias("company")), "company")
     leaders = store.store(crowded.join(company, "doc_id").groupBy("key").agg(F.max_by("doc_id", "company").alias("leader")), "leaders")
     texts = whole_text(docs).join(company.select("doc_id").hint("shuffle_hash"), "doc_id")
-    sets = store.store(texts.mapInArrow(_sets(words), "doc_id long, bits array<long>, members array<long>"), "sets")
-    pairs = store.store(crowded.join(leaders, "key").where("doc_id <> leader").select("doc_id", "leader").distinct(), "pairs")
-    of_leader = sets.select(*(F.col(c).alias(n) for c, n in (("doc_id", "leader"), ("bits", "leader_bits"), ("members", "leader_members"))))
-    links = store.store(pairs.join(sets, "doc_id").join(of_leader, "leader").mapInArrow(_links_to_leader(percent), "a long, b long"), "links")
+    sets = store.store(texts.mapInArrow(_sets(words), "doc_id long, size long, bits array<long>, members array<long>"), "sets")
+    # Of its keys' leaders, a document is compared with the one it meets most.
+    met = crowded.join(leaders, "key").groupBy("doc_id", "leader").agg(F.count(F.lit(1)).alias("times"))
+    pairs = store.store(met.groupBy("doc_id").agg(F.max_by("leader", "times").alias("leader")).where("doc_id <> leader"), "pairs")
+    # Bitmaps first; only pairs that they do not rule out bring their sets along.
+    bits, members = sets.select("doc_id", "size", "bits"), sets.select("doc_id", "members")
+    of_leader = lambda side: side.toDF("leader", *(f"leader_{c}" for c in side.columns[1:]))
+    near = pairs.join(bits, "doc_id").join(of_leader(bits), "leader").where(_may_be_similar(percent))
+    near = store.store(near.select("doc_id", "leader"), "near")
+    whole_pairs = near.join(members, "doc_id").join(of_leader(members), "leader")
+    links = store.store(whole_pairs.mapInArrow(_links_to_leader(percent), "a long, b long"), "links")
     joined = components(links, store, "joined")
 
     # Keys whose documents are still apart; of keys with the same documents, one.
@@ -261,9 +300,11 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     tiles = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
         "key", "doc_id", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     )
-    order = ["key", "low", "high"]
-    compared = tiles.join(sets, "doc_id").repartition(*order).sortWithinPartitions(*order)
-    more = store.store(compared.mapInArrow(_links_in_tiles(percent), "a long, b long"), "more")
+    kind = "key long, doc_id long, component long, block int, low int, high int"
+    tiles = _sorted_by_tile(tiles.join(bits, "doc_id").select("key", "doc_id", "component", "block", "low", "high", "size", "bits"))
+    tiles = store.store(tiles.mapInArrow(_by_tile(_keep_near, "bits", percent), kind), "tiles")
+    more = _sorted_by_tile(_distinct_tiles(tiles).join(sets, "doc_id")).mapInArrow(_by_tile(_link_near, "members", percent), "a long, b long")
+    more = store.store(more, "more")
     whole = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), store, "whole")
 
     named = first.join(whole, F.col("first_id") == F.col("node"), "left").select(*SET, F.coalesce("component", "first_id").alias("component_id"))
