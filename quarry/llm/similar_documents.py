@@ -14,7 +14,7 @@ bounded size, only if its documents are still in separate components.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -187,63 +187,59 @@ def _near(rows: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
         yield i, np.flatnonzero(near) + i + 1
 
 
-def _keep_near(rows: pa.Table, percent: int) -> pa.Table:
-    """Rows of a tile with a possible partner in another component."""
-    component, kept = rows["component"].to_numpy(), np.zeros(rows.num_rows, bool)
-    for i, later in _near(rows, percent):
-        later = later[component[later] != component[i]]
-        kept[later] = True
-        kept[i] |= len(later) > 0
-    return rows.filter(pa.array(kept)).drop_columns(["bits", "size"])
-
+def _link(rows: pa.Table, percent: int, exact: bool) -> pa.Table:
+    """Links of a tile between documents in separate components.
 
-def _link_near(rows: pa.Table, percent: int) -> pa.Table:
-    """Links of a tile that join components which were separate so far."""
-    ids, component = rows["doc_id"].to_pylist(), rows["component"].to_numpy().copy()
-    sets, links = _numpy(rows["members"].combine_chunks()), []
+    With ``exact`` they are the similar pairs that join components; without,
+    the pairs that the bitmaps allow, as far as they join documents anew.
+    """
+    ids, component = rows["doc_id"].to_pylist(), rows["component"].to_numpy()
+    joined = component.copy() if exact else np.arange(len(ids))
+    sets = _numpy(rows["members"].combine_chunks()) if exact else []
+    links = []
     for i, later in _near(rows, percent):
-        for j in later.tolist():
-            if component[i] != component[j] and _similar(len(np.intersect1d(sets[i], sets[j], assume_unique=True)), len(sets[i]), len(sets[j]), percent):
+        for j in later[(component[later] != component[i]) & (joined[later] != joined[i])].tolist():
+            if joined[i] != joined[j] and (
+                not exact or _similar(len(np.intersect1d(sets[i], sets[j], assume_unique=True)), len(sets[i]), len(sets[j]), percent)
+            ):
                 links.append((ids[i], ids[j]))
-                component[component == component[j]] = component[i]
+                joined[joined == joined[j]] = joined[i]
     return pa.table([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 TILE = ["key", "low", "high"]
 
 
-def _by_tile(compare: Callable[[pa.Table, int], pa.Table], size_column: str, percent: int):
-    """Apply ``compare`` to every tile; rows come sorted by tile, and a tile has
-    two blocks at most."""
+def _links_by_tile(percent: int, exact: bool):
+    """Rows come sorted by tile, and a tile has two blocks at most."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
-        for batch in sliced(batches, size_column, 1 << 20):
+        for batch in sliced(batches, "members" if exact else "bits", 1 << 20):
             rows = pa.Table.from_batches([batch])
             tile = np.stack([batch.column(c).to_numpy() for c in TILE], axis=1)
             cuts = [0, *(np.flatnonzero((tile[1:] != tile[:-1]).any(axis=1)) + 1).tolist(), len(tile)]
             for begin, end in zip(cuts, cuts[1:]):
                 part = rows.slice(begin, end - begin)
                 if held and any(held[0][c][0] != part[c][0] for c in TILE):
-                    yield from compare(pa.concat_tables(held), percent).to_batches()
+                    yield from _link(pa.concat_tables(held), percent, exact).to_batches()
                     held = []
                 held.append(part)
         if held:
-            yield from compare(pa.concat_tables(held), percent).to_batches()
+            yield from _link(pa.concat_tables(held), percent, exact).to_batches()
 
     return run
 
 
-def _sorted_by_tile(rows: DataFrame) -> DataFrame:
-    return rows.repartition(*TILE).sortWithinPartitions(*TILE)
-
-
-def _distinct_tiles(tiles: DataFrame) -> DataFrame:
-    """One tile of those that would compare the same documents."""
-    who = F.xxhash64("doc_id", F.col("block") == F.col("low"))
-    content = [F.bit_xor(who).alias("x"), F.sum(who.cast("decimal(20,0)")).alias("s"), F.count(F.lit(1)).alias("c")]
-    one = tiles.groupBy(*TILE).agg(*content).groupBy("x", "s", "c").agg(F.min(F.struct(*TILE)).alias("tile"))
-    return tiles.join(one.select("tile.*"), TILE)
+def _link_groups(groups: DataFrame, content: DataFrame, percent: int, exact: bool) -> DataFrame:
+    """Compare the documents of every group (``key, doc_id, component``, and
+    the group's size ``n``) in tiles of two blocks."""
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    dealt = groups.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    tiles = dealt.select("key", "doc_id", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    rows = tiles.join(content, "doc_id").repartition(*TILE).sortWithinPartitions(*TILE)
+    return rows.mapInArrow(_links_by_tile(percent, exact), "a long, b long")
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -295,16 +291,14 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         F.min("component").alias("x"), F.max("component").alias("y"), F.bit_xor(F.xxhash64("doc_id")).alias("who"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("sum")
     )
     apart = store.store(apart.where("x <> y").groupBy("who", "sum", "n").agg(F.min("key").alias("key")).select("key"), "apart")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    tiles = labelled.join(apart, "key").withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
-    tiles = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
-        "key", "doc_id", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    )
-    kind = "key long, doc_id long, component long, block int, low int, high int"
-    tiles = _sorted_by_tile(tiles.join(bits, "doc_id").select("key", "doc_id", "component", "block", "low", "high", "size", "bits"))
-    tiles = store.store(tiles.mapInArrow(_by_tile(_keep_near, "bits", percent), kind), "tiles")
-    more = _sorted_by_tile(_distinct_tiles(tiles).join(sets, "doc_id")).mapInArrow(_by_tile(_link_near, "members", percent), "a long, b long")
-    more = store.store(more, "more")
+    # Bitmaps leave few documents that may be linked.  Those that hang together
+    # are compared exactly, once, however many keys they share.
+    maybe = store.store(_link_groups(labelled.join(apart, "key"), bits, percent, exact=False), "maybe")
+    group = components(maybe, store, "group")
+    group = group.unionByName(group.select(F.col("component").alias("node"), "component").distinct()).toDF("doc_id", "key")
+    group = group.join(group.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "key")
+    group = group.join(labelled.select("doc_id", "component").distinct(), "doc_id")
+    more = store.store(_link_groups(group, sets, percent, exact=True), "more")
     whole = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), store, "whole")
 
     named = first.join(whole, F.col("first_id") == F.col("node"), "left").select(*SET, F.coalesce("component", "first_id").alias("component_id"))
