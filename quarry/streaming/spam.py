@@ -41,12 +41,12 @@ def run_feedback_retrain(
     feedback_root: str,
     checkpoint: str,
     work: str,
-    dedup_window: str = "7 days",
+    files_per_batch: int = 1,
 ) -> str:
     """Fold labelled feedback arriving under ``feedback_root`` into the model.
 
-    Each distinct ``fb_id`` counts once: copies are dropped with keyed state
-    bounded by an event-time window on ``submitted_at``.  The base model
+    Each distinct ``fb_id`` counts once, however late it or a copy arrives: the
+    ids seen stay in keyed state (in RocksDB, on disk).  The base model
     (trained on ``training``) is snapshot ``-1``; batch ``n`` stores its word
     counts under ``feedback_counts/batch_id=n`` and the model snapshot
     ``models/batch_id=n`` = the newest snapshot before ``n`` plus those
@@ -68,17 +68,13 @@ def run_feedback_retrain(
         stored = spark.read.parquet(f"{work}/feedback_counts/batch_id={batch_id}")
         save_model(add_counts(previous, stored), f"{models}/batch_id={batch_id}")
 
-    feedback = (
-        table_stream(spark, feedback_root)
-        .withWatermark("submitted_at", dedup_window)
-        .dropDuplicatesWithinWatermark(["fb_id"])
-    )
+    feedback = table_stream(spark, feedback_root, files_per_batch).dropDuplicates(["fb_id"])
     run_available(feedback.writeStream.foreachBatch(per_batch), checkpoint)
     return current_model_path(spark, models)
 
 
 def run_classify_stream(
-    spark: SparkSession, messages_root: str, model_path: str, checkpoint: str, output: str
+    spark: SparkSession, messages_root: str, model_path: str, checkpoint: str, output: str, files_per_batch: int = 1
 ) -> None:
     """Classify unlabelled messages arriving under ``messages_root`` with the
     model stored at ``model_path``; verdicts go to ``batch_id=<n>`` folders."""
@@ -88,7 +84,7 @@ def run_classify_stream(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write(S.classify(batch, model), batch_id)
 
-    unlabelled = table_stream(spark, messages_root).where(F.col("label").isNull()).select("msg_id", "text")
+    unlabelled = table_stream(spark, messages_root, files_per_batch).where(F.col("label").isNull()).select("msg_id", "text")
     run_available(unlabelled.writeStream.foreachBatch(per_batch), checkpoint)
 
 

@@ -17,26 +17,25 @@ def run_page_views_stream(
     allowlist: DataFrame,
     checkpoint: str,
     changelog: str,
-    dedup_window: str = "1 day",
     state_partitions: int | None = None,
+    files_per_batch: int = 1,
 ) -> None:
     """Running valid hits per allow-listed page over arriving log files.
 
-    A re-delivered ``line_id`` counts once, also across batches: copies are
-    dropped with keyed state bounded by an event-time window on
-    ``ingested_at``.  Late log times count like any other.  Each batch
-    writes the totals it changed to the changelog.
+    A re-delivered ``line_id`` counts once, however late the copy arrives: the
+    ids of counted hits stay in keyed state (in RocksDB, on disk).  No row is
+    too late to count.  Each batch writes the totals it changed to the
+    changelog.
     """
     use_rocksdb_state(spark)
-    lines = table_stream(spark, lines_root)
+    lines = table_stream(spark, lines_root, files_per_batch)
     hits = (
-        W.parse_log(lines, keep=["ingested_at"])
+        W.parse_log(lines)
         .where("valid")
         .join(W.allowlist_pages(allowlist), "request", "left_semi")
-        .select("line_id", "request", "ingested_at")
+        .select("line_id", "request")
     )
-    deduped = hits.withWatermark("ingested_at", dedup_window).dropDuplicatesWithinWatermark(["line_id"])
-    totals = deduped.groupBy("request").agg(F.count(F.lit(1)).alias("views"))
+    totals = hits.dropDuplicates(["line_id"]).groupBy("request").agg(F.count(F.lit(1)).alias("views"))
     writer = totals.writeStream.outputMode("update").foreachBatch(batch_writer(changelog))
     run_available(writer, checkpoint, spark, state_partitions)
 
@@ -46,7 +45,7 @@ def read_page_views(spark: SparkSession, changelog: str) -> DataFrame:
 
 
 def run_hourly_late_stream(
-    spark: SparkSession, lines_root: str, checkpoint: str, output: str, lateness: str = "2 hours"
+    spark: SparkSession, lines_root: str, checkpoint: str, output: str, lateness: str = "2 hours", files_per_batch: int = 1
 ) -> None:
     """Valid hits per logged hour; an hour is closed and written once the
     event-time watermark (latest logged time seen minus ``lateness``) passes
@@ -55,7 +54,7 @@ def run_hourly_late_stream(
     behind when stateful steps are chained); hours still open when the input
     ends are not written."""
     use_rocksdb_state(spark)
-    lines = table_stream(spark, lines_root)
+    lines = table_stream(spark, lines_root, files_per_batch)
     timed = (
         W.parse_log(lines)
         .where("valid")
