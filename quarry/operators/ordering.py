@@ -35,7 +35,7 @@ def number_globally(
     staged = spark.read.parquet(staging_path).select(
         "*",
         F.regexp_extract(name, r"^part-(\d+)", 1).cast("long").alias("_part"),
-        F.regexp_extract(name, r"-c(\d+)", 1).try_cast("long").alias("_seq"),
+        F.regexp_extract(name, r"-c(\d+)\.[^-]*$", 1).try_cast("long").alias("_seq"),
         F.col("_metadata.row_index").alias("_row_index"),
     )
     counts = staged.groupBy("_part", "_seq").agg(F.count(F.lit(1)).alias("_rows"))
