@@ -1,8 +1,8 @@
 """JSON-lines click events parsed with a declared schema.
 
-Scalars are read as text and converted afterwards, so a field of an
-unexpected JSON type becomes NULL instead of spoiling the whole record: the
-record is flagged corrupt only when the line is not a JSON object.
+A line is valid when it holds one JSON object and nothing else; only then are
+its fields read.  A field of an unexpected JSON type becomes NULL instead of
+spoiling the whole record.
 """
 
 from __future__ import annotations
@@ -12,13 +12,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import parse_int
 
-CORRUPT_COLUMN = "_corrupt_record"
-
-EVENT_SCHEMA = (
-    "cid STRING, ts STRING, type STRING, amount STRING, tags ARRAY<STRING>, "
-    f"geo STRUCT<city: STRING>, {CORRUPT_COLUMN} STRING"
-)
-
 EVENT_COLUMNS = ["line_id", "cid", "ts", "type", "amount", "tags", "city", "corrupt"]
 
 
@@ -28,24 +21,30 @@ def parse_events(lines: DataFrame, line: str = "line", keep: list[str] | None =
 
     ``cid`` is a JSON number or a string of digits read as ``bigint``;
     ``ts`` an ISO-8601 UTC time.  A line that is not a JSON object has every
-    field NULL and ``corrupt`` true.
+    field NULL and ``corrupt`` true; so has one that repeats a key.
     """
     kept = list(keep or [])
-    j = F.from_json(line, EVENT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    parsed = lines.select("line_id", *kept, j.alias("j"))
-    corrupt = F.col(f"j.{CORRUPT_COLUMN}").isNotNull()
+    # In brackets, text around the object makes the array invalid or longer.
+    array = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit("]")))
+    parsed = lines.select("line_id", *kept, array.alias("j"))
+    is_object = F.schema_of_variant(F.try_variant_get("j", "$[0]", "variant")).startswith("OBJECT")
+    alone = F.try_variant_get("j", "$[1]", "variant").isNull()
+    corrupt = ~F.coalesce(is_object & alone, F.lit(False))
 
     def ok(c):
         return F.when(~corrupt, c)
 
+    def field(path: str, kind: str = "string"):
+        return F.try_variant_get("j", f"$[0].{path}", kind)
+
     return parsed.select(
         "line_id",
-        ok(parse_int("j.cid", "bigint")).alias("cid"),
-        ok(F.try_to_timestamp("j.ts")).alias("ts"),
-        ok(F.col("j.type")).alias("type"),
-        ok(F.col("j.amount").try_cast("double")).alias("amount"),
-        ok(F.col("j.tags")).alias("tags"),
-        ok(F.col("j.geo.city")).alias("city"),
+        ok(parse_int(field("cid"), "bigint")).alias("cid"),
+        ok(F.try_to_timestamp(field("ts"))).alias("ts"),
+        ok(field("type")).alias("type"),
+        ok(field("amount").try_cast("double")).alias("amount"),
+        ok(field("tags", "array<string>")).alias("tags"),
+        ok(field("geo.city")).alias("city"),
         corrupt.alias("corrupt"),
         *kept,
     )
