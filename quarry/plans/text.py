@@ -43,13 +43,12 @@ def word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 def words_by_frequency(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Words numbered by descending count (ties by word, binary order).
 
-    Stage one stores the counts as key/value SequenceFile records; stage two
-    reads them back, numbers them globally and writes one ordered
+    Stage one stores the counts as key/value records; stage two reads them
+    back, numbers them globally and writes one ordered
     ``n<TAB>word`` output whose part files concatenate in order.
     """
     out = output_dir(spark, "words_by_frequency", out_dir)
-    write_sequence_file(T.word_counts(_text_lines(spark, tables_dir)), "word", "n", f"{out}/counts")
-    counts = read_sequence_file(spark, f"{out}/counts", "word", "n")
+    counts = materialize(T.word_counts(_text_lines(spark, tables_dir)), f"{out}/counts")
     numbered = number_globally(counts, [F.desc("n"), F.asc("word")], f"{out}/sorted")
     table = materialize(numbered.select("position", "n", "word"), f"{out}/table")
     table.orderBy("position").select(F.concat_ws("\t", F.col("n").cast("string"), "word").alias("value")).write.mode(

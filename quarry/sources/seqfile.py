@@ -1,120 +1,33 @@
-"""Hadoop SequenceFiles of ``(Text, LongWritable)`` records.
-
-Writing runs in the tasks: each partition encodes its rows as one
-uncompressed SequenceFile (version 6) with a sync marker every ~100 KB, so the
-files stay splittable, and writes it through Arrow's file-system layer (local,
-HDFS or object stores).  Files under ``_temporary`` are hidden from readers.
-Reading uses Hadoop's own SequenceFile reader.
-"""
+"""Hadoop SequenceFiles of text keys and 64-bit values, through Spark's own
+writer and Hadoop's reader."""
 
 from __future__ import annotations
 
-import hashlib
-import io
-import struct
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Task-side code of this module travels with the task, so executors need no
-# installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 TEXT_CLASS = "org.apache.hadoop.io.Text"
 LONG_CLASS = "org.apache.hadoop.io.LongWritable"
-_SYNC_INTERVAL = 100 * 1024
-
-
-def _vint(n: int) -> bytes:
-    """Hadoop's variable-length integer encoding (``WritableUtils.writeVLong``)."""
-    if -112 <= n <= 127:
-        return struct.pack(">b", n)
-    length = -112
-    if n < 0:
-        n = ~n
-        length = -120
-    tmp = n
-    while tmp != 0:
-        tmp >>= 8
-        length -= 1
-    out = bytearray(struct.pack(">b", length))
-    count = -(length + 120) if length < -120 else -(length + 112)
-    for idx in range(count, 0, -1):
-        out.append((n >> ((idx - 1) * 8)) & 0xFF)
-    return bytes(out)
-
-
-def _text(s: str) -> bytes:
-    b = s.encode("utf-8")
-    return _vint(len(b)) + b
-
-
-def encode_records(records, sync_seed: str) -> bytes:
-    """One SequenceFile holding ``(str, int)`` records."""
-    sync = hashlib.md5(sync_seed.encode("utf-8")).digest()
-    buf = io.BytesIO()
-    buf.write(b"SEQ\x06")
-    buf.write(_text(TEXT_CLASS))
-    buf.write(_text(LONG_CLASS))
-    buf.write(b"\x00\x00")  # neither record- nor block-compressed
-    buf.write(struct.pack(">i", 0))  # no metadata entries
-    buf.write(sync)
-    last_sync = buf.tell()
-    for key, value in records:
-        if buf.tell() >= last_sync + _SYNC_INTERVAL:
-            buf.write(struct.pack(">i", -1))
-            buf.write(sync)
-            last_sync = buf.tell()
-        k = _text(key)
-        v = struct.pack(">q", value)
-        buf.write(struct.pack(">ii", len(k) + len(v), len(k)))
-        buf.write(k)
-        buf.write(v)
-    return buf.getvalue()
-
-
-def _uri(path: str) -> str:
-    if "://" in path:
-        return path
-    if path.startswith("file:"):
-        return "file://" + "/" + path[len("file:"):].lstrip("/")
-    return "file://" + path
 
 
-def write_sequence_file(df: DataFrame, key: str, value: str, path: str) -> int:
-    """Write ``(key string, value bigint)`` rows as SequenceFiles under ``path``,
-    one file per partition; returns the number of files written."""
+def write_sequence_file(df: DataFrame, key: str, value: str, path: str) -> None:
+    """Write ``(key string, value bigint)`` rows as SequenceFiles under
+    ``path``, one file per partition; an existing folder is an error.
 
-    def write_partition(batches):
-        from pyarrow import fs
-        from pyspark import TaskContext
+    The rows become typed JVM pairs, so no Python runs in the tasks and any
+    file system that Hadoop knows will do.
+    """
+    jvm = df.sparkSession._jvm
+    encoders, writables = jvm.org.apache.spark.sql.Encoders, jvm.org.apache.spark.WritableFactory
 
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx else 0
-        attempt = ctx.attemptNumber() if ctx else 0
-        rows = []
-        for pdf in batches:
-            rows.extend(zip(pdf["k"].tolist(), pdf["v"].tolist()))
-        base = path.rstrip("/")
-        target = f"{base}/part-{part:05d}.seq"
-        filesystem, fs_target = fs.FileSystem.from_uri(_uri(target))
-        _, fs_temp = fs.FileSystem.from_uri(_uri(f"{base}/_temporary/part-{part:05d}-{attempt}.seq"))
-        filesystem.create_dir(fs_temp.rsplit("/", 1)[0], recursive=True)
-        # Each attempt writes its own hidden file and moves it into place only
-        # when complete, so a retried or duplicate attempt never leaves a
-        # partial file under the final name.
-        with filesystem.open_output_stream(fs_temp) as out:
-            out.write(encode_records(rows, target))
-        filesystem.move(fs_temp, fs_target)
-        yield pd.DataFrame({"file": [target], "records": [len(rows)]})
+    def tag(name: str):
+        return jvm.scala.reflect.ClassTag.apply(jvm.java.lang.Class.forName(name))
 
-    pairs = df.select(F.col(key).cast("string").alias("k"), F.col(value).cast("long").alias("v"))
-    written = pairs.mapInPandas(write_partition, "file string, records long")
-    return written.count()
+    rows = df.select(F.col(key).cast("string").alias("_1"), F.col(value).cast("long").alias("_2"))
+    pairs = getattr(rows._jdf, "as")(encoders.tuple(encoders.STRING(), encoders.LONG())).rdd()
+    jvm.org.apache.spark.rdd.RDD.rddToSequenceFileRDDFunctions(
+        pairs, tag("java.lang.String"), tag("java.lang.Long"), writables.stringWritableFactory(), writables.longWritableFactory()
+    ).saveAsSequenceFile(path, jvm.scala.Option.empty())
 
 
 def read_sequence_file(spark: SparkSession, path: str, key: str = "key", value: str = "value") -> DataFrame:

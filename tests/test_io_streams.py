@@ -7,7 +7,7 @@ import os
 
 from quarry.plans import warehouse as WH
 from quarry.sources.files import file_inventory, read_text_tree, read_whole_files
-from quarry.sources.seqfile import encode_records, read_sequence_file, write_sequence_file
+from quarry.sources.seqfile import read_sequence_file, write_sequence_file
 from quarry.sources.sinks import read_lines, save_with_mode, write_kv_text
 from quarry.streaming import text as TS
 
@@ -24,11 +24,18 @@ def test_sequence_file_round_trip(spark, scratch):
     rows = [("a", 1), ("", 0), ("张三", 2**40), ("x" * 300, -5)] + [(f"w{i}", i) for i in range(5000)]
     df = spark.createDataFrame(rows, "word string, n long").repartition(3)
     write_sequence_file(df, "word", "n", f"{scratch}/seq")
-    _write(f"{scratch}/seq/part-empty.seq", encode_records([], "empty"))
     back = sorted(tuple(r) for r in read_sequence_file(spark, f"{scratch}/seq", "word", "n").collect())
     assert back == sorted(rows)
 
 
+def test_sequence_files_without_records(spark, scratch):
+    # Two rows over four partitions leave two files with a header only.
+    df = spark.range(0, 2, 1, 4).selectExpr("string(id) AS word", "id AS n")
+    write_sequence_file(df, "word", "n", f"{scratch}/seq")
+    assert len([f for f in os.listdir(f"{scratch}/seq") if f.startswith("part-")]) == 4
+    assert read_sequence_file(spark, f"{scratch}/seq", "word", "n").count() == 2
+
+
 def test_kv_text_round_trip(spark, scratch):
     df = spark.createDataFrame([("a b", 3), ("c,d", None)], "k string, v long")
     write_kv_text(df, "k", "v", f"{scratch}/kv", compression="gzip")
