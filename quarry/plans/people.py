@@ -94,7 +94,8 @@ def read_name_age_file(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     age = parse_int(F.trim(F.coalesce("age_text", F.lit(""))), "int")
-    return raw.select("name", age.alias("age")).where(F.col("age").isNotNull())
+    # The reader gives NULL for an empty first field.
+    return raw.select(F.coalesce("name", F.lit("")).alias("name"), age.alias("age")).where(F.col("age").isNotNull())
 
 
 def teenagers_from_file(spark: SparkSession, path: str, lo: int = 10, hi: int = 19) -> DataFrame:

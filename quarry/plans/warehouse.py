@@ -5,7 +5,8 @@ Tables are comma-delimited text (``USING csv``) in a database whose files
 live under the job's shared folder.  Values with commas, quotes or
 surrounding spaces survive a round trip: fields are quoted when needed, a
 quote is escaped by doubling it, white space is never trimmed, NULL is
-written as ``\\N`` and the empty string as ``""``.
+written as a character that no text holds (U+FFFF) and the empty string as
+``""``.  Line breaks inside quoted fields are kept.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
+    "nullValue": "\uffff",
+    "multiLine": "true",
 }
 
 
@@ -113,6 +115,12 @@ def _members_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "people").select("person_id", "fname", "lname")
 
 
+def _members_columns(spark: SparkSession, tables_dir: str) -> str:
+    """Column definitions of ``members``, as ``people`` has them."""
+    fields = _members_source(spark, tables_dir).schema.fields
+    return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in fields)
+
+
 def table_create_drop(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drop-and-create ``members`` twice, then create it again only if absent.
 
@@ -120,9 +128,7 @@ def table_create_drop(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out = output_dir(spark, "table_create_drop", out_dir)
     db = create_database(spark, f"{out}/warehouse")
-    columns = ", ".join(
-        f"{f.name} {f.dataType.simpleString().upper()}" for f in _members_source(spark, tables_dir).schema.fields
-    )
+    columns = _members_columns(spark, tables_dir)
     table = f"{db}.members"
     for _ in range(2):
         drop_table(spark, table)
@@ -180,7 +186,8 @@ def catalog_show_tables(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def catalog_describe(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Column names and types of ``members``."""
     out = output_dir(spark, "catalog_describe", out_dir)
-    table = recreate_members(spark, create_database(spark, f"{out}/warehouse"))
+    table = f"{create_database(spark, f'{out}/warehouse')}.members"
+    create_delimited_table(spark, table, _members_columns(spark, tables_dir))
     return describe_columns(spark, table)
 
 

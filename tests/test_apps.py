@@ -138,19 +138,19 @@ def test_class_counts_byte_exact_labels(spark):
     assert (r.ham_messages, r.spam_messages, r.total_messages) == (1, 4, 5)
 
 
-# Made-up play rows: songs 1 to 9, then 4, 6, 6, 3, 2.
-PLAYS = [f"song{i}" for i in range(1, 10)] + ["song4", "song6", "song6", "song3", "song2"]
+# Made-up plays of four tunes.
+PLAYS = ["waltz", "polka", "waltz", "tango", "polka", "waltz", "reel", "waltz"]
 
 
 def _cells(spark):
     rows = [(f"{i}_row", "info", "name", name, 1) for i, name in enumerate(PLAYS)]
-    rows += [("0_row", "info", "name", "song1", 1), ("1_row", "info", "device", "pc", 1), ("1_row", "info", "device", "tv", 2)]
+    rows += [("0_row", "info", "name", "waltz", 1), ("1_row", "info", "device", "pc", 1), ("1_row", "info", "device", "tv", 2)]
     return spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string, version long")
 
 
 def test_play_counts(spark):
     got = {r.name: r.play_count for r in C.play_counts(_cells(spark)).collect()}
-    assert got["song6"] == 3 and got["song2"] == got["song3"] == got["song4"] == 2 and got["song1"] == 1
+    assert got == {"waltz": 4, "polka": 2, "tango": 1, "reel": 1}
 
 
 def test_latest_and_lookup(spark):

@@ -53,20 +53,20 @@ def test_byte_length_and_find(spark):
 
 
 SAMPLE_LOG = (
-    '192.0.2.1 - - [18/Sep/2013:06:49:57 +0000] "GET /images/my.jpg HTTP/1.1" 200 19939 '
-    '"http://www.example.com" "Mozilla/5.0 (Windows NT 6.1) AppleWebKit/537.36"'
+    '198.51.100.23 ann - [03/Nov/2025:21:14:05 +0100] "GET /docs/start.html HTTP/2.0" 206 5120 '
+    '"https://portal.example.org/list" "Quartz/2.4 (Linux arm64) Reader/1.0"'
 )
 
 
 def test_parse_log_line_fields(spark):
     df = spark.createDataFrame([(SAMPLE_LOG,)], "line string").select(*parse_log_fields("line"))
     r = df.first()
-    assert r.remote_addr == "192.0.2.1" and r.remote_user == "-"
-    assert r.time_local == "18/Sep/2013:06:49:57" and r.request == "/images/my.jpg"
-    assert r.status == 200 and r.body_bytes_sent == 19939
-    assert r.http_referer == '"http://www.example.com"'
-    assert r.http_user_agent == '"Mozilla/5.0 (Windows'
-    assert r.valid is True and r.n_tokens == 16
+    assert r.remote_addr == "198.51.100.23" and r.remote_user == "ann"
+    assert r.time_local == "03/Nov/2025:21:14:05" and r.request == "/docs/start.html"
+    assert r.status == 206 and r.body_bytes_sent == 5120
+    assert r.http_referer == '"https://portal.example.org/list"'
+    assert r.http_user_agent == '"Quartz/2.4 (Linux'
+    assert r.valid is True and r.n_tokens == 15
 
 
 def test_log_validity_edges(spark):
@@ -98,9 +98,9 @@ def test_log_time_buckets_strict_and_zone_free(spark):
 
 
 def test_referrer_domain_rules(spark):
-    rows = [('"-"',), ('"https://a.example:8080/x"',), ('"http://www.example.com"',), ('"/local/path"',), ('"http://x.y/"',)]
+    rows = [('"-"',), ('"https://a.example:8080/x"',), ('"https://portal.example.org/list"',), ('"/local/path"',), ('"http://x.y/"',)]
     got = _one(spark, rows, "r string", referrer_domain("r"))
-    assert got == ['"-"', "a.example:8080", "www.example.com", "/local/path", "x.y"]
+    assert got == ['"-"', "a.example:8080", "portal.example.org", "/local/path", "x.y"]
 
 
 def test_render_and_map_packing(spark):
