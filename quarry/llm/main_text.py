@@ -34,8 +34,9 @@ _ATTRIBUTE = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-# Elements without an end tag, or whose end tag is often left out.
-_LEAF = set("area base br col dd dt embed hr input li link meta option p param source td th tr track wbr".split())
+# Elements without an end tag, and those whose end tag is often left out.
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_LEAF = set("dd dt li option p td th tr".split())
 _OUTER = {"html", "body", "main", "article"}
 _ASIDE_TAGS = set("nav header footer aside form menu dialog button fieldset".split())
 _ASIDE_NAMES = set(
@@ -122,7 +123,7 @@ def keeps(node: Node, features: tuple[float, ...]) -> bool:
 
 @dataclass
 class Block:
-    """Text between two block-level tags."""
+    """Text of one region between two block-level tags."""
 
     aside: bool
     article: bool
@@ -157,14 +158,25 @@ def blocks(html: str) -> list[Block]:
     """The page's non-empty text blocks in order."""
     out: list[Block] = []
     stack = [("", False, False)]
-    block, in_link, at = Block(False, False), False, 0
+    # The blocks of the current line, by region: an inline element of another
+    # region stands apart and does not cut the text around it in two.
+    line: dict[tuple[bool, bool], Block] = {}
+    leaf, in_link, at = 0, False, 0
 
     def add(text: str) -> None:
-        if text:
-            text = unescape(text) if "&" in text else text
-            block.parts.append(text)
-            if in_link:
-                block.linked.append(text)
+        if not text:
+            return
+        text = unescape(text) if "&" in text else text
+        region = stack[-1][1:]
+        if region not in line:
+            line[region] = Block(*region)
+            out.append(line[region])
+        line[region].parts.append(text)
+        if in_link:
+            line[region].linked.append(text)
+        if len(line) > 1 and (text[0].isspace() or text[-1].isspace()):
+            for other in line.keys() - {region}:
+                line[other].parts.append(" ")
 
     for found in _MARKUP.finditer(html):
         add(html[at : found.start()])
@@ -172,23 +184,31 @@ def blocks(html: str) -> list[Block]:
         tag = (found["tag"] or "").lower()
         if tag == "a":
             in_link = not found["close"]
-        if not tag or (tag in _INLINE and not found["attributes"]) or tag in ("a", "img"):
+        if not tag or tag in ("a", "img", "wbr"):
             continue
-        if tag not in _LEAF:
-            if found["close"]:
-                depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-                if depth:
-                    del stack[depth:]
-            elif not found["attributes"].endswith("/"):
+        inline = tag in _INLINE
+        if not inline:
+            line = {}
+            if leaf and (tag not in _VOID or tag == "hr"):
+                # A paragraph, item or cell ends here with all that it holds.
+                del stack[leaf:]
+                leaf = 0
+        if tag in _VOID:
+            continue
+        if not found["close"]:
+            if not found["attributes"].endswith("/"):
+                if tag in _LEAF:
+                    leaf = len(stack)
                 stack.append((tag, *_region(tag, found["attributes"], *stack[-1][1:])))
-        if tag not in _INLINE or (block.aside, block.article) != stack[-1][1:]:
-            out.append(block.close())
-            block = Block(*stack[-1][1:])
-            if tag in _LEAF and found["attributes"] and not found["close"]:
-                block.aside, block.article = _region(tag, found["attributes"], block.aside, block.article)
+        elif tag not in _LEAF:
+            for depth in range(len(stack) - 1, 0, -1):
+                if stack[depth][0] == tag:
+                    del stack[depth:]
+                    break
+                if inline and stack[depth][0] not in _INLINE:
+                    break
     add(html[at:])
-    out.append(block.close())
-    return [b for b in out if b.text]
+    return [b for b in out if b.close().text]
 
 
 def main_text(html: str, tree: Node) -> str:

@@ -17,6 +17,10 @@ PAGES = {
     f"<article><p>{PROSE}</p><div class='cookie-notice'>We use cookies</div><form><label>Name</label></form><script>var a='</p>';</script><style>p{{}}</style><p>End.</p></article>": f"{PROSE} End.",
     f"<header><p>{PROSE}</p></header><main><p>{PROSE}</p><ul><li><a href=x>one</a><li><a href=y>two</a><li><a>three</a></ul></main>": PROSE,
     "<article><p>1 < 2 &lt;b&gt; &#233;&eacute;</p><!-- hidden <p>x</p> --></article>": "1 < 2 <b> éé",
+    f"<article><p>One <span class='share'>Share</span>, two.</p><p>{PROSE}</p></article>": f"One , two. {PROSE}",
+    f"<article><p>An icon<i class='fa-share'></i>, then <b>more</b>.</p><p>{PROSE}</p></article>": f"An icon, then more. {PROSE}",
+    f"<article><p class='byline'>By <b>Ann</b> Other</p><p>One <span class='share'>never closed</p><p>{PROSE}</p></article>": f"One {PROSE}",
+    f"<article><p>One<span class='share'><span>a</span> b<br>c</span> two</p><p>{PROSE}</p></article>": f"One two {PROSE}",
     "": "",
     "<p>": "",
     "just words": "just words",
