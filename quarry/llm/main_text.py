@@ -45,6 +45,13 @@ _ASIDE_NAMES = set(
     "notification overlay pager pagination popup promo promotion recommended related replies reply respond search share sharing sidebar signup "
     "social sponsor sponsored subscribe tags teaser toolbar topbar widget".split()
 )
+# Of those, the ones that also name a page's layout, as in "content-sidebar-wrap".
+_LAYOUT_NAMES = set("ad ads banner bottombar footer header menu nav navbar navigation sidebar toolbar topbar".split())
+# What follows these in a class name is a property of the page, as in "has-sidebar".
+_PROPERTY = re.compile(r"\b(?:has|not?|with|without)\b.*")
+
+# How surely an element lies in an aside region.
+_PERHAPS, _SURELY = 1, 2
 
 # Labelled blocks: inside an aside region, inside an article region, words and
 # link density of the block, then of the one before and the one after; main text?
@@ -141,23 +148,33 @@ class Block:
         return self
 
 
-def _region(tag: str, attributes: str, aside: bool, article: bool) -> tuple[bool, bool]:
-    """Region flags inside an element, from those around it."""
-    if tag in ("article", "main"):
-        article = True
-    if tag in _OUTER:
+def _region(tag: str, attributes: str, aside: int, article: bool) -> tuple[int, bool]:
+    """Region of an element's content, from the region around it.
+
+    The page's main element is never part of an aside.  Nor is an article whose
+    wrapper only has a layout name or is a form, as some sites wrap whole pages.
+    """
+    if tag == "main":
+        return 0, True
+    if tag == "article":
+        return aside if aside == _SURELY else 0, True
+    if tag in _OUTER or aside == _SURELY:
         return aside, article
-    names: set[str] = set()
-    if attributes:
-        for found in _ATTRIBUTE.findall(attributes):
-            names.update(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(found)).lower()))
-    return aside or tag in _ASIDE_TAGS or not names.isdisjoint(_ASIDE_NAMES), article
+    if tag in _ASIDE_TAGS:
+        return _PERHAPS if tag == "form" else _SURELY, article
+    for found in _ATTRIBUTE.findall(attributes) if attributes else ():
+        for name in " ".join(found).split():
+            words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
+            known = _ASIDE_NAMES.intersection(_PROPERTY.sub("", " ".join(words)).split())
+            if known:
+                aside = max(aside, _PERHAPS if len(words) > 1 and known <= _LAYOUT_NAMES else _SURELY)
+    return aside, article
 
 
 def blocks(html: str) -> list[Block]:
     """The page's non-empty text blocks in order."""
     out: list[Block] = []
-    stack = [("", False, False)]
+    stack = [("", 0, False)]
     # The blocks of the current line, by region: an inline element of another
     # region stands apart and does not cut the text around it in two.
     line: dict[tuple[bool, bool], Block] = {}
@@ -167,7 +184,7 @@ def blocks(html: str) -> list[Block]:
         if not text:
             return
         text = unescape(text) if "&" in text else text
-        region = stack[-1][1:]
+        region = stack[-1][1] > 0, stack[-1][2]
         if region not in line:
             line[region] = Block(*region)
             out.append(line[region])

@@ -21,6 +21,11 @@ PAGES = {
     f"<article><p>An icon<i class='fa-share'></i>, then <b>more</b>.</p><p>{PROSE}</p></article>": f"An icon, then more. {PROSE}",
     f"<article><p class='byline'>By <b>Ann</b> Other</p><p>One <span class='share'>never closed</p><p>{PROSE}</p></article>": f"One {PROSE}",
     f"<article><p>One<span class='share'><span>a</span> b<br>c</span> two</p><p>{PROSE}</p></article>": f"One two {PROSE}",
+    f"<div class='content has-sidebar'><p>{PROSE}</p><div class='sidebar'><p>{PROSE}</p></div></div>": PROSE,
+    f"<div class='no-sidebar'><h1>Title</h1><p>{PROSE}</p></div>": f"Title {PROSE}",
+    f"<div class='content-sidebar-wrap'><article><p>{PROSE}</p></article><div class='left-sidebar'><p>{PROSE}</p></div></div>": PROSE,
+    f"<form id='page'><div class='header'><main><p>{PROSE}</p></main></div></form>": PROSE,
+    f"<article><p>{PROSE}</p></article><div class='related-posts'><article><p>{PROSE}</p></article></div>": PROSE,
     "": "",
     "<p>": "",
     "just words": "just words",
