@@ -20,10 +20,15 @@ from pyspark.sql import functions as F
 
 from quarry.llm.common import read_table, sliced
 
-# Comments; elements whose content is never text of the page; tags.
+# Elements of a head whose content is not markup.
+_RAW = "|".join(rf"<{tag}\b[^>]*+(?<!/)>.*?</{tag}\s*>" for tag in ("script", "style", "title"))
+# Comments; the head, which ends at the body if its end tag is left out; elements
+# whose content is never text of the page; tags.  A head with neither end is read
+# like the rest of the page.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<hidden>script|style|head|noscript|template|svg|math|textarea|select|iframe|object|canvas|audio|video)\b[^>]*+>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<head\b[^>]*+>(?:[^<]++|<!--.*?-->|" + _RAW + r"|(?!</head\b|<body\b)<)*+(?:</head\s*>|(?=<body\b))"
+    r"|<(?P<hidden>script|style|title|noscript|template|svg|math|textarea|select|iframe|object|canvas|audio|video)\b[^>]*+>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>[^<>\"']*+(?:(?:\"[^\"]*\"|'[^']*')[^<>\"']*+)*+)>"
     r"|</?[a-z!?][^<>]*+>",
     re.I | re.S,
@@ -37,7 +42,7 @@ _INLINE = set(
 # Elements without an end tag, and those whose end tag is often left out.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _LEAF = set("dd dt li option p td th tr".split())
-_OUTER = {"html", "body", "main", "article"}
+_OUTER = {"html", "head", "body", "main", "article"}
 _ASIDE_TAGS = set("nav header footer aside form menu dialog button fieldset".split())
 _ASIDE_NAMES = set(
     "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs bottombar byline comment comments complementary consent contentinfo "

@@ -26,6 +26,9 @@ PAGES = {
     f"<div class='content-sidebar-wrap'><article><p>{PROSE}</p></article><div class='left-sidebar'><p>{PROSE}</p></div></div>": PROSE,
     f"<form id='page'><div class='header'><main><p>{PROSE}</p></main></div></form>": PROSE,
     f"<article><p>{PROSE}</p></article><div class='related-posts'><article><p>{PROSE}</p></article></div>": PROSE,
+    f"<head><title>Site</title><script>'<body>'</script><meta name=a><body><article><p>{PROSE}</p></article>": PROSE,
+    f"<!doctype html><head><title>Site</title><style>p{{}}</style><article><p>{PROSE}</p></article>": PROSE,
+    f"<html><head><title/><script src='a.js'/></head><body><article><p>{PROSE}</p></article><script>1</script></body></html>": PROSE,
     "": "",
     "<p>": "",
     "just words": "just words",
