@@ -9,12 +9,15 @@ overlap from above, and then by intersecting the sorted sets.
 Large groups are never paired off.  Every key is led by its most connected
 document, and a document is first compared with one of its leaders only.  A key is looked at again, in blocks of
 bounded size, only if its documents are still in separate components.
+
+Similar documents are always in one component, so their links are counted by
+comparing all distinct sets of each component, once, in tiles of bounded size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -39,6 +42,10 @@ BITMAP = 64
 # Documents in a block of a tile comparison.
 BLOCK = 128
 
+# Sets in a block when links are counted, and values that they hold in all.
+COUNTED_BLOCK = 1024
+COUNTED_VALUES = 1 << 20
+
 # Largest set size of each band; bands grow by half.
 _BAND_ENDS = [1]
 while _BAND_ENDS[-1] < 2**40:
@@ -118,30 +125,33 @@ def overlap_bound(a: np.ndarray, size_a: np.ndarray, b: np.ndarray, size_b: np.n
     return np.minimum(size_a - only_a, size_b - only_b)
 
 
+# Two hashes that name a set.
+SET = ["set_a", "set_b"]
+
+
+def _names(sets: list[np.ndarray]) -> list[pa.Array]:
+    spread = [hashing.mixed(s.view(np.uint64)) for s in sets]
+    names = [[int(f.reduce(x)) if len(x) else 0 for x in spread] for f in (np.add, np.bitwise_xor)]
+    return [pa.array(signed(np.array(n, np.uint64))) for n in names]
+
+
 def _measure(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
             sets = [shingle_set(text.as_py(), words) for text in batch.column("text")]
-            spread = [hashing.mixed(s.view(np.uint64)) for s in sets]
-            names = [[int(f.reduce(x)) if len(x) else 0 for x in spread] for f in (np.add, np.bitwise_xor)]
-            columns = [batch.column("doc_id"), pa.array(map(len, sets), pa.int64())]
-            columns += [pa.array(signed(np.array(n, np.uint64))) for n in names]
+            columns = [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), *_names(sets)]
             yield pa.RecordBatch.from_arrays([*columns, list_column([tile_keys(s, percent) if len(s) else s for s in sets], pa.int64())], ["doc_id", "size", *SET, "keys"])
 
     return run
 
 
-# Two hashes that name a set.
-SET = ["set_a", "set_b"]
-
-
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
             sets = [shingle_set(text.as_py(), words) for text in batch.column("text")]
             bits = [signed(bitmap(s)) for s in sets]
             columns = [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), list_column(bits, pa.int64()), list_column(sets, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "size", "bits", "members"])
+            yield pa.RecordBatch.from_arrays([*columns, *_names(sets)], ["doc_id", "size", "bits", "members", *SET])
 
     return run
 
@@ -210,39 +220,107 @@ def _link(rows: pa.Table, percent: int, exact: bool) -> pa.Table:
 TILE = ["key", "low", "high"]
 
 
-def _links_by_tile(percent: int, exact: bool):
-    """Rows come sorted by tile, and a tile has two blocks at most."""
+def _by_tile(solve: Callable[[pa.Table], pa.Table], column: str):
+    """Apply ``solve`` to every tile.  Rows come sorted by tile, and a tile has
+    two blocks at most; ``column`` is the largest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
-        for batch in sliced(batches, "members" if exact else "bits", 1 << 20):
+        for batch in sliced(batches, column, 1 << 20):
             rows = pa.Table.from_batches([batch])
             tile = np.stack([batch.column(c).to_numpy() for c in TILE], axis=1)
             cuts = [0, *(np.flatnonzero((tile[1:] != tile[:-1]).any(axis=1)) + 1).tolist(), len(tile)]
             for begin, end in zip(cuts, cuts[1:]):
                 part = rows.slice(begin, end - begin)
                 if held and any(held[0][c][0] != part[c][0] for c in TILE):
-                    yield from _link(pa.concat_tables(held), percent, exact).to_batches()
+                    yield from solve(pa.concat_tables(held)).to_batches()
                     held = []
                 held.append(part)
         if held:
-            yield from _link(pa.concat_tables(held), percent, exact).to_batches()
+            yield from solve(pa.concat_tables(held)).to_batches()
 
     return run
 
 
+def _dealt(groups: DataFrame, name: list[str], blocks: F.Column) -> DataFrame:
+    """Deal the members of every group into blocks, and copy them to each tile
+    of two blocks."""
+    dealt = groups.withColumn("block", F.pmod(F.xxhash64(*name), blocks).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+
 def _link_groups(groups: DataFrame, content: DataFrame, percent: int, exact: bool) -> DataFrame:
     """Compare the documents of every group (``key, doc_id, component``, and
     the group's size ``n``) in tiles of two blocks."""
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = groups.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    tiles = dealt.select("key", "doc_id", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    tiles = _dealt(groups, ["doc_id"], F.ceil(F.col("n") / BLOCK).cast("int")).select("key", "doc_id", "component", "block", "low", "high")
     rows = tiles.join(content, "doc_id").repartition(*TILE).sortWithinPartitions(*TILE)
-    return rows.mapInArrow(_links_by_tile(percent, exact), "a long, b long")
+    return rows.mapInArrow(_by_tile(lambda tile: _link(tile, percent, exact), "members" if exact else "bits"), "a long, b long")
 
 
-def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each set by its difference from the leader's."""
+    for batch in sliced(batches, "members", 1 << 20):
+        pairs = zip(_numpy(batch.column("members")), _numpy(batch.column("leader_members")))
+        apart = list_column([np.setxor1d(a, b, assume_unique=True) for a, b in pairs], pa.int64())
+        columns = ["key", *SET, "size", "copies"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, columns), apart], [*columns, "apart"])
+
+
+def _count(rows: pa.Table, percent: int) -> pa.Table:
+    """For each set of a tile the documents with another, similar set: in the
+    other block, or in the tile's only one.
+
+    Two sets differ where their differences from the leader do.
+    """
+    size, copies, block = (rows[c].to_numpy() for c in ("size", "copies", "block"))
+    apart = _numpy(rows["apart"].combine_chunks())
+    lengths = np.array([len(x) for x in apart])
+    low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
+    one, other = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    _, value, times = np.unique(np.concatenate(apart), return_inverse=True, return_counts=True)
+    # Only values that several sets have can be shared; they are numbered anew.
+    number = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[value]
+    row = np.repeat(np.arange(len(apart)), lengths)
+    order = np.argsort(number, kind="stable")
+    number, row = number[order], row[order]
+    shared = np.zeros((len(one), len(other)), np.int64)
+    width = 2048
+    for start in range(0, int((times > 1).sum()), width):
+        begin, end = np.searchsorted(number, [start, start + width])
+        has = np.zeros((len(apart), width), np.float32)
+        has[row[begin:end], number[begin:end] - start] = 1
+        shared += (has[one] @ has[other].T).astype(np.int64)
+    total = size[one][:, None] + size[other]
+    common = (total - (lengths[one][:, None] + lengths[other] - 2 * shared)) // 2
+    similar = 100 * common >= percent * (total - common)
+    links = np.zeros(len(apart), np.int64)
+    if low == high:
+        np.fill_diagonal(similar, False)
+    else:
+        links[other] = copies[one] @ similar
+    links[one] = similar @ copies[other]
+    return pa.table([rows["set_a"], rows["set_b"], pa.array(links)], [*SET, "links"])
+
+
+def _count_links(named: DataFrame, sets: DataFrame, store: Workspace, percent: int) -> DataFrame:
+    """``set_a, set_b, links``: for every set (with its ``component_id`` and the
+    number of documents that are ``copies`` of it) the documents whose set is
+    another, similar one."""
+    together = named.groupBy("component_id").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*SET)).alias("leader")).where("n > 1")
+    grouped = named.join(together, "component_id").withColumnRenamed("component_id", "key")
+    content = store.store(grouped.join(sets.select(*SET, "size", "members"), SET).dropDuplicates(SET), "content")
+    leaders = content.where(F.struct(*SET) == F.col("leader")).select("key", F.col("members").alias("leader_members"))
+    kind = "key long, set_a long, set_b long, size long, copies long, apart array<long>"
+    apart = store.store(content.join(leaders, "key").select("key", *SET, "size", "copies", "members", "leader_members").mapInArrow(_apart, kind), "differences")
+    held = apart.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("apart")).alias("values"))
+    blocks = F.ceil(F.greatest(F.col("n") / COUNTED_BLOCK, F.col("values") / COUNTED_VALUES)).cast("int")
+    tiles = _dealt(apart.join(held, "key"), SET, blocks).drop("n", "values", "other").repartition(*TILE).sortWithinPartitions(*TILE)
+    counted = tiles.mapInArrow(_by_tile(lambda tile: _count(tile, percent), "apart"), "set_a long, set_b long, links long")
+    return store.store(counted.groupBy(*SET).agg(F.sum("links").alias("links")), "counted")
+
+
+def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, count_links: bool = False) -> DataFrame:
     """Components of documents linked by similarity.
 
     Two documents are linked when their sets of distinct ``words``-grams, over
@@ -251,16 +329,21 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     row; the component is named by its smallest document id.  A text of fewer
     words is one shorter n-gram; null, empty and blank texts have none and are
     linked with nothing.  Rows with equal ids count as one document.
+
+    With ``count_links`` a column ``n_links`` holds the number of other documents
+    that the row's text is linked with, copies included; an id that stands with
+    several texts counts once for each.
     """
     store = Workspace(docs.sparkSession, "similar_documents")
     measured = whole_text(docs).mapInArrow(_measure(words, percent), "doc_id long, size long, set_a long, set_b long, keys array<long>")
     measured = store.store(measured, "measured")
-    first = store.store(measured.where("size > 0").groupBy(*SET).agg(F.min("doc_id").alias("first_id")), "first")
+    copies = [F.count_distinct("doc_id").alias("copies")] if count_links else []
+    first = store.store(measured.where("size > 0").groupBy(*SET).agg(F.min("doc_id").alias("first_id"), *copies), "first")
 
     # Keys that several distinct sets have, with the first document of each set.
     places = measured.select("doc_id", *SET, F.explode("keys").alias("key"))
     several = store.store(places.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "several")
-    found = places.join(several.hint("shuffle_hash"), "key").join(first.withColumnRenamed("first_id", "doc_id"), [*SET, "doc_id"])
+    found = places.join(several.hint("shuffle_hash"), "key").join(first.select(*SET, F.col("first_id").alias("doc_id")), [*SET, "doc_id"])
     shared = store.store(found.select("doc_id", "key").distinct(), "shared")
     rows = store.store(measured.select("doc_id", "size", *SET), "rows")
     store.discard("measured")
@@ -271,7 +354,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     company = store.store(crowded.groupBy("doc_id").agg(F.sum("n").alias("company")), "company")
     leaders = store.store(crowded.join(company, "doc_id").groupBy("key").agg(F.max_by("doc_id", "company").alias("leader")), "leaders")
     texts = whole_text(docs).join(company.select("doc_id").hint("shuffle_hash"), "doc_id")
-    sets = store.store(texts.mapInArrow(_sets(words), "doc_id long, size long, bits array<long>, members array<long>"), "sets")
+    sets = store.store(texts.mapInArrow(_sets(words), "doc_id long, size long, bits array<long>, members array<long>, set_a long, set_b long"), "sets")
     # Of its keys' leaders, a document is compared with the one it meets most.
     met = crowded.join(leaders, "key").groupBy("doc_id", "leader").agg(F.count(F.lit(1)).alias("times"))
     pairs = store.store(met.groupBy("doc_id").agg(F.max_by("leader", "times").alias("leader")).where("doc_id <> leader"), "pairs")
@@ -298,15 +381,19 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     group = group.unionByName(group.select(F.col("component").alias("node"), "component").distinct()).toDF("doc_id", "key")
     group = group.join(group.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "key")
     group = group.join(labelled.select("doc_id", "component").distinct(), "doc_id")
-    more = store.store(_link_groups(group, sets, percent, exact=True), "more")
+    more = store.store(_link_groups(group, sets.drop(*SET), percent, exact=True), "more")
     whole = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), store, "whole")
 
-    named = first.join(whole, F.col("first_id") == F.col("node"), "left").select(*SET, F.coalesce("component", "first_id").alias("component_id"))
-    grouped = rows.join(store.store(named, "named"), SET, "left")
+    named = first.join(whole, F.col("first_id") == F.col("node"), "left").withColumn("component_id", F.coalesce("component", "first_id"))
+    named = store.store(named.drop("first_id", "node", "component"), "named")
     own = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return grouped.select("doc_id", F.col("size").alias("n_shingles"), own.alias("component_id"))
+    columns = ["doc_id", F.col("size").alias("n_shingles"), own.alias("component_id")]
+    if count_links:
+        named = named.join(_count_links(named, sets, store, percent), SET, "left")
+        columns.append(F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"))
+    return rows.join(named, SET, "left").select(*columns)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Similarity component of every document."""
-    return similar_documents(read_table(spark, tables_dir, "documents"))
+    """Similarity component and number of links of every document."""
+    return similar_documents(read_table(spark, tables_dir, "documents"), count_links=True)

@@ -54,6 +54,23 @@ def test_small_corpora(spark, monkeypatch, words, percent, block):
     assert got == expected(rows, words, percent)
 
 
+def test_every_link_is_counted(spark, monkeypatch):
+    monkeypatch.setattr(sd, "COUNTED_BLOCK", 8)
+    # Made-up texts: chains in which only near neighbours are similar, and copies.
+    rows = [(900, None), (901, ""), (902, "a b"), (903, "A b")]
+    for chain in range(3):
+        words = [f"w{chain}_{i}" for i in range(100 + 60 * chain)]
+        rows += [(100 * chain + i, " ".join(words[2 * i : 2 * i + 80])) for i in range(10 + 30 * chain)]
+    rows += [(800, rows[5][1]), (801, rows[5][1]), (801, rows[5][1]), (802, rows[30][1])]
+    sets = {i: {tuple(w[j : j + 3]) for j in range(max(len(w) - 2, min(len(w), 1)))} for i, t in rows for w in [(t or "").lower().split()]}
+    similar = lambda a, b: a and 100 * len(a & b) >= 90 * len(a | b)
+    want = {i: sum(bool(similar(a, b)) for j, b in sets.items() if i != j) for i, a in sets.items()}
+    out = sd.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), count_links=True).collect()
+    assert len(out) == len(rows)
+    assert {r.doc_id: r.n_links for r in out} == want
+    assert len({r.component_id for r in out if r.doc_id < 10}) == 1 and want[0] < 9
+
+
 def test_similar_sets_share_a_key():
     rng = np.random.default_rng(1)
     for percent in (60, 80, 90):
