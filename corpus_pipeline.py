@@ -36,9 +36,8 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Cut strings that an earlier document holds, and drop documents of which
     nothing but white space is left.  A character cut in two goes whole."""
     carry = tuple(c for c in docs.columns if c != "text")
-    cut = repeated_bytes.remove_earlier_strings(docs, carry=carry)
+    cut = repeated_bytes.remove_earlier_strings(docs, carry=carry, whole_characters=True)
     text = F.make_valid_utf8(F.col("kept").cast("string"))
-    text = F.when(F.col("n_removed") > 0, F.replace(text, F.lit("\ufffd"), F.lit(""))).otherwise(text)
     left = cut.select("row.*", text.alias("text"), "n_removed").where("n_removed = 0 OR text RLIKE '[^ \\\\t\\\\n\\\\r]'")
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 

@@ -123,7 +123,13 @@ def _common_windows(width: int):
     return run
 
 
-def _cut(width: int):
+def _whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """Widen removed bytes of UTF-8 text to whole characters."""
+    character = np.cumsum((data & 0xC0) != 0x80)
+    return np.isin(character, character[gone])
+
+
+def _cut(width: int, whole_characters: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "text"):
             removed, spans, kept = [], [], []
@@ -140,6 +146,8 @@ def _cut(width: int):
                     gone = np.cumsum(edges[:-1]) > 0
                 removed.append(int(gone.sum()))
                 spans.append(int(np.count_nonzero(np.diff(gone.view(np.int8), prepend=0) == 1)))
+                if whole_characters and gone.any():
+                    gone = _whole_characters(data, gone)
                 kept.append(data[~gone].tobytes())
             columns = [batch.column("doc_id"), pa.array([len(t.as_py()) for t in batch.column("text")], pa.int64())]
             columns += [pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())]
@@ -150,14 +158,15 @@ def _cut(width: int):
 
 
 def remove_earlier_strings(
-    docs: DataFrame, width: int = WIDTH, gram: int = GRAM, common: int = COMMON, carry: tuple[str, ...] = ()
+    docs: DataFrame, width: int = WIDTH, gram: int = GRAM, common: int = COMMON, carry: tuple[str, ...] = (), whole_characters: bool = False
 ) -> DataFrame:
     """Remove every byte in a ``width``-byte string that also starts in a
     document with a smaller id.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept``, one row per input
     row; ``kept`` holds the bytes that are left, and with ``carry`` a struct
-    ``row`` holds those columns of the input.  The first document that holds
+    ``row`` holds those columns of the input.  With ``whole_characters`` a
+    character that a removed string cuts in two is left out of ``kept``.  The first document that holds
     a string keeps it.  Null, empty and short texts lose nothing; rows with
     equal ids never take from each other.
     """
@@ -195,7 +204,7 @@ def remove_earlier_strings(
     carried = ["row"] if carry else []
     columns = judged.select("doc_id", "text", F.coalesce("copied", F.lit(False)).alias("copied"), "froms", "tos", *carried)
     kind = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return columns.mapInArrow(_cut(width), StructType([*kind, *(columns.schema[c] for c in carried)]))
+    return columns.mapInArrow(_cut(width, whole_characters), StructType([*kind, *(columns.schema[c] for c in carried)]))
 
 
 def documents_without_earlier_strings(spark: SparkSession, tables_dir: str) -> DataFrame:

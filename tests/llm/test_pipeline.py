@@ -44,6 +44,15 @@ def test_no_copies_and_no_repeated_strings_are_left(results):
             assert seen.setdefault(raw[i : i + 50], row.doc_id) == row.doc_id
 
 
+def test_only_characters_at_a_cut_are_lost(spark, sf0001):
+    # Made-up texts: the last bytes of é and ũ are equal, so the repeated string begins within ũ.
+    shared = "".join(chr(0x4E00 + 7 * i) for i in range(40))
+    rows = [(1, f"é{shared}"), (2, f"far \ufffd away ũ{shared} end")]
+    docs = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, n_chars long")
+    out = {r.doc_id: r.text for r in pipeline.cut_repeated_strings(spark, docs, sf0001).collect()}
+    assert out == {1: rows[0][1], 2: "far \ufffd away  end"}
+
+
 def test_tokens_decode_to_the_text(results):
     before, after = results["byte-level BPE"]
     texts = {r.doc_id: r.text for r in before.select("doc_id", "text").collect()}
