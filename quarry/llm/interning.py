@@ -106,9 +106,9 @@ def intern(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[n
     """
     keys = xxhash64(data, starts, lengths)
     size = 1 << max(2 * len(starts), 1).bit_length()
-    table = np.full(size, -1, np.int64)
-    slots = (keys & np.uint64(size - 1)).astype(np.int64)
-    rest = np.arange(len(starts))
+    table = np.full(size, -1, np.int32)
+    slots = (keys & np.uint64(size - 1)).astype(np.int32)
+    rest = np.arange(len(starts), dtype=np.int32)
     while len(rest):
         wanted = slots[rest]
         free = table[wanted] < 0

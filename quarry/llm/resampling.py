@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.checksums import checksums, joined
 from quarry.llm.common import Workspace, read_table, sliced
 from quarry.llm.interning import PADDING, intern
 from quarry.operators.ordering import number_globally
@@ -55,6 +56,16 @@ def split_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return data, starts, ends, np.diff(np.searchsorted(firsts, text_ends), prepend=0)
 
 
+def _checksums(first: np.ndarray, last: np.ndarray, words: np.ndarray, spaced: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """CRC-32 of the words from ``first`` to ``last``, joined by spaces."""
+    out, longer, step = words[first], np.flatnonzero(last > first), 1
+    while len(longer):
+        word = first[longer] + step
+        out[longer] = joined(out[longer], spaced[word], lengths[word] + 1)
+        longer, step = longer[last[longer] > word], step + 1
+    return out
+
+
 def features(texts: list[bytes], grams: int, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """The texts' n-grams, block by block: the text and the table slot of every
     occurrence, and each slot's bucket and number of occurrences.
@@ -63,7 +74,9 @@ def features(texts: list[bytes], grams: int, buckets: int) -> Iterator[tuple[np.
     """
     data, starts, ends, counts = split_words(texts)
     text = np.repeat(np.arange(len(texts)), counts)
-    view = memoryview(data)
+    words = checksums(data, starts, ends - starts)
+    # From the second word on, an n-gram goes on with a space and a word.
+    spaced = joined(np.full_like(words, crc32(b" ")), words, ends - starts)
     for begin in range(0, len(starts), BLOCK):
         first = [np.arange(begin, min(begin + BLOCK, len(starts) - n)) for n in range(grams)]
         first = [f[text[f] == text[f + n]] for n, f in enumerate(first)]
@@ -72,9 +85,8 @@ def features(texts: list[bytes], grams: int, buckets: int) -> Iterator[tuple[np.
         at, lengths = starts[first], ends[last] - starts[first]
         slots, table = intern(data, at, lengths)
         used = np.flatnonzero(table >= 0)
-        spans = zip(at[table[used]].tolist(), ends[last[table[used]]].tolist())
         bucket = np.zeros(len(table), np.int64)
-        bucket[used] = np.fromiter((crc32(view[a:b]) for a, b in spans), np.int64, len(used)) % buckets
+        bucket[used] = _checksums(first[table[used]], last[table[used]], words, spaced, ends - starts) % buckets
         yield text[first], slots, bucket, np.bincount(slots, minlength=len(table))
 
 
