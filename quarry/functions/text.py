@@ -14,6 +14,9 @@ _WORD = r"[^ \t\n\r\f]+"
 # the very end, so a trailing line break does not match.
 _INTEGER = r"^[+-]?[0-9]+\z"
 
+# A decimal number without exponent: 5, 4.5, -0.5, .5 or 5.
+_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -52,6 +55,17 @@ def parse_int(c: Column | str, type_name: str = "int") -> Column:
     return F.when(c.rlike(_INTEGER), c.try_cast(type_name))
 
 
+def parse_decimal(c: Column | str) -> Column:
+    """Read an optionally signed decimal number as a finite double, else NULL.
+
+    Exponents, type suffixes, ``NaN`` and surrounding white space are not
+    accepted.
+    """
+    c = _col(c)
+    number = F.when(c.rlike(_DECIMAL), c.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def byte_length(c: Column | str) -> Column:
     """Length of the string in UTF-8 bytes."""
     return F.octet_length(_col(c))

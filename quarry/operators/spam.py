@@ -63,6 +63,34 @@ def train(training: DataFrame) -> DataFrame:
     return weights_from_counts(word_class_counts(training))
 
 
+def add_counts(model: DataFrame, counts: DataFrame) -> DataFrame:
+    """A model whose word counts are ``model``'s plus ``counts``."""
+    both = model.select("word", "ham_count", "spam_count").unionByName(
+        counts.select("word", "ham_count", "spam_count")
+    )
+    summed = both.groupBy("word").agg(F.sum("ham_count").alias("ham_count"), F.sum("spam_count").alias("spam_count"))
+    return weights_from_counts(summed)
+
+
+def drift(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``word`` and, for ham and spam, the weight in two models and its
+    change.  Every word of either model has a row; a word that a model lacks
+    weighs 0 there."""
+    sides = [
+        model.select("word", F.col("ham_weight").alias(f"ham_{name}"), F.col("spam_weight").alias(f"spam_{name}"))
+        for name, model in (("old", old), ("new", new))
+    ]
+    both = sides[0].join(sides[1], "word", "full").na.fill(0.0)
+    return both.select(
+        "word",
+        *(
+            column
+            for kind in ("ham", "spam")
+            for column in (f"{kind}_old", f"{kind}_new", (F.col(f"{kind}_new") - F.col(f"{kind}_old")).alias(f"{kind}_change"))
+        ),
+    )
+
+
 def _with_weights(tokens: DataFrame, model: DataFrame) -> DataFrame:
     """Left-join tokens to the model's weights; a small model is broadcast,
     a large one joined with frequent words split across tasks."""

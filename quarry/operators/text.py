@@ -24,6 +24,21 @@ def word_counts(lines: DataFrame, line: str = "line") -> DataFrame:
     return words(lines, line).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def inverted_index(lines: DataFrame, file: str = "path", line: str = "line") -> DataFrame:
+    """``word, files, postings``: for every whitespace token the files that
+    hold it, with ``n`` occurrences each, most first and then by path.
+
+    Words are counted per file before postings are gathered, partially in
+    each task, so a word's row grows with its files and not its occurrences.
+    """
+    words = lines.select(F.col(file).alias("path"), F.explode(tokenize_whitespace(line)).alias("word"))
+    counts = words.groupBy("word", "path").agg(F.count(F.lit(1)).alias("n"))
+    entry = F.struct((-F.col("n")).alias("order"), "path")
+    found = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"), F.array_sort(F.collect_list(entry)).alias("found"))
+    postings = F.transform("found", lambda e: F.struct(e["path"].alias("path"), (-e["order"]).alias("n")))
+    return found.select("word", "files", postings.alias("postings"))
+
+
 def space_token_counts(lines: DataFrame, line: str = "line", by: list[str] | None = None) -> DataFrame:
     """``[*by,] word, n`` over single-space tokens (``''`` is a word)."""
     keys = by or []

@@ -9,7 +9,7 @@ spread ``line_id`` rather than on the skewed page or client keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_on_space
@@ -18,6 +18,7 @@ from quarry.functions.weblog import (
     log_day,
     log_fields_from_tokens,
     log_hour,
+    log_instant,
     log_stamp,
     log_status,
     referrer_domain,
@@ -201,6 +202,58 @@ def top_clients(lines: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+# Seconds without a hit after which a client's next hit opens a new session.
+SESSION_GAP = 1800
+
+
+def sessions(lines: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """``remote_addr, started_at, hits, duration_s``: each client's valid hits,
+    cut wherever more than ``gap`` seconds pass without one.
+
+    Two hits in one slot of ``gap`` seconds are never that far apart, so hits
+    are first combined per client and slot, partially in each task.  The
+    window then orders slots, not hits: a client has as many rows as its
+    active slots, however many hits it sends.
+    """
+    hits = derive(valid_hits(lines, ["remote_addr", "time_local"]), {"at": F.unix_seconds(log_instant("time_local"))})
+    slots = hits.where(F.col("at").isNotNull()).groupBy("remote_addr", F.floor(F.col("at") / gap).alias("slot"))
+    slots = slots.agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("hits"))
+    in_time = Window.partitionBy("remote_addr").orderBy("slot")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(in_time) > gap, F.lit(True))
+    numbered = slots.withColumn("opens", opens.cast("long")).withColumn("session", F.sum("opens").over(in_time))
+    return numbered.groupBy("remote_addr", "session").agg(
+        F.timestamp_seconds(F.min("first")).alias("started_at"),
+        F.sum("hits").alias("hits"),
+        (F.max("last") - F.min("first")).alias("duration_s"),
+    ).drop("session")
+
+
+def failed_requests(lines: DataFrame) -> DataFrame:
+    """``request, status, failures, unique_ips, top_domain`` for requests
+    answered with a status of 400 or more, one record per ``line_id``.
+
+    ``top_domain`` is the site that refers to most of a request's failures
+    (ties to the first in binary order, null where none has a referrer).
+    Clients and sites are counted in one aggregation, partially in each task,
+    so a request that fails very often never meets in one task row by row.
+    """
+    failed = parse_log(lines).where(F.col("status") >= 400)
+    records = one_per_line_id(failed.select("line_id", "request", "status", "remote_addr", "http_referer"))
+    linked = F.col("http_referer") != F.lit('"-"')
+    names = F.array(
+        F.struct(F.lit("client").alias("kind"), F.col("remote_addr").alias("name")),
+        F.struct(F.when(linked, "site").alias("kind"), referrer_domain("http_referer").alias("name")),
+    )
+    named = records.select("request", "status", F.inline(names)).where(F.col("kind").isNotNull())
+    counts = named.groupBy("request", "status", "kind", "name").agg(F.count(F.lit(1)).alias("n"))
+    client, site = F.col("kind") == "client", F.col("kind") == "site"
+    return counts.groupBy("request", "status").agg(
+        F.sum(F.when(client, F.col("n"))).alias("failures"),
+        F.count_if(client).alias("unique_ips"),
+        F.min(F.when(site, F.struct((-F.col("n")).alias("order"), "name")))["name"].alias("top_domain"),
+    )
+
+
 def report_hits(lines: DataFrame, allowlist: DataFrame) -> DataFrame:
     """Valid hits with every KPI key, one row per distinct ``line_id``.
 

@@ -78,6 +78,22 @@ def spam_evaluate(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return S.confusion(S.classify(test, load_model(spark, f"{out}/model")), test)
 
 
+def spam_model_drift(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Review a retraining: how every word's weights change when all distinct
+    feedback joins the training messages.
+
+    The model in use and the retrained one are stored side by side and read
+    back for the comparison; the one in use stays as it is.  Retraining adds the
+    feedback's word counts to the stored ones, so messages are read once.
+    """
+    out = output_dir(spark, "spam_model_drift", out_dir)
+    save_model(S.train(S.labelled(_messages(spark, tables_dir))), f"{out}/current")
+    current = load_model(spark, f"{out}/current")
+    feedback = read_table(spark, tables_dir, "feedback").select("fb_id", "label", "text").distinct()
+    save_model(S.add_counts(current, S.word_class_counts(S.labelled(feedback))), f"{out}/retrained")
+    return S.drift(current, load_model(spark, f"{out}/retrained"))
+
+
 _SPLIT = "CASE WHEN length(text) > 0 AND rtrim(text, ' ') = '' THEN []::VARCHAR[] ELSE string_split(rtrim(text, ' '), ' ') END"
 
 MESSAGE_MODEL_SQL = f"""
@@ -139,3 +155,17 @@ SELECT CASE WHEN m.label = 'ham' THEN 'ham' ELSE 'spam' END AS actual,
        count(*) AS messages
 FROM v JOIN messages m USING (msg_id) GROUP BY 1, 2
 """
+
+SPAM_MODEL_DRIFT_SQL = MESSAGE_MODEL_SQL + f""",
+more AS (
+  SELECT text, label = 'ham' AS is_ham FROM messages WHERE label IS NOT NULL
+  UNION ALL SELECT text, label = 'ham' FROM (SELECT DISTINCT fb_id, label, text FROM feedback) WHERE label IS NOT NULL),
+again AS (
+  SELECT word, count(*) FILTER (WHERE is_ham) AS h, count(*) FILTER (WHERE NOT is_ham) AS s
+  FROM (SELECT unnest({_SPLIT}) AS word, is_ham FROM more) GROUP BY word),
+w AS (
+  SELECT word, coalesce(ham_weight, 0) AS ham_old, coalesce(h / (h + 1), 0) AS ham_new,
+         coalesce(spam_weight, 0) AS spam_old, coalesce(s / (s + 1), 0) AS spam_new
+  FROM model FULL JOIN again USING (word))
+SELECT word, ham_old, ham_new, ham_new - ham_old AS ham_change, spam_old, spam_new, spam_new - spam_old AS spam_change FROM w
+"""

@@ -57,6 +57,13 @@ def words_by_frequency(spark: SparkSession, tables_dir: str, out_dir: str | None
     return table
 
 
+def inverted_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Search index over the text files, written as a table: for every word,
+    the files that hold it and how often."""
+    out = output_dir(spark, "inverted_index", out_dir)
+    return materialize(T.inverted_index(_text_lines(spark, tables_dir)), f"{out}/index")
+
+
 def distinct_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every distinct line once, written as text."""
     out = output_dir(spark, "distinct_lines", out_dir)
@@ -149,3 +156,9 @@ GROUP BY word
 """
 
 SINK_SEQUENCE_FILE_SQL = WORD_COUNT_SQL
+
+INVERTED_INDEX_SQL = r"""
+WITH w AS (SELECT path, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines),
+c AS (SELECT word, path, count(*) AS n FROM w GROUP BY word, path)
+SELECT word, count(*) AS files, list({'path': path, 'n': n} ORDER BY n DESC, path) AS postings FROM c GROUP BY word
+"""

@@ -121,6 +121,17 @@ def weblog_top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.top_clients(_lines(spark, tables_dir), 20)
 
 
+def weblog_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every client's visits: start, valid hits and length in seconds."""
+    return W.sessions(_lines(spark, tables_dir))
+
+
+def weblog_failed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failing requests by status: how often, for how many clients, and the
+    site that links to them most."""
+    return W.failed_requests(_lines(spark, tables_dir))
+
+
 KPI_NAMES = ["page_views", "unique_ips", "hourly_views", "browsers", "referrer_domains"]
 
 
@@ -253,3 +264,24 @@ WEBLOG_DAILY_UNIQUE_IPS_SQL = LOG_RECORDS_SQL + """
 SELECT day, request, count(DISTINCT remote_addr) AS unique_ips, count(*) AS hits FROM r
 WHERE valid AND day IS NOT NULL AND request IN (SELECT page FROM page_allowlist) GROUP BY day, request
 """
+
+WEBLOG_SESSIONS_SQL = LOG_RECORDS_SQL + """,
+h AS (
+  SELECT remote_addr, try_strptime(time_local, '%d/%b/%Y:%H:%M:%S') AS t FROM r WHERE valid AND stamp IS NOT NULL),
+s AS (
+  SELECT *, CASE WHEN date_diff('second', lag(t) OVER (PARTITION BY remote_addr ORDER BY t), t) <= 1800 THEN 0 ELSE 1 END AS opens
+  FROM h),
+g AS (
+  SELECT *, sum(opens) OVER (PARTITION BY remote_addr ORDER BY t ROWS UNBOUNDED PRECEDING) AS session FROM s)
+SELECT remote_addr, min(t) AS started_at, count(*) AS hits, date_diff('second', min(t), max(t)) AS duration_s
+FROM g GROUP BY remote_addr, session
+"""
+
+WEBLOG_FAILED_REQUESTS_SQL = LOG_RECORDS_SQL + """,
+f AS (SELECT * FROM r WHERE status >= 400),
+sites AS (
+  SELECT request, status, domain, row_number() OVER (PARTITION BY request, status ORDER BY count(*) DESC, domain) AS k
+  FROM f WHERE http_referer <> '"-"' GROUP BY request, status, domain)
+SELECT f.request, f.status, count(*) AS failures, count(DISTINCT remote_addr) AS unique_ips, any_value(s.domain) AS top_domain
+FROM f LEFT JOIN sites s ON s.request = f.request AND s.status = f.status AND s.k = 1 GROUP BY f.request, f.status
+"""

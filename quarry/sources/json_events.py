@@ -15,6 +15,24 @@ from quarry.functions.text import parse_int
 EVENT_COLUMNS = ["line_id", "cid", "ts", "type", "amount", "tags", "city", "corrupt"]
 
 
+def parse_objects(lines: DataFrame, keep: list[str], line: str = "line") -> DataFrame:
+    """The columns of ``keep`` and the line's object as a variant ``record``;
+    NULL unless the line is one JSON object and nothing else.
+
+    The line is read as the only element of an array, and a hash of the line
+    follows it.  Text that closes the array early hides that hash, which no
+    line can hold itself, and more than one value makes the array longer.
+    """
+    mark = F.xxhash64(F.col(line))
+    framed = F.concat(F.lit('{"line":['), F.col(line), F.lit('],"end":'), mark.cast("string"), F.lit("}"))
+    parsed = lines.select(*keep, mark.alias("_mark"), F.try_parse_json(framed).alias("_framed"))
+    whole = F.try_variant_get("_framed", "$.end", "long") == F.col("_mark")
+    is_object = F.schema_of_variant(F.try_variant_get("_framed", "$.line[0]", "variant")).startswith("OBJECT")
+    alone = F.try_variant_get("_framed", "$.line[1]", "variant").isNull()
+    record = F.when(whole & is_object & alone, F.try_variant_get("_framed", "$.line[0]", "variant"))
+    return parsed.select(*keep, record.alias("record"))
+
+
 def parse_events(lines: DataFrame, line: str = "line", keep: list[str] | None = None) -> DataFrame:
     """``line_id, cid, ts, type, amount, tags, city, corrupt`` per line, plus
     the input columns named in ``keep``.
@@ -24,27 +42,18 @@ def parse_events(lines: DataFrame, line: str = "line", keep: list[str] | None =
     field NULL and ``corrupt`` true; so has one that repeats a key.
     """
     kept = list(keep or [])
-    # In brackets, text around the object makes the array invalid or longer.
-    array = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit("]")))
-    parsed = lines.select("line_id", *kept, array.alias("j"))
-    is_object = F.schema_of_variant(F.try_variant_get("j", "$[0]", "variant")).startswith("OBJECT")
-    alone = F.try_variant_get("j", "$[1]", "variant").isNull()
-    corrupt = ~F.coalesce(is_object & alone, F.lit(False))
-
-    def ok(c):
-        return F.when(~corrupt, c)
 
     def field(path: str, kind: str = "string"):
-        return F.try_variant_get("j", f"$[0].{path}", kind)
+        return F.try_variant_get("record", f"$.{path}", kind)
 
-    return parsed.select(
+    return parse_objects(lines, ["line_id", *kept], line).select(
         "line_id",
-        ok(parse_int(field("cid"), "bigint")).alias("cid"),
-        ok(F.try_to_timestamp(field("ts"))).alias("ts"),
-        ok(field("type")).alias("type"),
-        ok(field("amount").try_cast("double")).alias("amount"),
-        ok(field("tags", "array<string>")).alias("tags"),
-        ok(field("geo.city")).alias("city"),
-        corrupt.alias("corrupt"),
+        parse_int(field("cid"), "bigint").alias("cid"),
+        F.try_to_timestamp(field("ts")).alias("ts"),
+        field("type").alias("type"),
+        field("amount").try_cast("double").alias("amount"),
+        field("tags", "array<string>").alias("tags"),
+        field("geo.city").alias("city"),
+        F.col("record").isNull().alias("corrupt"),
         *kept,
     )

@@ -26,15 +26,6 @@ def current_model_path(spark: SparkSession, models: str) -> str:
     return f"{models}/batch_id={model_versions(spark, models)[-1]}"
 
 
-def add_counts(model: DataFrame, counts: DataFrame) -> DataFrame:
-    """A model whose word counts are ``model``'s plus ``counts``."""
-    both = model.select("word", "ham_count", "spam_count").unionByName(
-        counts.select("word", "ham_count", "spam_count")
-    )
-    summed = both.groupBy("word").agg(F.sum("ham_count").alias("ham_count"), F.sum("spam_count").alias("spam_count"))
-    return S.weights_from_counts(summed)
-
-
 def run_feedback_retrain(
     spark: SparkSession,
     training: DataFrame,
@@ -66,7 +57,7 @@ def run_feedback_retrain(
         before = [v for v in model_versions(spark, models) if v < batch_id]
         previous = load_model(spark, f"{models}/batch_id={before[-1]}")
         stored = spark.read.parquet(f"{work}/feedback_counts/batch_id={batch_id}")
-        save_model(add_counts(previous, stored), f"{models}/batch_id={batch_id}")
+        save_model(S.add_counts(previous, stored), f"{models}/batch_id={batch_id}")
 
     feedback = table_stream(spark, feedback_root, files_per_batch).dropDuplicates(["fb_id"])
     run_available(feedback.writeStream.foreachBatch(per_batch), checkpoint)

@@ -14,7 +14,7 @@ from quarry.streaming import weblog as stream
 
 
 def test_only_a_single_json_object_is_valid(spark):
-    bad = ["", "   ", '{"cid":1} junk', '{"cid":1}{"cid":2}', '{"cid":1},{"cid":2}', "{'cid':1}", "NaN", "7", "[1]", "null", '{"cid":']
+    bad = ["", "   ", '{"cid":1} junk', '{"cid":1}{"cid":2}', '{"cid":1},{"cid":2}', "{'cid':1}", "NaN", "7", "[1]", "null", '{"cid":', '{"cid":1}] junk', '{"cid":1}] ,{"a":2', '{"cid":1}],"end":7} x', '{"cid":1}]}']
     good = ['{"cid":48213377059,"tags":"x"}', '{"cid":"48213377059","geo":"x"}', ' {"cid":48213377059, "tags":["a"], "geo":{"city":"b"}} ', "{}"]
     lines = spark.createDataFrame(list(enumerate(bad + good)), "line_id long, line string")
     rows = parse_events(lines).orderBy("line_id").collect()

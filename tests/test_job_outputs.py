@@ -58,7 +58,8 @@ def test_global_row_number_text_is_in_order(spark, tables, scratch):
 
 def test_words_by_frequency_outputs(spark, tables, scratch):
     table = text.words_by_frequency(spark, tables, scratch)
-    assert glob.glob(f"{scratch}/counts/part-*.seq")
+    stored = {(r.word, r.n) for r in spark.read.parquet(f"{scratch}/counts").collect()}
+    assert stored == {(r.word, r.n) for r in table.collect()}
     lines = _ordered_lines(f"{scratch}/text")
     expected = [f"{r.n}\t{r.word}" for r in table.orderBy("position").collect()]
     assert lines == expected
