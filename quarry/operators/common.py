@@ -19,6 +19,31 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Most repeated ids that are broadcast, about 100 MB as a hash table of longs.
+REPEATED_MAX_ROWS = 4_000_000
+
+
+def one_per_id(rows: DataFrame, key: str, path: str) -> DataFrame:
+    """Drop copies: rows with an equal ``key`` (a long) are equal as a whole.
+
+    Ids that repeat are found from the id column alone and stored at
+    ``path``.  Only their rows go through a ``distinct``; all others, however
+    wide, stay where they are read.  All rows go through it where too many ids
+    repeat to be broadcast, and where ``rows``, a stored table, has fewer
+    partitions than there are cores: it has to be dealt out anyway.
+    """
+    spark = rows.sparkSession
+    if rows.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        return rows.distinct()
+    repeated = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(key)
+    repeated.write.mode("errorifexists").parquet(path)
+    repeated = spark.read.schema(repeated.schema).parquet(path)
+    if repeated.count() > REPEATED_MAX_ROWS:
+        return rows.distinct()
+    known = F.broadcast(repeated)
+    return rows.join(known, key, "left_anti").unionByName(rows.join(known, key, "left_semi").distinct())
+
+
 def top_k_per_group(
     df: DataFrame, group: list[str], order: list[Column], k: int, rank_col: str = "rank"
 ) -> DataFrame:

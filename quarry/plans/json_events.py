@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.common import one_per_id
 from quarry.operators.funnel import funnel
 from quarry.plans._io import output_dir
 from quarry.plans.people import run_sql_over
@@ -17,16 +18,16 @@ EVENTS_VIEW = "events_v"
 CUSTOMER_EVENTS_STATEMENT = f"SELECT line_id, ts, type, amount FROM {EVENTS_VIEW} WHERE cid = :cid"
 
 
-def _distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # Re-delivered rows are exact copies: a hash distinct removes them.
-    return read_table(spark, tables_dir, "json_lines").select("line_id", "line").distinct()
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "json_lines").select("line_id", "line")
 
 
 def scan_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse each distinct event line; corrupt lines go with their raw text
     to a side output.  Returns the parsed events with the corrupt flag."""
     out = output_dir(spark, "scan_json", out_dir)
-    parsed = parse_events(_distinct_lines(spark, tables_dir), keep=["line"])
+    lines = one_per_id(_lines(spark, tables_dir), "line_id", f"{out}/repeated_ids")
+    parsed = parse_events(lines, keep=["line"])
     table = materialize(
         parsed.select(*EVENT_COLUMNS, F.when(F.col("corrupt"), F.col("line")).alias("raw_line")),
         f"{out}/parsed",
@@ -38,8 +39,11 @@ def scan_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 
 def json_event_lookup(spark: SparkSession, tables_dir: str, cid: int = 48213377059) -> DataFrame:
-    """One customer's events, selected by SQL over the parsed-events view."""
-    events = parse_events(_distinct_lines(spark, tables_dir)).where(~F.col("corrupt"))
+    """One customer's events, selected by SQL over the parsed-events view.
+
+    Re-delivered rows are dropped after parsing, so the customer is picked out
+    before anything is shuffled."""
+    events = parse_events(_lines(spark, tables_dir)).where(~F.col("corrupt")).distinct()
     return run_sql_over(events, EVENTS_VIEW, CUSTOMER_EVENTS_STATEMENT, {"cid": cid})
 
 
@@ -50,9 +54,10 @@ def json_event_funnel(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Customers who get from viewing to clicking, to the cart and to an order.
 
     The events are parsed once and stored with the columns that the steps read.
+    Re-delivered rows may stay: a step looks for the earliest event only.
     """
     out = output_dir(spark, "json_event_funnel", out_dir)
-    events = parse_events(_distinct_lines(spark, tables_dir)).where(F.col("type").isin(FUNNEL_STEPS))
+    events = parse_events(_lines(spark, tables_dir)).where(F.col("type").isin(FUNNEL_STEPS))
     return funnel(materialize(events.select("cid", "ts", "type"), f"{out}/events"), FUNNEL_STEPS, "cid", out)
 
 

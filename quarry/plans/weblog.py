@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import weblog as W
+from quarry.operators.common import one_per_id
 from quarry.plans._io import output_dir
 from quarry.sources.sinks import kv_line, materialize, write_kv_text
 from quarry.tables import read_table
@@ -35,7 +36,7 @@ def weblog_parse(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """Parse every distinct log line; write the parsed table and quarantine
     invalid lines (``line_id``, raw ``line``) in their own folder."""
     out = output_dir(spark, "weblog_parse", out_dir)
-    lines = W.one_per_line_id(_lines(spark, tables_dir))
+    lines = one_per_id(_lines(spark, tables_dir), "line_id", f"{out}/repeated_ids")
     parsed = W.parse_log(lines, keep_line=True).select(
         *W.RECORD_COLUMNS, "valid", F.when(~F.col("valid"), F.col("line")).alias("raw_line")
     )

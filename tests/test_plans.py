@@ -61,3 +61,26 @@ def test_log_is_split_once_per_line(spark):
     plan = _plan(weblog.filter_valid_requests(spark, os.path.join(data_root(), "sf0.001")))
     final = plan.split("== Initial Plan ==")[0]
     assert final.count("split(rtrim(line") == 1
+
+
+def test_only_repeated_rows_are_shuffled_whole(spark, scratch):
+    from quarry.operators.common import one_per_id
+
+    rows = [(i % 990, f"line {i % 990}") for i in range(1000)]
+    spark.createDataFrame(rows, "line_id long, line string").repartition(16).write.parquet(f"{scratch}/in")
+    lines = spark.read.parquet(f"{scratch}/in")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128MB")
+    try:
+        kept = one_per_id(lines, "line_id", f"{scratch}/repeated")
+        before, after = _plan(kept).split("Exchange hashpartitioning")
+        assert "LeftAnti" in before and "LeftSemi" in after
+        assert os.path.isdir(f"{scratch}/repeated") and sorted(tuple(r) for r in kept.collect()) == sorted(set(rows))
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_lookup_filters_events_before_the_shuffle(spark):
+    from quarry.plans import json_events
+
+    plan = _plan(json_events.json_event_lookup(spark, os.path.join(data_root(), "sf0.001")))
+    assert "48213377059" in plan.split("Exchange hashpartitioning")[-1]
