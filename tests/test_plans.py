@@ -84,3 +84,18 @@ def test_lookup_filters_events_before_the_shuffle(spark):
 
     plan = _plan(json_events.json_event_lookup(spark, os.path.join(data_root(), "sf0.001")))
     assert "48213377059" in plan.split("Exchange hashpartitioning")[-1]
+
+
+def test_micro_batch_words_are_counted_before_the_shuffle(spark):
+    from quarry.streaming.text import batch_word_counts
+
+    plan = _plan(batch_word_counts(spark.createDataFrame([("/a", "x y x")], "path string, line string")))
+    assert "partial_count" in plan.split("Exchange hashpartitioning")[1] and plan.count("Exchange") == 1
+
+
+def test_sequence_files_are_read_without_python(spark, scratch):
+    from quarry.sources.seqfile import read_sequence_file, write_sequence_file
+
+    write_sequence_file(spark.createDataFrame([("a", 1)], "word string, n long"), "word", "n", f"{scratch}/seq")
+    back = read_sequence_file(spark, f"{scratch}/seq")
+    assert back.columns == ["key", "value"] and "PythonRDD" not in back._jdf.queryExecution().toRdd().toDebugString()
