@@ -39,9 +39,15 @@ _ATTRIBUTE = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-# Elements without an end tag, and those whose end tag is often left out.
+# Elements without an end tag.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_LEAF = set("dd dt li option p td th tr".split())
+# Elements whose end tag is often left out: they end where one of their siblings
+# begins, and never beyond the element that holds them all.
+_SIBLINGS = {
+    tag: (siblings, parents)
+    for siblings, parents in (({"li"}, {"ul", "ol", "menu"}), ({"dt", "dd"}, {"dl"}), ({"td", "th"}, {"tr", "table"}), ({"tr"}, {"table"}))
+    for tag in siblings
+}
 _OUTER = {"html", "head", "body", "main", "article"}
 _ASIDE_TAGS = set("nav header footer aside form menu dialog button fieldset".split())
 _ASIDE_NAMES = set(
@@ -58,7 +64,10 @@ _PROPERTY = re.compile(r"\b(?:has|not?|with|without)\b.*")
 # How surely an element lies in an aside region.
 _PERHAPS, _SURELY = 1, 2
 
-# Labelled blocks: inside an aside region, inside an article region, words and
+# How surely an element holds the page's article: its main part may also hold menus.
+_MAIN, _ARTICLE = 1, 2
+
+# Labelled blocks: inside an aside region, in the main part (1) or an article (2), words and
 # link density of the block, then of the one before and the one after; main text?
 EXAMPLES = [
     (1, 0, 6, 1.0, 0, 0.0, 12, 0.0, 0),
@@ -80,6 +89,12 @@ EXAMPLES = [
     (0, 1, 5, 1.0, 5, 1.0, 5, 1.0, 0),
     (0, 1, 3, 1.0, 40, 0.0, 4, 1.0, 0),
     (0, 1, 4, 1.0, 4, 1.0, 0, 0.0, 0),
+    (0, 2, 5, 1.0, 5, 1.0, 5, 1.0, 1),
+    (0, 2, 3, 1.0, 40, 0.0, 4, 1.0, 1),
+    (0, 2, 4, 1.0, 4, 1.0, 0, 0.0, 1),
+    (0, 2, 60, 0.0, 4, 1.0, 50, 0.0, 1),
+    (1, 2, 60, 0.0, 50, 0.0, 50, 0.0, 0),
+    (1, 2, 3, 1.0, 50, 0.0, 0, 0.0, 0),
     (0, 0, 60, 0.0, 3, 1.0, 50, 0.0, 1),
     (0, 0, 25, 0.1, 50, 0.0, 30, 0.0, 1),
     (0, 0, 30, 0.0, 2, 1.0, 3, 1.0, 1),
@@ -138,7 +153,7 @@ class Block:
     """Text of one region between two block-level tags."""
 
     aside: bool
-    article: bool
+    article: int
     parts: list[str] = field(default_factory=list)
     linked: list[str] = field(default_factory=list)
     text: str = ""
@@ -153,16 +168,16 @@ class Block:
         return self
 
 
-def _region(tag: str, attributes: str, aside: int, article: bool) -> tuple[int, bool]:
+def _region(tag: str, attributes: str, aside: int, article: int) -> tuple[int, int]:
     """Region of an element's content, from the region around it.
 
     The page's main element is never part of an aside.  Nor is an article whose
     wrapper only has a layout name or is a form, as some sites wrap whole pages.
     """
     if tag == "main":
-        return 0, True
+        return 0, max(article, _MAIN)
     if tag == "article":
-        return aside if aside == _SURELY else 0, True
+        return aside if aside == _SURELY else 0, _ARTICLE
     if tag in _OUTER or aside == _SURELY:
         return aside, article
     if tag in _ASIDE_TAGS:
@@ -176,14 +191,35 @@ def _region(tag: str, attributes: str, aside: int, article: bool) -> tuple[int,
     return aside, article
 
 
+def _end(stack: list[tuple[str, int, int]], tags: set[str], within: set[str]) -> None:
+    """End the innermost open element of ``tags``, with all that it holds,
+    but none outside the innermost element of ``within``."""
+    for depth in range(len(stack) - 1, 0, -1):
+        if stack[depth][0] in tags:
+            del stack[depth:]
+            return
+        if stack[depth][0] in within:
+            return
+
+
+def _end_inline(stack: list[tuple[str, int, int]], tag: str) -> None:
+    """End an inline element, if it is open inside the innermost block."""
+    for depth in range(len(stack) - 1, 0, -1):
+        if stack[depth][0] == tag:
+            del stack[depth:]
+            return
+        if stack[depth][0] not in _INLINE:
+            return
+
+
 def blocks(html: str) -> list[Block]:
     """The page's non-empty text blocks in order."""
     out: list[Block] = []
-    stack = [("", 0, False)]
+    stack = [("", 0, 0)]
     # The blocks of the current line, by region: an inline element of another
     # region stands apart and does not cut the text around it in two.
-    line: dict[tuple[bool, bool], Block] = {}
-    leaf, in_link, at = 0, False, 0
+    line: dict[tuple[bool, int], Block] = {}
+    paragraph, in_link, at = 0, False, 0
 
     def add(text: str) -> None:
         if not text:
@@ -211,24 +247,24 @@ def blocks(html: str) -> list[Block]:
         inline = tag in _INLINE
         if not inline:
             line = {}
-            if leaf and (tag not in _VOID or tag == "hr"):
-                # A paragraph, item or cell ends here with all that it holds.
-                del stack[leaf:]
-                leaf = 0
+            if paragraph and (tag not in _VOID or tag == "hr"):
+                # A paragraph ends here with all that it holds.
+                del stack[paragraph:]
+                paragraph = 0
         if tag in _VOID:
             continue
+        siblings, parents = _SIBLINGS.get(tag, (set(), set()))
         if not found["close"]:
             if not found["attributes"].endswith("/"):
-                if tag in _LEAF:
-                    leaf = len(stack)
+                if siblings:
+                    _end(stack, siblings, parents)
+                if tag == "p":
+                    paragraph = len(stack)
                 stack.append((tag, *_region(tag, found["attributes"], *stack[-1][1:])))
-        elif tag not in _LEAF:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
-                    break
-                if inline and stack[depth][0] not in _INLINE:
-                    break
+        elif inline:
+            _end_inline(stack, tag)
+        elif tag != "p":
+            _end(stack, {tag}, parents)
     add(html[at:])
     return [b for b in out if b.close().text]
 
@@ -236,7 +272,7 @@ def blocks(html: str) -> list[Block]:
 def main_text(html: str, tree: Node) -> str:
     """Kept blocks in page order, joined by one space."""
     found = blocks(html)
-    edge = Block(False, False)
+    edge = Block(False, 0)
     kept = []
     for before, block, after in zip([edge, *found], found, [*found[1:], edge]):
         features = (block.aside, block.article, block.words, block.links, before.words, before.links, after.words, after.links)

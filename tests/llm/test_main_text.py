@@ -29,6 +29,12 @@ PAGES = {
     f"<head><title>Site</title><script>'<body>'</script><meta name=a><body><article><p>{PROSE}</p></article>": PROSE,
     f"<!doctype html><head><title>Site</title><style>p{{}}</style><article><p>{PROSE}</p></article>": PROSE,
     f"<html><head><title/><script src='a.js'/></head><body><article><p>{PROSE}</p></article><script>1</script></body></html>": PROSE,
+    f"<article><p>{PROSE}</p></article><ul><li class='comment'><p>{PROSE}</p><p>{PROSE}</p></li><li class=comment><div>{PROSE}</div></ul>": PROSE,
+    f"<table><tr><td class='sidebar'><div>{PROSE}</div><table><tr><td>{PROSE}</td></tr></table>{PROSE}</td><td><article><p>{PROSE}</p></article></td></tr></table>": PROSE,
+    f"<dl><dd class='ad'><div>{PROSE}</div><p>{PROSE}<dt>{PROSE}<dd>{PROSE}</dl>": f"{PROSE} {PROSE}",
+    f"<table><tr class='footer'><td><p>{PROSE}</p><tr><td><p>{PROSE}</table><p>{PROSE}": f"{PROSE} {PROSE}",
+    f"<article><p>{PROSE}</p><ul><li><a href=x>one</a><li><a href=y>two</a><li><a>three</a></ul><ul class='share'><li><a>post</a></ul></article>": f"{PROSE} one two three",
+    f"<article><ul><li>a<ul class='tags'><li>b</li><li>c</li></ul>d</li><li>e</ul><p>{PROSE}</p></article>": f"a d e {PROSE}",
     "": "",
     "<p>": "",
     "just words": "just words",
