@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from quarry.llm import hashing
 from quarry.llm.common import Workspace, read_table, sliced, whole_text
 from quarry.llm.components import components
+from quarry.llm.overlaps import overlaps
 from quarry.llm.passages import list_column, signed
 
 WORDS = 3
@@ -168,30 +169,6 @@ def _linked(percent: int):
     return run
 
 
-def _overlaps(one: list[np.ndarray], other: list[np.ndarray], width: int = 2048) -> np.ndarray:
-    """Members that each set of ``one`` shares with each of ``other``, as a
-    product of membership matrices over the values that both sides hold."""
-    flat = [np.concatenate(side) for side in (one, other)]
-    values = np.intersect1d(*flat)
-    entries = []
-    for side, held in zip((one, other), flat):
-        place = np.minimum(np.searchsorted(values, held), max(len(values) - 1, 0))
-        row = np.repeat(np.arange(len(side)), list(map(len, side)))
-        known = values[place] == held if len(values) else np.zeros(len(held), bool)
-        order = np.argsort(place[known], kind="stable")
-        entries.append((row[known][order], place[known][order]))
-    shared = np.zeros((len(one), len(other)), np.float32)
-    for begin in range(0, len(values), width):
-        sides = []
-        for rows, (row, place) in zip((len(one), len(other)), entries):
-            first, last = np.searchsorted(place, [begin, begin + width])
-            has = np.zeros((rows, width), np.float32)
-            has[row[first:last], place[first:last] - begin] = 1
-            sides.append(has)
-        shared += sides[0] @ sides[1].T
-    return shared
-
-
 def link_apart(rows: pa.Table, percent: int) -> pa.Table:
     """Links between documents of one tile that are in separate components, as
     many as join all components that similar documents connect."""
@@ -206,7 +183,7 @@ def link_apart(rows: pa.Table, percent: int) -> pa.Table:
     links = []
     if near.any():
         one, other, near = one[near.any(axis=1)], other[near.any(axis=0)], near[np.ix_(near.any(axis=1), near.any(axis=0))]
-        common = _overlaps([members[i] for i in one], [members[j] for j in other])
+        common = overlaps([members[i] for i in one], [members[j] for j in other])
         size = np.array(list(map(len, members)))
         near &= 100 * common >= percent * (size[one][:, None] + size[other] - common)
         for i, row in enumerate(one):

@@ -21,13 +21,13 @@ WIDTH = 50
 # Bytes in an anchor.
 GRAM = 20
 
-# An anchor found at more places than this has its windows compared one by one
-# in Spark, since a suffix array over all its segments could outgrow a task.
-COMMON = 1000
-
 # Bytes of segments that one suffix array takes, beyond those of its last anchor.
 SHARD = 2 << 20
 
+# A segment has fewer than two windows' bytes.  An anchor at more places than this
+# could fill more than a shard, so its windows are compared one by one in Spark.
+COMMON = SHARD // (2 * WIDTH)
+
 SEGMENT = ["anchor", "segment"]
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from quarry.llm import hashing
 from quarry.llm.common import Workspace, read_table, sliced, whole_text
 from quarry.llm.components import components
+from quarry.llm.overlaps import overlaps
 from quarry.llm.passages import list_column, signed
 
 WORDS = 3
@@ -39,8 +40,10 @@ SEEDS = 4
 # 64-bit cells of a bitmap signature.
 BITMAP = 64
 
-# Documents in a block of a tile comparison.
-BLOCK = 128
+# Documents in a block of a tile comparison, and n-grams that they hold in all
+# where whole sets are compared.  Crowds that fit one block are copied nowhere.
+BLOCK = 4096
+BLOCK_VALUES = 1 << 22
 
 # Sets in a block when links are counted, and values that they hold in all.
 COUNTED_BLOCK = 1024
@@ -205,18 +208,33 @@ def _link(rows: pa.Table, percent: int, exact: bool) -> pa.Table:
     """
     ids, component = rows["doc_id"].to_pylist(), rows["component"].to_numpy()
     joined = component.copy() if exact else np.arange(len(ids))
-    sets = _numpy(rows["members"].combine_chunks()) if exact else []
+    near = [(i, later[component[later] != component[i]]) for i, later in _near(rows, percent)]
+    near = [(i, later) for i, later in near if len(later)]
+    if exact and near:
+        near = _confirmed(rows, near, percent)
     links = []
-    for i, later in _near(rows, percent):
-        for j in later[(component[later] != component[i]) & (joined[later] != joined[i])].tolist():
-            if joined[i] != joined[j] and (
-                not exact or _similar(len(np.intersect1d(sets[i], sets[j], assume_unique=True)), len(sets[i]), len(sets[j]), percent)
-            ):
+    for i, later in near:
+        for j in later[joined[later] != joined[i]].tolist():
+            if joined[i] != joined[j]:
                 links.append((ids[i], ids[j]))
                 joined[joined == joined[j]] = joined[i]
     return pa.table([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
+def _confirmed(rows: pa.Table, near: list[tuple[int, np.ndarray]], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Of the pairs in ``near`` those whose sets are similar."""
+    size, block, sets = rows["size"].to_numpy(), rows["block"].to_numpy(), _numpy(rows["members"].combine_chunks())
+    sides = [np.flatnonzero(block == rows[c][0].as_py()) for c in ("low", "high")]
+    shared = overlaps(*([sets[i] for i in side] for side in sides))
+    place = np.zeros((2, len(size)), np.int64)
+    for side, at in zip(sides, place):
+        at[side] = np.arange(len(side))
+    for i, later in near:
+        low = block[i] == rows["low"][0].as_py()
+        common = shared[place[0][i], place[1][later]] if low else shared[place[0][later], place[1][i]]
+        yield i, later[100 * common >= percent * (size[i] + size[later] - common)]
+
+
 TILE = ["key", "low", "high"]
 
 
@@ -379,7 +397,10 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     maybe = store.store(_link_groups(labelled.join(apart, "key"), bits, percent, exact=False), "maybe")
     group = components(maybe, store, "group")
     group = group.unionByName(group.select(F.col("component").alias("node"), "component").distinct()).toDF("doc_id", "key")
-    group = group.join(group.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "key")
+    # A group counts as more documents if their sets are large.
+    held = F.sum("size") * (BLOCK / BLOCK_VALUES)
+    sizes = group.join(sets.select("doc_id", "size"), "doc_id").groupBy("key").agg(F.greatest(F.count(F.lit(1)), held).alias("n"))
+    group = group.join(sizes, "key")
     group = group.join(labelled.select("doc_id", "component").distinct(), "doc_id")
     more = store.store(_link_groups(group, sets.drop(*SET), percent, exact=True), "more")
     whole = components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more), store, "whole")
