@@ -174,6 +174,8 @@ def remove_earlier_strings(
     rows, texts, compared = prepare(docs, store, byte_values, width, gram, twice=False, common=common)
     kind = "doc_id long, text_a long, text_b long, anchor long, segment long, often boolean, start int, content binary"
     places = store.store(compared.mapInArrow(_segments(width, gram), kind), "segments")
+    for name in ("counts", "shared"):
+        store.discard(name)
 
     # One row per distinct segment, with the first document that holds it.
     distinct = store.store(places.groupBy(*SEGMENT, "often", "content").agg(F.min("doc_id").alias("first_id")), "distinct")
@@ -187,6 +189,8 @@ def remove_earlier_strings(
     # Later documents lose a known segment whole, the first one what was found.
     owned = distinct.select(*SEGMENT, "first_id", (F.octet_length("content") - width).alias("last")).join(found, SEGMENT, "left")
     owned = store.store(owned, "owned")
+    for name in ("distinct", "earliest", "found"):
+        store.discard(name)
     held = places.select(*ROW, *SEGMENT, "start").join(owned.hint("shuffle_hash"), SEGMENT)
     later = F.col("doc_id") > F.col("first_id")
     lost = held.where(later | F.col("froms").isNotNull()).select(
@@ -198,7 +202,7 @@ def remove_earlier_strings(
     spans = lists.select(*ROW, F.flatten("x.froms").alias("froms"), F.flatten("x.tos").alias("tos"))
     copies = rows.join(texts, TEXT).where("doc_id > first_id").select(*ROW, F.lit(True).alias("copied")).distinct()
     verdicts = store.store(copies.join(spans, ROW, "full"), "verdicts")
-    for name in ("segments", "distinct", "found"):
+    for name in ("segments", "owned"):
         store.discard(name)
     judged = keyed_text(docs, carry).join(verdicts.hint("shuffle_hash"), ROW, "left")
     carried = ["row"] if carry else []
