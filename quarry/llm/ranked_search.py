@@ -1,20 +1,27 @@
-"""Exact BM25 search of documents by documents, with block-max pruning.
-
-The documents are dealt to shards, and every shard gets an inverted index.  Its
-postings are cut into blocks of neighbouring documents, with the largest score
-part that each term has in each block.  A query adds these up to a bound for
-every block, opens the most promising blocks first, and leaves out the blocks
-whose bound is below the score of the worst hit it would still return.  Document
-frequencies and the mean length come from all documents, so the best hits of
-the shards merge into the exact ranking.
+"""Exact BM25 search of documents by documents, with block-max WAND pruning.
+
+Each task cuts its documents into shards of a bounded number of postings and
+builds an inverted index of one shard at a time.  The best hits that a query has
+found so far set the score that a document of the next shard has to reach:
+
+* the weakest lists, which together add little to it, are left for later;
+* a document is a pivot if its score in the other lists can still reach it with
+  the largest parts of the weak lists, first over all documents and then in the
+  document's own block;
+* the weak lists are read only in the blocks of pivots.
+
+Document frequencies and the mean length come from all documents, so the best
+hits of all tasks merge into the exact ranking.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +35,19 @@ HITS = 10
 K1 = 1.2
 B = 0.75
 
-# Documents in a shard, queries that meet a shard at once, documents in a block.
-SHARD = 16_384
-QUERIES = 4_096
-BLOCK = 64
+# Bytes of terms in a shard (eight a posting), documents in a block, and words
+# of all queries that are sent to the tasks at once (16 bytes each).
+SHARD = 8 << 20
+BLOCK = 8
+QUERY_WORDS = 1 << 19
+
+# Lists are weak as long as they add up to this share of the score to reach.  A
+# larger share reads fewer lists but leaves more pivots (at 1/4, about one in a
+# hundred documents).
+WEAK = 0.25
+
+# Scores are rounded to this many places before hits are ordered.
+PLACES = 9
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,73 +64,131 @@ def _expand(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(begins - (np.cumsum(sizes) - sizes), sizes)
 
 
-class Index:
-    """Inverted index of one shard, with the largest score part of every term
-    in every block of documents."""
-
-    def __init__(self, ids: np.ndarray, lengths: np.ndarray, terms: list[np.ndarray], times: list[np.ndarray], mean: float) -> None:
-        order = np.argsort(ids, kind="stable")
-        self.ids = ids[order]
-        terms, times = [terms[i] for i in order], [times[i] for i in order]
-        doc = np.repeat(np.arange(len(ids)), [len(t) for t in terms])
-        term, count = np.concatenate(terms), np.concatenate(times).astype(float)
-        part = count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[order][doc] / mean))
-        order = np.argsort(term, kind="stable")
-        term, self.doc, self.part = term[order], doc[order], part[order]
-        self.terms, first = np.unique(term, return_index=True)
+class Shard:
+    """Inverted index of some documents, each with at least one word.
+
+    Every list, and every block of neighbouring documents in it, comes with its
+    largest score part.
+    """
+
+    def __init__(self, ids: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, terms: np.ndarray, times: np.ndarray, mean: float) -> None:
+        self.ids = ids
+        doc = np.repeat(np.arange(len(ids)), sizes)
+        part = times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[doc] / mean))
+        order = np.argsort(terms, kind="stable")
+        terms, self.doc, self.part = terms[order], doc[order], part[order]
         block = self.doc // BLOCK
-        fresh = np.append(True, (term[1:] != term[:-1]) | (block[1:] != block[:-1]))[: len(term)]
-        self.begins = np.flatnonzero(fresh)
-        self.ends = np.append(self.begins[1:], len(term))
+        opens_list = np.append(True, terms[1:] != terms[:-1])
+        self.begins = np.flatnonzero(opens_list | np.append(True, block[1:] != block[:-1]))
+        self.ends = np.append(self.begins[1:], len(terms))
         self.block = block[self.begins]
-        self.most = np.maximum.reduceat(self.part, self.begins) if len(term) else self.part
-        self.first = np.searchsorted(self.begins, np.append(first, len(term)))
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, leave_out: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best documents, ties to smaller ids."""
-        at = np.minimum(np.searchsorted(self.terms, terms), max(len(self.terms) - 1, 0))
-        known = self.terms[at] == terms if len(self.terms) else np.zeros(len(terms), bool)
-        at, weights = at[known], weights[known]
-        entries = _expand(self.first[at], self.first[at + 1])
-        weight = np.repeat(weights, self.first[at + 1] - self.first[at])
-        blocks = len(self.ids) // BLOCK + 1
-        # The margin keeps rounding from pruning a block that holds a tie.
-        bound = np.bincount(self.block[entries], weight * self.most[entries], blocks) * (1 + 1e-9)
-        promising = np.argsort(-bound, kind="stable")[: np.count_nonzero(bound)]
-        scores, opened, step, least = np.zeros(len(self.ids)), 0, 4, 0.0
-        while opened < len(promising) and bound[promising[opened]] >= least:
-            chosen = np.zeros(blocks, bool)
-            chosen[promising[opened : opened + step]] = True
-            taken = chosen[self.block[entries]]
-            begins, ends = self.begins[entries[taken]], self.ends[entries[taken]]
-            postings = _expand(begins, ends)
-            scores += np.bincount(self.doc[postings], np.repeat(weight[taken], ends - begins) * self.part[postings], len(scores))
-            scores[self.ids == leave_out] = 0
-            opened, step = opened + step, step * 2
-            least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-        hits = np.flatnonzero((scores > 0) & (scores >= least))
-        hits = hits[np.lexsort((self.ids[hits], -np.round(scores[hits], 9)))][:k]
-        return self.ids[hits], np.round(scores[hits], 9)
-
-
-FOUND = pa.schema([("query_id", pa.int64()), ("doc_id", pa.int64()), ("score", pa.float64())])
-
-
-def _search(k: int, mean: float):
-    lists = lambda column: [row.values.to_numpy(zero_copy_only=False) for row in column.combine_chunks()]
-
-    def run(docs: pa.Table, queries: pa.Table) -> pa.Table:
-        if not docs.num_rows or not queries.num_rows:
-            return FOUND.empty_table()
-        index = Index(docs["doc_id"].to_numpy(), docs["length"].to_numpy(), lists(docs["terms"]), lists(docs["times"]), mean)
-        ids = queries["query_id"].to_pylist()
-        hits = [index.search(t, w, k, i) for i, t, w in zip(ids, lists(queries["words"]), lists(queries["weights"]))]
-        query = np.repeat(np.array(ids, np.int64), [len(h[0]) for h in hits])
-        return pa.table([pa.array(query), *(pa.array(np.concatenate([h[i] for h in hits])) for i in (0, 1))], schema=FOUND)
+        self.block_most = np.maximum.reduceat(self.part, self.begins)
+        lists = np.flatnonzero(opens_list)
+        self.terms, self.most = terms[lists], np.maximum.reduceat(self.part, lists)
+        self.lists = np.append(lists, len(terms))
+        self.blocks = np.searchsorted(self.begins, self.lists)
+
+    def places(self, terms: np.ndarray) -> np.ndarray:
+        """The number of each term's list, or -1."""
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        return np.where(self.terms[at] == terms, at, -1)
+
+    def _scores(self, begins: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        postings = _expand(begins, ends)
+        return np.bincount(self.doc[postings], np.repeat(weights, ends - begins) * self.part[postings], len(self.ids))
+
+    def search(self, lists: np.ndarray, weights: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of all documents that share a word and score at
+        least ``least``."""
+        reach = weights * self.most[lists]
+        order = np.argsort(reach)
+        lists, weights, reach = lists[order], weights[order], np.cumsum(reach[order])
+        weak = int(np.searchsorted(reach, least * WEAK))
+        strong = lists[weak:]
+        scores = self._scores(self.lists[strong], self.lists[strong + 1], weights[weak:])
+        pivots = np.flatnonzero(scores)
+        if weak:
+            pivots = pivots[scores[pivots] + reach[weak - 1] >= least]
+        if weak and len(pivots):
+            first, last = self.blocks[lists[:weak]], self.blocks[lists[:weak] + 1]
+            entries, weight = _expand(first, last), np.repeat(weights[:weak], last - first)
+            rest = np.bincount(self.block[entries], weight * self.block_most[entries], len(self.ids) // BLOCK + 1)
+            pivots = pivots[scores[pivots] + rest[pivots // BLOCK] >= least]
+            opened = np.zeros(len(rest), bool)
+            opened[pivots // BLOCK] = True
+            taken = opened[self.block[entries]]
+            scores += self._scores(self.begins[entries[taken]], self.ends[entries[taken]], weight[taken])
+        hits = pivots[scores[pivots] >= least]
+        return self.ids[hits], scores[hits]
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best different ids, ties to the smaller one."""
+    order = np.lexsort((ids, -scores))
+    first = np.sort(np.unique(ids[order], return_index=True)[1])[:k]
+    return ids[order][first], scores[order][first]
+
+
+class Queries(NamedTuple):
+    """Queries with the words of all of them in one array; those of query ``i``
+    end at ``ends[i]``."""
+
+    ids: np.ndarray
+    ends: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+
+def _flat(column: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return column.flatten().to_numpy(zero_copy_only=False)
+
+
+def _lengths(column: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(column).to_numpy(zero_copy_only=False)
+
+
+def _search(sent, k: int, mean: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Search one partition's documents for the broadcast queries ``sent``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked: Queries = sent.value
+        best = [(np.zeros(0, np.int64), np.zeros(0))] * len(asked.ids)
+        for batch in sliced(batches, "terms", SHARD):
+            ids, lengths, terms, times = (batch.column(c) for c in ("doc_id", "length", "terms", "times"))
+            shard = Shard(ids.to_numpy(), lengths.to_numpy(), _lengths(terms), _flat(terms), _flat(times), mean)
+            places = shard.places(asked.terms)
+            for i, (begin, end) in enumerate(zip(np.append(0, asked.ends), asked.ends)):
+                known = np.flatnonzero(places[begin:end] >= 0) + begin
+                # A score just below the worst hit's may still round to a tie with it.
+                least = max(best[i][1][-1] - 10.0**-PLACES, 0.0) if len(best[i][0]) == k else 0.0
+                found, scores = shard.search(places[known], asked.weights[known], least)
+                other = found != asked.ids[i]
+                if other.any():
+                    found, scores = found[other], np.round(scores[other], PLACES)
+                    best[i] = _best(np.append(best[i][0], found), np.append(best[i][1], scores), k)
+        if best:
+            query = np.repeat(asked.ids, [len(b[0]) for b in best])
+            hits = [np.concatenate([b[i] for b in best]) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (query, *hits)], ["query_id", "doc_id", "score"])
 
     return run
 
 
+def _weighted_queries(counted: DataFrame, is_query: F.Column, store: Workspace, documents: int) -> tuple[DataFrame, int]:
+    """``query_id, words, weights, turn`` and the number of turns.  Each turn
+    holds about ``QUERY_WORDS`` words (a longer query stands alone at worst)."""
+    asked = counted.where(is_query).select(F.col("doc_id").alias("query_id"), F.explode("terms").alias("term")).distinct()
+    asked = store.store(asked, "asked")
+    turns = max(1, -(-asked.count() // QUERY_WORDS))
+    held = counted.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    rarity = F.log(1 + (F.lit(documents) - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("weight")
+    wanted = held.join(asked.select("term").distinct(), "term").select("term", rarity)
+    listed = asked.join(store.store(wanted, "weights"), "term").groupBy("query_id").agg(F.collect_list(F.struct("term", "weight")).alias("x"))
+    turn = F.pmod(F.xxhash64("query_id"), F.lit(turns)).alias("turn")
+    return store.store(listed.select("query_id", F.col("x.term").alias("words"), F.col("x.weight").alias("weights"), turn), "queries"), turns
+
+
 def search(docs: DataFrame, is_query: F.Column, k: int = HITS) -> DataFrame:
     """``query_id, rank, doc_id, score``: for each document that meets
     ``is_query`` the ``k`` other documents of largest BM25 score.
@@ -122,32 +196,32 @@ def search(docs: DataFrame, is_query: F.Column, k: int = HITS) -> DataFrame:
     The whole text is the query, each distinct word counting once; words end at
     ASCII white space and A to Z are lower-cased.  Documents that share no word
     with the query are no hits, so null, empty and blank texts have and are
-    none.  Scores are rounded to nine places and ties go to the smaller id.
-    Rows that repeat an id should be removed before.
+    none.  Scores are rounded to nine places, and ties then go to the smaller
+    id.  Rows that repeat an id are one query with the words of all of them,
+    and one hit with the best of their scores.
+
+    Queries are sent to the tasks in turns of bounded size; each turn reads the
+    stored terms of all documents once and stores its hits.
     """
-    store = Workspace(docs.sparkSession, "ranked_search")
+    spark = docs.sparkSession
+    store = Workspace(spark, "ranked_search")
     counted = whole_text(docs).mapInArrow(_terms, "doc_id long, length long, terms array<long>, times array<int>")
     counted = store.store(counted.where("length > 0"), "terms")
-    total = counted.agg(F.count(F.lit(1)).alias("n"), F.avg("length").alias("mean"), F.count_if(is_query).alias("queries")).first()
-    asked = counted.where(is_query).select(F.col("doc_id").alias("query_id"), F.explode("terms").alias("term"))
-    asked = store.store(asked, "asked")
-    wanted = store.store(asked.select("term").distinct(), "wanted")
-    held = counted.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    rarity = F.log(1 + (F.lit(total.n) - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("weight")
-    weights = store.store(held.join(wanted, "term").select("term", rarity), "weights")
-    listed = asked.join(weights, "term").groupBy("query_id").agg(F.collect_list(F.struct("term", "weight")).alias("x"))
-    queries = store.store(listed.select("query_id", F.col("x.term").alias("words"), F.col("x.weight").alias("weights")), "queries")
-
-    shards, turns = max(1, -(-total.n // SHARD)), max(1, -(-total.queries // QUERIES))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    deal = lambda column, n: F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
-    left = counted.withColumn("shard", deal("doc_id", shards)).withColumn("turn", every(turns))
-    right = queries.withColumn("turn", deal("query_id", turns)).withColumn("shard", every(shards))
-    found = left.groupBy("shard", "turn").cogroup(right.groupBy("shard", "turn")).applyInArrow(
-        _search(k, total.mean or 1.0), "query_id long, doc_id long, score double"
-    )
+    total = counted.agg(F.count(F.lit(1)).alias("n"), F.avg("length").alias("mean")).first()
+    queries, turns = _weighted_queries(counted, is_query, store, total.n)
+    found = []
+    for turn in range(turns):
+        block = queries.where(F.col("turn") == turn).toArrow()
+        sent = spark.sparkContext.broadcast(
+            Queries(block["query_id"].to_numpy(), np.cumsum(_lengths(block["words"])), _flat(block["words"]), _flat(block["weights"]))
+        )
+        hits = counted.mapInArrow(_search(sent, k, total.mean or 1.0), "query_id long, doc_id long, score double")
+        found.append(store.store(hits, f"found/{turn}"))
+        sent.destroy()
+    hits = spark.read.schema(found[0].schema).option("recursiveFileLookup", True).parquet(f"{store.root}/found")
+    merged = hits.groupBy("query_id", "doc_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+    return merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 
 
 def documents_like(spark: SparkSession, tables_dir: str) -> DataFrame:

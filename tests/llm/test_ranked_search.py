@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def check(found, want):
 
 
 def test_sample_documents(spark, sf001, monkeypatch):
-    monkeypatch.setattr(rs, "SHARD", 300)
+    monkeypatch.setattr(rs, "QUERY_WORDS", 300)
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()]
     check(rs.documents_like(spark, sf001).collect(), expected(rows, [i for i, _ in rows if i % 100 == 0], 10))
 
@@ -49,3 +50,35 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, rank int")
     check(rs.search(docs, F.col("doc_id") % 100 == 0).collect(), expected(rows, [0, 100, 200, 300, 400], 10))
     assert rs.search(docs.where(F.lit(False)), F.col("doc_id") % 100 == 0).count() == 0
+
+
+def test_repeated_ids_are_one_hit(spark):
+    docs = spark.createDataFrame([(100, "a b c"), (2, "a b"), (2, "a b"), (2, "a"), (3, "b"), (4, "a b")], "doc_id long, text string")
+    hits = rs.search(docs, F.col("doc_id") == 100, k=2).orderBy("rank").collect()
+    assert [(h.rank, h.doc_id) for h in hits] == [(1, 2), (2, 4)] and hits[0].score == hits[1].score
+
+
+def test_pruned_search_finds_what_a_full_one_does():
+    """Any score to reach gives the same hits as scoring every document, and
+    high ones leave out postings."""
+    rng = np.random.default_rng(5)
+    bags = [np.unique(np.minimum(rng.zipf(1.3, 60), 5_000)) for _ in range(900)]
+    sizes = np.array([len(b) for b in bags])
+    terms, times = np.concatenate(bags), rng.integers(1, 9, sizes.sum())
+    shard = rs.Shard(np.arange(900), sizes * 3, sizes, terms, times, float(sizes.mean() * 3))
+    read, everything, pruned = [], 0, 0
+    whole = shard._scores
+    shard._scores = lambda begins, ends, weights: (read.append((ends - begins).sum()), whole(begins, ends, weights))[1]
+    for query in bags[:30]:
+        lists = shard.places(query)
+        weights = np.log(900 / (np.diff(shard.lists)[lists] + 1) + 1)
+        read.clear()
+        ids, scores = shard.search(lists, weights, 0.0)
+        everything += sum(read)
+        for least in np.quantile(scores, [0.1, 0.5, 0.9, 0.995]):
+            read.clear()
+            some, reached = shard.search(lists, weights, least - 1e-9)
+            assert set(some) == set(ids[scores >= least - 1e-9])
+            np.testing.assert_allclose(reached, scores[np.searchsorted(ids, some)])
+        pruned += sum(read)
+    assert pruned < 0.8 * everything
