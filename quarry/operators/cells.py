@@ -44,6 +44,15 @@ def play_counts(cells: DataFrame, family: str = "info", qualifier: str = "name")
     return names.groupBy(F.col("value").alias("name")).agg(F.count(F.lit(1)).alias("play_count"))
 
 
+def cells_to_rows(cells: DataFrame, family: str, qualifiers: list[str]) -> DataFrame:
+    """One row per ``row_key`` with the current value of each qualifier as a
+    column (null without such a cell) and ``first_put``, the time of the
+    earliest put of any of them, old versions included."""
+    chosen = cells.where((F.col("family") == family) & F.col("qualifier").isin(qualifiers))
+    newest = lambda q: F.max(F.when(F.col("qualifier") == q, F.struct("version", "value")))["value"].alias(q)
+    return chosen.groupBy("row_key").agg(*map(newest, qualifiers), F.timestamp_millis(F.min("version")).alias("first_put"))
+
+
 def count_puts(counts: DataFrame, family: str = "details", qualifier: str = "rank") -> DataFrame:
     """Puts storing each count as a cell at row key = name."""
     return counts.select(

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import split_on_space
+from quarry.functions.text import split_on_space, tokenize_whitespace
 from quarry.operators.common import lookup_join
 
 # Margin under which two log products count as equal (ties are ham).
@@ -134,3 +134,29 @@ def confusion(verdicts: DataFrame, truth: DataFrame) -> DataFrame:
         F.when(F.col("is_ham"), "ham").otherwise("spam").alias("actual"),
         F.when(F.col("is_spam"), "spam").otherwise("ham").alias("predicted"),
     ).agg(F.count(F.lit(1)).alias("messages"))
+
+
+def campaigns(messages: DataFrame) -> DataFrame:
+    """``text, messages, senders, ham, spam, unlabelled, first_at, last_at``:
+    texts that several messages share, whatever white space is between words.
+
+    Messages are summed per text and sender first, partially in each task, so a
+    wave of one text moves as one row per sender and task.  Any label other than
+    ``ham`` counts as spam; messages without a word are left out.
+    """
+    words = F.array_join(tokenize_whitespace("text"), " ")
+    sent = messages.select(words.alias("text"), "sender", "label", "received_at").where("text <> ''")
+    by_sender = sent.groupBy("text", "sender").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("label") == "ham").alias("ham"),
+        F.count_if(F.col("label") != "ham").alias("spam"),
+        F.count_if(F.col("label").isNull()).alias("unlabelled"),
+        F.min("received_at").alias("first_at"),
+        F.max("received_at").alias("last_at"),
+    )
+    total = lambda name: F.sum(name).alias(name)
+    found = by_sender.groupBy("text").agg(
+        total("messages"), F.count("sender").alias("senders"), total("ham"), total("spam"), total("unlabelled"),
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"),
+    )
+    return found.where("messages > 1")

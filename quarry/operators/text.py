@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import byte_find, byte_length, split_on_space, tokenize_whitespace
+from quarry.operators.common import lookup_join, top_k_per_group
 
 
 def words(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -39,6 +40,21 @@ def inverted_index(lines: DataFrame, file: str = "path", line: str = "line") ->
     return found.select("word", "files", postings.alias("postings"))
 
 
+def file_keywords(counts: DataFrame, files: DataFrame, k: int = 10) -> DataFrame:
+    """``path, rank, word, n, files, score``: the ``k`` words that set each file
+    apart, from stored ``path, word, n`` counts and one row for each of all
+    ``files``.
+
+    A word scores ``n * ln(all files / files that hold it)``, rounded to nine
+    places; ties go to the first word in binary order.
+    """
+    held = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    score = F.round(F.col("n") * F.log(F.lit(files.count()) / F.col("files")), 9)
+    scored = lookup_join(counts, held, ["word"]).withColumn("score", score)
+    best = top_k_per_group(scored, ["path"], [F.desc("score"), F.asc("word")], k)
+    return best.select("path", F.col("rank").cast("int"), "word", "n", "files", "score")
+
+
 def space_token_counts(lines: DataFrame, line: str = "line", by: list[str] | None = None) -> DataFrame:
     """``[*by,] word, n`` over single-space tokens (``''`` is a word)."""
     keys = by or []

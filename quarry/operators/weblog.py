@@ -21,6 +21,7 @@ from quarry.functions.weblog import (
     log_instant,
     log_stamp,
     log_status,
+    log_timestamp,
     referrer_domain,
 )
 from quarry.operators.common import broadcast_if_small, top_k, top_k_per_group
@@ -218,16 +219,74 @@ def sessions(lines: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     hits = derive(valid_hits(lines, ["remote_addr", "time_local"]), {"at": F.unix_seconds(log_instant("time_local"))})
     slots = hits.where(F.col("at").isNotNull()).groupBy("remote_addr", F.floor(F.col("at") / gap).alias("slot"))
     slots = slots.agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count(F.lit(1)).alias("hits"))
-    in_time = Window.partitionBy("remote_addr").orderBy("slot")
-    opens = F.coalesce(F.col("first") - F.lag("last").over(in_time) > gap, F.lit(True))
-    numbered = slots.withColumn("opens", opens.cast("long")).withColumn("session", F.sum("opens").over(in_time))
-    return numbered.groupBy("remote_addr", "session").agg(
+    return _number_sessions(slots, gap).groupBy("remote_addr", "session").agg(
         F.timestamp_seconds(F.min("first")).alias("started_at"),
         F.sum("hits").alias("hits"),
         (F.max("last") - F.min("first")).alias("duration_s"),
     ).drop("session")
 
 
+def _number_sessions(slots: DataFrame, gap: int) -> DataFrame:
+    """Add ``session``, counted per client, to slots with a ``first`` and
+    ``last`` hit."""
+    in_time = Window.partitionBy("remote_addr").orderBy("slot")
+    opens = F.coalesce(F.col("first") - F.lag("last").over(in_time) > gap, F.lit(True))
+    return slots.withColumn("opens", opens.cast("long")).withColumn("session", F.sum("opens").over(in_time))
+
+
+def page_flow(lines: DataFrame, allowlist: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """``from_page, to_page, moves`` between allow-listed pages in a session.
+
+    A session's first listed hit is a move from null, its last one is followed
+    by a move to null.  Hits on other pages keep a session open but are no
+    moves.  Hits of one second follow each other by ``line_id``.
+
+    Moves inside a slot of ``gap`` seconds, which never spans two sessions, are
+    found per client and slot.  Only the first and last listed hit of each slot
+    take part in the order over a client's whole time, so a client that never
+    pauses is still dealt to as many tasks as it has slots.
+    """
+    pages = allowlist_pages(allowlist, distinct=True).withColumn("listed", F.lit(True))
+    valid = parse_log(lines).where("valid").join(pages, "request", "left")
+    page = F.when(F.col("listed"), F.col("request")).alias("page")
+    hits = one_per_line_id(valid.select("line_id", "remote_addr", "time_local", page))
+    hits = derive(hits, {"at": F.unix_seconds(log_instant("time_local"))}).where(F.col("at").isNotNull())
+    hits = hits.select("line_id", "remote_addr", "page", "at", F.floor(F.col("at") / gap).alias("slot"))
+
+    order = Window.partitionBy("remote_addr", "slot").orderBy("at", "line_id")
+    listed = hits.where(F.col("page").isNotNull()).withColumn("from_page", F.lag("page").over(order))
+    inside = listed.where(F.col("from_page").isNotNull()).select("from_page", F.col("page").alias("to_page"))
+
+    hit = F.when(F.col("page").isNotNull(), F.struct("at", "line_id", "page"))
+    slots = hits.groupBy("remote_addr", "slot").agg(
+        F.min("at").alias("first"), F.max("at").alias("last"), F.min(hit)["page"].alias("enters"), F.max(hit)["page"].alias("leaves")
+    )
+    in_session = Window.partitionBy("remote_addr", "session").orderBy("slot")
+    visited = _number_sessions(slots, gap).where(F.col("enters").isNotNull())
+    visited = visited.select("enters", "leaves", F.lag("leaves").over(in_session).alias("before"), F.lead("slot").over(in_session).alias("next"))
+    move = lambda a, b: F.struct(a.alias("from_page"), b.alias("to_page"))
+    ends = F.when(F.col("next").isNull(), move(F.col("leaves"), F.lit(None).cast("string")))
+    between = visited.select(F.explode(F.array(move(F.col("before"), F.col("enters")), ends)).alias("m")).where(F.col("m").isNotNull())
+    return inside.unionByName(between.select("m.*")).groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("moves"))
+
+
+def retention(lines: DataFrame) -> DataFrame:
+    """``cohort, week_no, clients, share``: of the clients whose first valid
+    hit lies in the week that starts on Monday ``cohort``, how many have one
+    ``week_no`` weeks later.
+
+    Hits are reduced to distinct clients and weeks in each task first, so copies
+    of a line do not matter and a client moves as one row per active week.
+    """
+    hits = derive(parse_log(lines).where("valid"), {"at": log_timestamp("time_local")}).where(F.col("at").isNotNull())
+    weeks = hits.select("remote_addr", F.date_trunc("week", "at").cast("date").alias("week")).distinct()
+    weeks = weeks.withColumn("cohort", F.min("week").over(Window.partitionBy("remote_addr")))
+    number = F.floor(F.date_diff("week", "cohort") / 7).cast("int").alias("week_no")
+    counts = weeks.groupBy("cohort", number).agg(F.count(F.lit(1)).alias("clients"))
+    size = F.max(F.when(F.col("week_no") == 0, F.col("clients"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("share", F.col("clients") / size)
+
+
 def failed_requests(lines: DataFrame) -> DataFrame:
     """``request, status, failures, unique_ips, top_domain`` for requests
     answered with a status of 400 or more, one record per ``line_id``.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import cells as C
 from quarry.operators.common import top_k
 from quarry.plans._io import output_dir
+from quarry.plans.warehouse import create_database
 from quarry.sources.sinks import materialize
 from quarry.tables import read_table
 
@@ -53,6 +54,17 @@ def music_top_songs(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     return head.select(F.col("rank").cast("int"), "name", "play_count")
 
 
+PLAY_COLUMNS = ["name", "singer", "gender", "tempo", "device"]
+
+
+def music_plays_table(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Write one row per play to the warehouse table ``plays``, replacing its
+    contents, and read it back.  Without ``database`` a new one is made."""
+    table = f"{database or create_database(spark, output_dir(spark, 'music_plays_table', None))}.plays"
+    C.cells_to_rows(_cells(spark, tables_dir), "info", PLAY_COLUMNS).write.mode("overwrite").format("parquet").saveAsTable(table)
+    return spark.table(table)
+
+
 _LATEST_SQL = """
 WITH l AS (
   SELECT row_key, family, qualifier, arg_max(value, version) AS value, max(version) AS version
@@ -73,3 +85,12 @@ SELECT CAST(rank AS INTEGER) AS rank, name, play_count FROM (
     SELECT value AS name, count(*) AS play_count FROM l WHERE family = 'info' AND qualifier = 'name' GROUP BY value))
 WHERE rank <= 10
 """
+
+MUSIC_PLAYS_TABLE_SQL = """
+SELECT row_key, arg_max(value, version) FILTER (WHERE qualifier = 'name') AS name,
+       arg_max(value, version) FILTER (WHERE qualifier = 'singer') AS singer,
+       arg_max(value, version) FILTER (WHERE qualifier = 'gender') AS gender,
+       arg_max(value, version) FILTER (WHERE qualifier = 'tempo') AS tempo,
+       arg_max(value, version) FILTER (WHERE qualifier = 'device') AS device, epoch_ms(min(version)) AS first_put
+FROM music_cells WHERE family = 'info' AND qualifier IN ('name', 'singer', 'gender', 'tempo', 'device') GROUP BY row_key
+"""

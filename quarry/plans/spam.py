@@ -35,6 +35,11 @@ def word_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.word_class_counts(S.labelled(_messages(spark, tables_dir)))
 
 
+def spam_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts sent as several messages, with senders, labels and time span."""
+    return S.campaigns(read_table(spark, tables_dir, "messages"))
+
+
 def spam_train(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the word model and store it as the current model."""
     out = output_dir(spark, "spam_train", out_dir)
@@ -169,3 +174,11 @@ w AS (
   FROM model FULL JOIN again USING (word))
 SELECT word, ham_old, ham_new, ham_new - ham_old AS ham_change, spam_old, spam_new, spam_new - spam_old AS spam_change FROM w
 """
+
+SPAM_CAMPAIGNS_SQL = r"""
+SELECT words AS text, count(*) AS messages, count(DISTINCT sender) AS senders, count(*) FILTER (WHERE label = 'ham') AS ham,
+       count(*) FILTER (WHERE label <> 'ham') AS spam, count(*) FILTER (WHERE label IS NULL) AS unlabelled,
+       min(received_at) AS first_at, max(received_at) AS last_at
+FROM (SELECT *, array_to_string(regexp_extract_all(text, '[^ \t\n\r\f]+'), ' ') AS words FROM messages)
+WHERE words <> '' GROUP BY words HAVING count(*) > 1
+"""

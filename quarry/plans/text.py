@@ -40,6 +40,15 @@ def word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     return counts
 
 
+def file_keywords(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ten most characteristic words of every file."""
+    out = output_dir(spark, "file_keywords", out_dir)
+    lines = _text_lines(spark, tables_dir)
+    words = lines.select("path", F.explode(tokenize_col("line")).alias("word"))
+    counts = materialize(words.groupBy("path", "word").agg(F.count(F.lit(1)).alias("n")), f"{out}/counts")
+    return T.file_keywords(counts, lines.select("path").distinct())
+
+
 def words_by_frequency(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Words numbered by descending count (ties by word, binary order).
 
@@ -162,3 +171,13 @@ WITH w AS (SELECT path, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS wor
 c AS (SELECT word, path, count(*) AS n FROM w GROUP BY word, path)
 SELECT word, count(*) AS files, list({'path': path, 'n': n} ORDER BY n DESC, path) AS postings FROM c GROUP BY word
 """
+
+FILE_KEYWORDS_SQL = r"""
+WITH w AS (SELECT path, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines),
+c AS (SELECT path, word, count(*) AS n FROM w GROUP BY path, word),
+s AS (
+  SELECT *, round(n * ln((SELECT count(DISTINCT path) FROM text_lines) / files), 9) AS score
+  FROM (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM c))
+SELECT path, CAST(rank AS INTEGER) AS rank, word, n, files, score
+FROM (SELECT *, row_number() OVER (PARTITION BY path ORDER BY score DESC, word) AS rank FROM s) WHERE rank <= 10
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import log_store
 from quarry.operators import weblog as W
 from quarry.operators.common import one_per_id
 from quarry.plans._io import output_dir
@@ -133,6 +134,27 @@ def weblog_failed_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.failed_requests(_lines(spark, tables_dir))
 
 
+def weblog_page_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moves between allow-listed pages, with entries and exits as null."""
+    return W.page_flow(_lines(spark, tables_dir), _allowlist(spark, tables_dir))
+
+
+def weblog_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many clients of each first week come back in later weeks."""
+    return W.retention(_lines(spark, tables_dir))
+
+
+def weblog_daily_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the log one arrival day at a time into a table split by logged day,
+    repeat the last load, as a restarted job would, and sum up the table."""
+    table = f"{output_dir(spark, 'weblog_daily_load', out_dir)}/records"
+    lines = read_table(spark, tables_dir, "weblog_lines").select("line_id", "line", "ingested_at")
+    days = log_store.arrival_days(lines)
+    for day in days + days[-1:]:
+        log_store.load_day(lines, table, day)
+    return log_store.day_summary(log_store.read_records(spark, table))
+
+
 KPI_NAMES = ["page_views", "unique_ips", "hourly_views", "browsers", "referrer_domains"]
 
 
@@ -286,3 +308,38 @@ sites AS (
 SELECT f.request, f.status, count(*) AS failures, count(DISTINCT remote_addr) AS unique_ips, any_value(s.domain) AS top_domain
 FROM f LEFT JOIN sites s ON s.request = f.request AND s.status = f.status AND s.k = 1 GROUP BY f.request, f.status
 """
+
+WEBLOG_PAGE_FLOW_SQL = LOG_RECORDS_SQL + """,
+h AS (
+  SELECT remote_addr, line_id, request, try_strptime(time_local, '%d/%b/%Y:%H:%M:%S') AS t FROM r WHERE valid AND stamp IS NOT NULL),
+s AS (
+  SELECT *, CASE WHEN date_diff('second', lag(t) OVER (PARTITION BY remote_addr ORDER BY t, line_id), t) <= 1800 THEN 0 ELSE 1 END AS opens
+  FROM h),
+g AS (
+  SELECT *, sum(opens) OVER (PARTITION BY remote_addr ORDER BY t, line_id ROWS UNBOUNDED PRECEDING) AS session FROM s),
+m AS (
+  SELECT request, lag(request) OVER w AS before, lead(request) OVER w AS after
+  FROM g WHERE request IN (SELECT page FROM page_allowlist) WINDOW w AS (PARTITION BY remote_addr, session ORDER BY t, line_id))
+SELECT from_page, to_page, count(*) AS moves FROM (
+  SELECT before AS from_page, request AS to_page FROM m UNION ALL SELECT request, NULL FROM m WHERE after IS NULL)
+GROUP BY from_page, to_page
+"""
+
+WEBLOG_RETENTION_SQL = LOG_RECORDS_SQL + """,
+h AS (
+  SELECT DISTINCT remote_addr, CAST(date_trunc('week', try_strptime(time_local, '%d/%b/%Y:%H:%M:%S')) AS DATE) AS week
+  FROM r WHERE valid AND stamp IS NOT NULL),
+c AS (SELECT *, min(week) OVER (PARTITION BY remote_addr) AS cohort FROM h),
+n AS (SELECT cohort, CAST((week - cohort) // 7 AS INTEGER) AS week_no, count(*) AS clients FROM c GROUP BY 1, 2)
+SELECT *, clients / max(clients) FILTER (WHERE week_no = 0) OVER (PARTITION BY cohort) AS share FROM n
+"""
+
+WEBLOG_DAILY_LOAD_SQL = LOG_RECORDS_SQL + """,
+arrivals AS (SELECT DISTINCT line_id, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS loaded FROM weblog_lines),
+dated AS (
+  SELECT r.*, loaded, CASE WHEN stamp IS NOT NULL THEN CAST(try_strptime(time_local, '%d/%b/%Y:%H:%M:%S') AS DATE) END AS log_day
+  FROM r JOIN arrivals USING (line_id) WHERE n_tokens >= 12)
+SELECT log_day, count(*) AS records, count(*) FILTER (WHERE valid) AS valid_hits,
+       count(*) FILTER (WHERE loaded > log_day) AS late, max(loaded) AS last_loaded
+FROM dated GROUP BY log_day
+"""

@@ -61,3 +61,15 @@ def test_drift_of_a_model_from_itself_and_back(spark, sf0001, scratch):
     back = {r.word: r for r in S.drift(retrained, current).collect()}
     assert back.keys() == got.keys() and all(back[w].ham_change == -got[w].ham_change and back[w].spam_change == -got[w].spam_change for w in got)
     assert any(r.ham_old == r.spam_old == 0 for r in got.values())
+
+
+def test_campaigns_ignore_white_space_only(spark):
+    """Made-up messages: one text in three spacings, one in another case."""
+    at = lambda day: dt.datetime(2025, 10, day)
+    rows = [
+        ("Buy  now", "a", "spam", at(3)), (" Buy\tnow\n", "a", "ham", at(1)), ("Buy now", "b", None, at(2)), ("buy now", "c", "spam", at(1)),
+        ("", "a", None, at(1)), (" ", "a", None, at(1)), ("x y", "a", "Ham", at(1)), ("x y", "a", "Ham", at(1)), ("x y", "a", None, at(1)),
+    ]
+    messages = spark.createDataFrame(rows, "text string, sender string, label string, received_at timestamp_ntz")
+    got = {tuple(r) for r in S.campaigns(messages).collect()}
+    assert got == {("Buy now", 3, 2, 1, 1, 1, at(1), at(3)), ("x y", 2, 1, 0, 2, 0, at(1), at(1))}

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import common, weblog
+from quarry.operators import common, log_store, weblog
 from quarry.operators.funnel import funnel
 from quarry.sources import json_schema
 
@@ -74,3 +74,42 @@ def test_field_types_fit_all_lines(spark, scratch, monkeypatch):
     monkeypatch.setattr(json_schema, "VIEW_COLUMNS", 3)
     json_schema.register_records(records, fields, "made_up")
     assert spark.sql("SELECT sum(record:a::int) FROM made_up").first()[0] == -1
+
+
+def test_moves_follow_each_other_within_a_visit(spark):
+    """Visits cross half-hour marks, other pages keep them open, ties go by id."""
+    hits = [
+        (5, "c", "10:29:00", "/a"), (4, "c", "10:31:00", "/b"), (3, "c", "10:31:00", "/b"), (6, "c", "10:55:00", "/other"), (7, "c", "11:20:00", "/a"),
+        (8, "c", "11:50:01", "/a"), (9, "d", "10:00:00", "/other"), (10, "e", "10:00:00", "/b"), (10, "e", "10:00:00", "/b"), (2, "e", "10:00:00", "/a"),
+    ]
+    lines = spark.createDataFrame([(i, log_line(c, f"5/Oct/2025:{t}", p)) for i, c, t, p in hits], "line_id long, line string")
+    pages = spark.createDataFrame([("/a",), ("/b",)], "page string")
+    got = {tuple(r) for r in weblog.page_flow(lines, pages).collect()}
+    assert got == {(None, "/a", 3), ("/a", "/b", 2), ("/b", "/b", 1), ("/b", "/a", 1), ("/a", None, 2), ("/b", None, 1)}
+
+
+def test_clients_may_skip_weeks(spark):
+    hits = [("a", "05/Oct/2025"), ("a", "06/Oct/2025"), ("a", "27/Oct/2025"), ("b", "29/Sep/2025"), ("c", "12/Oct/2025"), ("c", "31/Sep/2025")]
+    lines = spark.createDataFrame([(i, log_line(c, f"{d}:10:00:00")) for i, (c, d) in enumerate(hits)], "line_id long, line string")
+    got = {(str(r.cohort), r.week_no, r.clients, r.share) for r in weblog.retention(lines).collect()}
+    assert got == {("2025-09-29", 0, 2, 1.0), ("2025-09-29", 1, 1, 0.5), ("2025-09-29", 4, 1, 0.5), ("2025-10-06", 0, 1, 1.0)}
+
+
+def test_repeating_a_load_changes_nothing(spark, scratch):
+    day = lambda d: dt.datetime(2025, 10, d, 12, tzinfo=dt.timezone.utc)
+    rows = [
+        (1, log_line("c", "5/Oct/2025:10:00:00"), day(5)), (1, log_line("c", "5/Oct/2025:10:00:00"), day(5)), (2, log_line("c", "5/Oct/2025:11:00:00"), day(7)),
+        (3, log_line("c", "bad", status=500), day(7)), (4, "short line", day(7)),
+    ]
+    lines = spark.createDataFrame(rows, "line_id long, line string, ingested_at timestamp")
+    days = log_store.arrival_days(lines)
+    assert [str(d) for d in days] == ["2025-10-05", "2025-10-07"]
+    # The second load breaks off after one record, then is run whole and again.
+    log_store.load_day(lines, f"{scratch}/t", days[0])
+    log_store.load_day(lines.where("line_id = 2"), f"{scratch}/t", days[1])
+    for d in [*reversed(days), *days]:
+        log_store.load_day(lines, f"{scratch}/t", d)
+    records = log_store.read_records(spark, f"{scratch}/t")
+    assert sorted(r.line_id for r in records.collect()) == [1, 2, 3]
+    got = {tuple(r) for r in log_store.day_summary(records).collect()}
+    assert got == {(dt.date(2025, 10, 5), 2, 2, 1, days[1]), (None, 1, 0, 0, days[1])}
