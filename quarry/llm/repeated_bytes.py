@@ -24,8 +24,8 @@ GRAM = 20
 # Bytes of segments that one suffix array takes, beyond those of its last anchor.
 SHARD = 2 << 20
 
-# A segment has fewer than two windows' bytes.  An anchor at more places than this
-# could fill more than a shard, so its windows are compared one by one in Spark.
+# A segment has fewer than two windows' bytes.  An anchor with more distinct segments
+# than this could fill more than a shard, so its windows are compared one by one in Spark.
 COMMON = SHARD // (2 * WIDTH)
 
 SEGMENT = ["anchor", "segment"]
@@ -179,9 +179,13 @@ def remove_earlier_strings(
 
     # One row per distinct segment, with the first document that holds it.
     distinct = store.store(places.groupBy(*SEGMENT, "often", "content").agg(F.min("doc_id").alias("first_id")), "distinct")
-    by_anchor = distinct.where("NOT often").select(*SEGMENT, "content", "first_id").repartition("anchor").sortWithinPartitions("anchor")
+    # An anchor at many places may still have few distinct segments.
+    often = distinct.where("often")
+    crowded = often.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > common).select("anchor")
+    sortable = distinct.where("NOT often").unionByName(often.join(crowded, "anchor", "left_anti"))
+    by_anchor = sortable.select(*SEGMENT, "content", "first_id").repartition("anchor").sortWithinPartitions("anchor")
     runs = by_anchor.mapInArrow(_sorted_shards(width), "anchor long, segment long, froms array<int>, tos array<int>")
-    windows = distinct.where("often").mapInArrow(_common_windows(width), "anchor long, segment long, first_id long, at int, key long")
+    windows = often.join(crowded, "anchor", "left_semi").select(distinct.columns).mapInArrow(_common_windows(width), "anchor long, segment long, first_id long, at int, key long")
     earliest = store.store(windows.groupBy("anchor", "key").agg(F.min("first_id").alias("owner")), "earliest")
     singles = windows.join(earliest, ["anchor", "key"]).where("owner < first_id").groupBy(*SEGMENT).agg(F.collect_list("at").alias("froms"))
     found = store.store(runs.unionByName(singles.withColumn("tos", F.col("froms"))), "found")
