@@ -28,10 +28,21 @@ def read_records(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(SCHEMA).parquet(table)
 
 
+def _arrival_day() -> F.Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))
+
+
 def arrival_days(lines: DataFrame) -> list[dt.date]:
     """The UTC dates of ``ingested_at``, in order."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))
-    return sorted(row.day for row in lines.select(day.alias("day")).distinct().collect())
+    return sorted(row.day for row in lines.select(_arrival_day().alias("day")).distinct().collect())
+
+
+def split_by_arrival(lines: DataFrame, path: str) -> dict[dt.date, DataFrame]:
+    """The lines of each arrival day, in order, from one pass that stores every
+    day in a folder of its own: a load then reads no other day's lines."""
+    lines.withColumn("arrived", _arrival_day()).write.mode("errorifexists").partitionBy("arrived").parquet(path)
+    read = lines.sparkSession.read.schema(lines.schema)
+    return {day: read.parquet(f"{path}/arrived={day}") for day in arrival_days(lines)}
 
 
 def load_day(lines: DataFrame, table: str, day: dt.date) -> None:

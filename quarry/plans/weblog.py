@@ -147,11 +147,13 @@ def weblog_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weblog_daily_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the log one arrival day at a time into a table split by logged day,
     repeat the last load, as a restarted job would, and sum up the table."""
-    table = f"{output_dir(spark, 'weblog_daily_load', out_dir)}/records"
+    out = output_dir(spark, "weblog_daily_load", out_dir)
+    table = f"{out}/records"
     lines = read_table(spark, tables_dir, "weblog_lines").select("line_id", "line", "ingested_at")
-    days = log_store.arrival_days(lines)
+    arrived = log_store.split_by_arrival(lines, f"{out}/arrived")
+    days = list(arrived)
     for day in days + days[-1:]:
-        log_store.load_day(lines, table, day)
+        log_store.load_day(arrived[day], table, day)
     return log_store.day_summary(log_store.read_records(spark, table))
 
 

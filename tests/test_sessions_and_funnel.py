@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import common, log_store, weblog
 from quarry.operators.funnel import funnel
+from quarry.plans import weblog as plans
 from quarry.sources import json_schema
 
 
@@ -113,3 +114,15 @@ def test_repeating_a_load_changes_nothing(spark, scratch):
     assert sorted(r.line_id for r in records.collect()) == [1, 2, 3]
     got = {tuple(r) for r in log_store.day_summary(records).collect()}
     assert got == {(dt.date(2025, 10, 5), 2, 2, 1, days[1]), (None, 1, 0, 0, days[1])}
+
+
+def test_each_load_reads_its_own_day_only(spark, sf0001, scratch, monkeypatch):
+    read, load = [], log_store.load_day
+
+    def counted(lines, table, day):
+        read.append(lines.count())
+        load(lines, table, day)
+
+    monkeypatch.setattr(log_store, "load_day", counted)
+    plans.weblog_daily_load(spark, sf0001, out_dir=scratch)
+    assert sum(read[:-1]) == spark.read.parquet(f"{sf0001}/weblog_lines.parquet").count()
