@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.weblog import log_hour, log_instant
 from quarry.operators import weblog as W
-from quarry.streaming.common import batch_writer, latest_per_key, run_available, table_stream, use_rocksdb_state
+from quarry.streaming.common import batch_writer, latest_per_key, run_available, spread, table_stream, use_rocksdb_state
 
 
 def run_page_views_stream(
@@ -30,7 +30,7 @@ def run_page_views_stream(
     use_rocksdb_state(spark)
     lines = table_stream(spark, lines_root, files_per_batch)
     hits = (
-        W.parse_log(lines)
+        W.parse_log(spread(lines))
         .where("valid")
         .join(W.allowlist_pages(allowlist), "request", "left_semi")
         .select("line_id", "request")
@@ -45,7 +45,13 @@ def read_page_views(spark: SparkSession, changelog: str) -> DataFrame:
 
 
 def run_hourly_late_stream(
-    spark: SparkSession, lines_root: str, checkpoint: str, output: str, lateness: str = "2 hours", files_per_batch: int = 1
+    spark: SparkSession,
+    lines_root: str,
+    checkpoint: str,
+    output: str,
+    lateness: str = "2 hours",
+    files_per_batch: int = 1,
+    state_partitions: int | None = None,
 ) -> None:
     """Valid hits per logged hour; an hour is closed and written once the
     event-time watermark (latest logged time seen minus ``lateness``) passes
@@ -56,7 +62,7 @@ def run_hourly_late_stream(
     use_rocksdb_state(spark)
     lines = table_stream(spark, lines_root, files_per_batch)
     timed = (
-        W.parse_log(lines)
+        W.parse_log(spread(lines))
         .where("valid")
         .select("line_id", log_instant("time_local").alias("event_time"), log_hour("time_local").alias("hour"))
         .where(F.col("event_time").isNotNull())
@@ -66,7 +72,7 @@ def run_hourly_late_stream(
     # that no time-zone formatting is needed.
     hourly = deduped.groupBy(F.window("event_time", "1 hour"), "hour").agg(F.count(F.lit(1)).alias("views"))
     rows = hourly.select("hour", "views")
-    run_available(rows.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
+    run_available(rows.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint, spark, state_partitions)
 
 
 def read_hourly(spark: SparkSession, output: str) -> DataFrame:

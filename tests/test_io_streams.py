@@ -5,6 +5,8 @@ from __future__ import annotations
 import gzip
 import os
 
+from pyspark.sql import functions as F
+
 from quarry.plans import warehouse as WH
 from quarry.sources.files import file_inventory, read_text_tree, read_whole_files
 from quarry.sources.seqfile import read_sequence_file, write_sequence_file
@@ -166,6 +168,19 @@ def test_hourly_stream_closes_hours_and_drops_too_late_rows(spark, scratch):
     assert got == [("2025090110", 4), ("2025090111", 1)]
 
 
+def test_lines_of_one_arriving_file_are_parsed_by_several_tasks(spark, scratch, monkeypatch):
+    from quarry.streaming import weblog as WS
+
+    parse = WS.W.parse_log
+    # Only what tasks other than the first parse gets through.
+    monkeypatch.setattr(WS.W, "parse_log", lambda lines: parse(lines).where(F.spark_partition_id() > 0))
+    day = "01/Sep/2025"
+    rows = [(i, _log_line("a", f"{day}:10:05:00")) for i in range(40)] + [(i, _log_line("a", f"{day}:18:00:00")) for i in range(40, 80)]
+    _write_log_batch(f"{scratch}/src/b1.parquet", rows, 1_700_000_000)
+    WS.run_hourly_late_stream(spark, f"{scratch}/src", f"{scratch}/ck", f"{scratch}/hourly", state_partitions=4)
+    assert [r.hour for r in WS.read_hourly(spark, f"{scratch}/hourly").collect()] == ["2025090110"]
+
+
 def test_paths_with_special_characters(spark, scratch):
     root = f"{scratch}/odd names"
     _write(f"{root}/a b/f+1 %.txt", b"x\n")
