@@ -4,8 +4,10 @@ Each task cuts its documents into shards of a bounded number of postings and
 builds an inverted index of one shard at a time.  The best hits that a query has
 found so far set the score that a document of the next shard has to reach:
 
-* the weakest lists, which together add little to it, are left for later;
-* a document is a pivot if its score in the other lists can still reach it with
+* the lists of common words are read for many queries at once, as one product of
+  their weights with a matrix of score parts;
+* of the other lists the weakest, which together add little, are left for later;
+* a document is a pivot if its score so far can still reach the needed one with
   the largest parts of the weak lists, first over all documents and then in the
   document's own block;
 * the weak lists are read only in the blocks of pivots.
@@ -41,6 +43,11 @@ SHARD = 8 << 20
 BLOCK = 8
 QUERY_WORDS = 1 << 19
 
+# Words in one of this many documents of a shard or more are common, as far as their
+# matrix stays within so many cells (eight bytes each).
+COMMON = 30
+CELLS = 1 << 20
+
 # Lists are weak as long as they add up to this share of the score to reach.  A
 # larger share reads fewer lists but leaves more pivots (at 1/4, about one in a
 # hundred documents).
@@ -97,18 +104,27 @@ class Shard:
         postings = _expand(begins, ends)
         return np.bincount(self.doc[postings], np.repeat(weights, ends - begins) * self.part[postings], len(self.ids))
 
-    def search(self, lists: np.ndarray, weights: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    def common(self) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the longest lists, and their score parts by list and
+        document."""
+        sizes = np.diff(self.lists)
+        longest = np.argsort(-sizes, kind="stable")[: CELLS // len(self.ids)]
+        longest = longest[sizes[longest] * COMMON >= len(self.ids)]
+        postings = _expand(self.lists[longest], self.lists[longest + 1])
+        parts = np.zeros((len(longest), len(self.ids)))
+        parts[np.repeat(np.arange(len(longest)), sizes[longest]), self.doc[postings]] = self.part[postings]
+        return longest, parts
+
+    def search(self, lists: np.ndarray, weights: np.ndarray, least: float, known: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of all documents that share a word and score at
-        least ``least``."""
+        least ``least``; ``known`` holds every document's score in other lists."""
         reach = weights * self.most[lists]
         order = np.argsort(reach)
         lists, weights, reach = lists[order], weights[order], np.cumsum(reach[order])
         weak = int(np.searchsorted(reach, least * WEAK))
         strong = lists[weak:]
-        scores = self._scores(self.lists[strong], self.lists[strong + 1], weights[weak:])
-        pivots = np.flatnonzero(scores)
-        if weak:
-            pivots = pivots[scores[pivots] + reach[weak - 1] >= least]
+        scores = self._scores(self.lists[strong], self.lists[strong + 1], weights[weak:]) + known
+        pivots = np.flatnonzero((scores > 0) & (scores + (reach[weak - 1] if weak else 0.0) >= least))
         if weak and len(pivots):
             first, last = self.blocks[lists[:weak]], self.blocks[lists[:weak] + 1]
             entries, weight = _expand(first, last), np.repeat(weights[:weak], last - first)
@@ -148,6 +164,26 @@ def _lengths(column: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(column).to_numpy(zero_copy_only=False)
 
 
+def _by_query(shard: Shard, asked: Queries, places: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each query's number, which of its words have a list still to read, and
+    every document's score in the lists of common words."""
+    longest, parts = shard.common()
+    row = np.full(len(shard.terms) + 1, -1)
+    row[longest] = np.arange(len(longest))
+    # Words without a list have place -1, the last row.
+    row = row[places]
+    begins = np.append(0, asked.ends)
+    step = max(1, CELLS // max(parts.shape))
+    for first in range(0, len(asked.ids), step):
+        ends = begins[first : first + step + 1]
+        words = np.flatnonzero(row[ends[0] : ends[-1]] >= 0) + ends[0]
+        weights = np.zeros((len(ends) - 1, len(longest)))
+        weights[np.searchsorted(ends, words, side="right") - 1, row[words]] = asked.weights[words]
+        scores = weights @ parts
+        for i, (begin, end) in enumerate(zip(ends, ends[1:])):
+            yield first + i, np.flatnonzero((places[begin:end] >= 0) & (row[begin:end] < 0)) + begin, scores[i]
+
+
 def _search(sent, k: int, mean: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Search one partition's documents for the broadcast queries ``sent``."""
 
@@ -158,11 +194,15 @@ def _search(sent, k: int, mean: float) -> Callable[[Iterator[pa.RecordBatch]], I
             ids, lengths, terms, times = (batch.column(c) for c in ("doc_id", "length", "terms", "times"))
             shard = Shard(ids.to_numpy(), lengths.to_numpy(), _lengths(terms), _flat(terms), _flat(times), mean)
             places = shard.places(asked.terms)
-            for i, (begin, end) in enumerate(zip(np.append(0, asked.ends), asked.ends)):
-                known = np.flatnonzero(places[begin:end] >= 0) + begin
+            # So many rows hold k different ids besides the query's own.
+            enough = (k + 1) * int(np.unique(shard.ids, return_counts=True)[1].max())
+            for i, rare, scored in _by_query(shard, asked, places):
                 # A score just below the worst hit's may still round to a tie with it.
                 least = max(best[i][1][-1] - 10.0**-PLACES, 0.0) if len(best[i][0]) == k else 0.0
-                found, scores = shard.search(places[known], asked.weights[known], least)
+                found, scores = shard.search(places[rare], asked.weights[rare], least, scored)
+                if len(found) > enough:
+                    top = scores >= np.partition(scores, -enough)[-enough] - 10.0**-PLACES
+                    found, scores = found[top], scores[top]
                 other = found != asked.ids[i]
                 if other.any():
                     found, scores = found[other], np.round(scores[other], PLACES)

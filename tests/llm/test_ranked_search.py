@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +84,22 @@ def test_pruned_search_finds_what_a_full_one_does():
             np.testing.assert_allclose(reached, scores[np.searchsorted(ids, some)])
         pruned += sum(read)
     assert pruned < 0.8 * everything
+
+
+def test_lists_of_common_words_are_not_read_query_by_query(monkeypatch):
+    rng = np.random.default_rng(6)
+    bags = [np.unique(np.minimum(rng.zipf(1.3, 60), 5_000)) for _ in range(900)]
+    terms, sizes = np.concatenate(bags), np.array([len(b) for b in bags])
+    columns = [pa.array(range(900)), pa.array(sizes), rs.list_column(bags, pa.int64()), rs.list_column([np.ones(n) for n in sizes], pa.int32())]
+    docs = pa.RecordBatch.from_arrays(columns, ["doc_id", "length", "terms", "times"])
+    asked = rs.Queries(np.arange(30), np.cumsum(sizes[:30]), np.concatenate(bags[:30]), np.ones(sizes[:30].sum()))
+    read, whole = [], rs.Shard._scores
+    monkeypatch.setattr(rs.Shard, "_scores", lambda self, begins, ends, weights: (read.append((ends - begins).sum()), whole(self, begins, ends, weights))[1])
+    hits = next(rs._search(SimpleNamespace(value=asked), 10, float(sizes.mean()))(iter([docs]))).to_pylist()
+    shared = sum(int(np.isin(terms, bag).sum()) for bag in bags[:30])
+    assert sum(read) < shared / 2
+    for i, bag in enumerate(bags[:30]):
+        norm = rs.K1 * (1 - rs.B + rs.B * sizes / sizes.mean())
+        scores = np.array([np.isin(b, bag).sum() for b in bags]) * (rs.K1 + 1) / (1 + norm)
+        want = sorted((-round(s, 8), j) for j, s in enumerate(scores) if j != i)[:10]
+        assert [h["doc_id"] for h in hits if h["query_id"] == i] == [j for _, j in want]
