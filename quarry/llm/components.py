@@ -37,3 +37,4 @@ def components(links: DataFrame, store: Workspace, name: str) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
         before, step = state, step + 1
         links = store.store(_small_star(_large_star(links)), f"{name}_{step}")
+        store.discard(f"{name}_{step - 1}")

@@ -367,6 +367,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     store.discard("measured")
     crowds = store.store(shared.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "crowds")
     crowded = store.store(shared.join(crowds.hint("shuffle_hash"), "key"), "crowded")
+    store.keep("first", "rows", "crowded")
 
     # The document whose keys have the most company leads each of its keys.
     company = store.store(crowded.groupBy("doc_id").agg(F.sum("n").alias("company")), "company")
@@ -412,6 +413,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     if count_links:
         named = named.join(_count_links(named, sets, store, percent), SET, "left")
         columns.append(F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"))
+    store.keep("rows", "named", "counted")
     return rows.join(named, SET, "left").select(*columns)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import similar_documents as sd
+from quarry.llm.common import Workspace, read_table
 
 
 def expected(rows, words, percent):
@@ -100,3 +102,11 @@ def test_sample_documents(spark, sf001):
 def test_empty_table(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     assert sd.similar_documents(docs.where(F.lit(False))).count() == 0
+
+
+def test_only_tables_of_the_result_stay_on_disk(spark, sf001, monkeypatch):
+    stores = []
+    monkeypatch.setattr(sd, "Workspace", lambda *args: stores.append(Workspace(*args)) or stores[0])
+    groups = sd.similar_documents(read_table(spark, sf001, "documents"))
+    assert sorted(os.listdir(stores[0].root.removeprefix("file:"))) == ["named", "rows"]
+    assert groups.count() == read_table(spark, sf001, "documents").count()
