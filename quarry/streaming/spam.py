@@ -60,7 +60,7 @@ def run_feedback_retrain(
         save_model(S.add_counts(previous, stored), f"{models}/batch_id={batch_id}")
 
     feedback = table_stream(spark, feedback_root, files_per_batch).dropDuplicates(["fb_id"])
-    run_available(feedback.writeStream.foreachBatch(per_batch), checkpoint)
+    run_available(feedback.writeStream.foreachBatch(per_batch), checkpoint, spark)
     return current_model_path(spark, models)
 
 
@@ -76,7 +76,7 @@ def run_classify_stream(
         write(S.classify(batch, model), batch_id)
 
     unlabelled = table_stream(spark, messages_root, files_per_batch).where(F.col("label").isNull()).select("msg_id", "text")
-    run_available(unlabelled.writeStream.foreachBatch(per_batch), checkpoint)
+    run_available(unlabelled.writeStream.foreachBatch(per_batch), checkpoint, spark)
 
 
 def read_verdicts(spark: SparkSession, output: str) -> DataFrame:

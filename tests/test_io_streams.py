@@ -112,6 +112,19 @@ def test_running_word_count_across_restart(spark, scratch):
     assert lines == ["a  c", "a b a"]
 
 
+def test_local_checkpoints_are_committed_by_a_plain_rename(spark, scratch):
+    from quarry.streaming import common as SC
+
+    key, used = "spark.sql.streaming.checkpointFileManagerClass", []
+    _write(f"{scratch}/src/1.txt", b"a\n", mtime=1_700_000_000)
+    writer = SC.line_stream(spark, f"{scratch}/src").writeStream.foreachBatch(
+        lambda batch, _: used.append(batch.sparkSession.conf.get(key, None))
+    )
+    SC.run_available(writer, f"{scratch}/ck", spark)
+    assert used == [SC.PLAIN_RENAME_MANAGER]
+    assert spark.conf.get(key, None) is None
+
+
 def test_interval_triggered_word_counts(spark, scratch):
     from quarry.streaming.common import line_stream
 
