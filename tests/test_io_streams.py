@@ -125,6 +125,22 @@ def test_local_checkpoints_are_committed_by_a_plain_rename(spark, scratch):
     assert spark.conf.get(key, None) is None
 
 
+def test_batch_read_by_one_task_is_counted_without_a_shuffle(spark, monkeypatch):
+    seen = []
+
+    def writer(_):
+        return lambda df, _id: seen.append((df._jdf.queryExecution().toString(), sorted(tuple(r) for r in df.collect())))
+
+    monkeypatch.setattr(TS, "batch_writer", writer)
+    lines = spark.createDataFrame([("/1", "a b"), ("/1", "a")], "path string, line string")
+    TS.per_batch_counter("counts", "preview")(lines.coalesce(1), 0)
+    assert [rows for _, rows in seen] == [[("/1", "a", 2), ("/1", "b", 1)], [("/1", 1, "a", 2), ("/1", 2, "b", 1)]]
+    assert not any("Exchange" in plan for plan, _ in seen)
+    # A file that several tasks read is still counted as one.
+    TS.per_batch_counter("counts")(lines.repartition(2), 1)
+    assert seen[-1][1] == [("/1", "a", 2), ("/1", "b", 1)]
+
+
 def test_interval_triggered_word_counts(spark, scratch):
     from quarry.streaming.common import line_stream
 
